@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import finance
+from tillroll.operators import customers, finance, products
 from tillroll.sources.tables import load_tables
 
 
@@ -42,3 +42,63 @@ def daily_trend_report(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_expense_trend_report(spark: SparkSession, root: str) -> DataFrame:
     return finance.monthly_expense_trend(load_tables(spark, root))
+
+
+def line_profit_report(spark: SparkSession, root: str) -> DataFrame:
+    return products.line_profit(load_tables(spark, root))
+
+
+def product_performance_report(spark: SparkSession, root: str) -> DataFrame:
+    return products.product_performance(load_tables(spark, root)).drop("first_line")
+
+
+def top_products_report(spark: SparkSession, root: str) -> DataFrame:
+    return products.top_products(load_tables(spark, root))
+
+
+def top_stock_value_report(spark: SparkSession, root: str) -> DataFrame:
+    return products.top_stock_value(load_tables(spark, root))
+
+
+def leading_products_report(spark: SparkSession, root: str) -> DataFrame:
+    return products.leading_products(load_tables(spark, root))
+
+
+def inventory_by_store_report(spark: SparkSession, root: str) -> DataFrame:
+    return products.inventory_by_store(load_tables(spark, root))
+
+
+def customer_profiles_report(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_profiles(load_tables(spark, root)).drop("first_id")
+
+
+def marketing_kpis_report(spark: SparkSession, root: str) -> DataFrame:
+    return customers.marketing_kpis(load_tables(spark, root))
+
+
+def marketing_kpis_by_store_report(spark: SparkSession, root: str) -> DataFrame:
+    return customers.marketing_kpis_by_store(load_tables(spark, root))
+
+
+def customer_directory_report(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_directory(load_tables(spark, root))
+
+
+def customer_campaigns_report(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_campaigns(load_tables(spark, root))
+
+
+def top_spenders_report(spark: SparkSession, root: str) -> DataFrame:
+    return customers.top_spenders(load_tables(spark, root))
+
+
+def top_customers_report(spark: SparkSession, root: str) -> DataFrame:
+    return customers.top_customers(load_tables(spark, root))
+
+
+def last_product_report(spark: SparkSession, root: str) -> DataFrame:
+    return customers.last_product(load_tables(spark, root))
+
+
+def customer_segments_report(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_segments(load_tables(spark, root))
