@@ -238,9 +238,12 @@ def last_product(t: Tables) -> DataFrame:
     return agg.select("user_id", "customer_key", item.alias("last_product"))
 
 
-def customer_stats(t: Tables, key) -> DataFrame:
-    """Per merchant and customer key: invoices, spend, units and latest time."""
-    inv = scoped(t.invoices, t.merchants).withColumn("customer_key", key)
+def customer_stats(t: Tables, key, in_scope_only: bool = True) -> DataFrame:
+    """Per merchant and customer key: invoices, spend, units and latest time.
+
+    Invoices whose key is NULL are left out."""
+    inv = scoped(t.invoices, t.merchants) if in_scope_only else t.invoices
+    inv = inv.withColumn("customer_key", key)
     inv = inv.filter(F.col("customer_key").isNotNull())
     rows = _invoices_with_rollup(t, inv)
     return rows.groupBy("user_id", "customer_key").agg(

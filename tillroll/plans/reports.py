@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import customers, finance, products
+from tillroll.operators import campaigns, customers, finance, listings, products, reviews
 from tillroll.sources.tables import load_tables
 
 
@@ -102,3 +102,53 @@ def last_product_report(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_segments_report(spark: SparkSession, root: str) -> DataFrame:
     return customers.customer_segments(load_tables(spark, root))
+
+
+def validate_promos_report(spark: SparkSession, root: str) -> DataFrame:
+    return campaigns.validate_promos(load_tables(spark, root))
+
+
+def campaign_status_board_report(spark: SparkSession, root: str) -> DataFrame:
+    return campaigns.campaign_status_board(load_tables(spark, root))
+
+
+def promo_catalog_report(spark: SparkSession, root: str) -> DataFrame:
+    return campaigns.promo_catalog(load_tables(spark, root))
+
+
+def campaign_funnel_report(spark: SparkSession, root: str) -> DataFrame:
+    return campaigns.campaign_funnel(load_tables(spark, root))
+
+
+def campaign_attribution_report(spark: SparkSession, root: str) -> DataFrame:
+    return campaigns.campaign_attribution(load_tables(spark, root))
+
+
+def crm_backlog_report(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.crm_backlog(load_tables(spark, root)).select(
+        "id", "user_id", "customer_name", "rating", "comment", "status", "location_id", "created_at", "rank"
+    )
+
+
+def escalation_list_report(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.escalation_list(load_tables(spark, root))
+
+
+def tenant_scope_report(spark: SparkSession, root: str) -> DataFrame:
+    return listings.tenant_scope(load_tables(spark, root))
+
+
+def merchant_directory_report(spark: SparkSession, root: str) -> DataFrame:
+    return listings.merchant_directory(load_tables(spark, root))
+
+
+def staff_listing_report(spark: SparkSession, root: str) -> DataFrame:
+    return listings.staff_listing(load_tables(spark, root))
+
+
+def expense_ledger_report(spark: SparkSession, root: str) -> DataFrame:
+    return listings.expense_ledger(load_tables(spark, root))
+
+
+def sales_ledger_report(spark: SparkSession, root: str) -> DataFrame:
+    return listings.sales_ledger(load_tables(spark, root))
