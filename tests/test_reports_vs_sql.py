@@ -1,16 +1,18 @@
-"""Each report with a SQL restatement must equal it on the sample and odd tables."""
+"""Each query with a SQL restatement must equal it on the sample and odd tables."""
 
 import pytest
 
 from tests.compare import assert_same, duck
 from tillroll.operators import sql_statement, sql_statements
-from tillroll.plans import reports
+from tillroll.plans import jobs, reports
 
-REPORTS = {name: getattr(reports, f"{name}_report") for name in sql_statements()}
+
+def _runner(name):
+    return getattr(reports, f"{name}_report", None) or getattr(jobs, f"{name}_job")
 
 
 @pytest.mark.parametrize("where", ["sf_small", "odd_dir"])
-@pytest.mark.parametrize("name", sorted(REPORTS))
-def test_report_equals_sql(spark, request, where, name):
+@pytest.mark.parametrize("name", sorted(sql_statements()))
+def test_query_equals_sql(spark, request, where, name):
     root = request.getfixturevalue(where)
-    assert_same(REPORTS[name](spark, root), duck(root), sql_statement(name))
+    assert_same(_runner(name)(spark, root), duck(root), sql_statement(name))

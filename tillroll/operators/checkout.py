@@ -61,7 +61,7 @@ def _line_checks(lines: DataFrame, products: DataFrame) -> tuple[DataFrame, Data
     """Priced lines, and per request the first failing line's reason."""
     priced = lines.join(_catalogue(products), "product_id", "left")
     reason = (
-        F.when(F.col("p_user").isNull() | (F.col("p_user") != F.col("merchant")), F.lit("unknown_product"))
+        F.when(~F.coalesce(F.col("p_user") == F.col("merchant"), F.lit(False)), F.lit("unknown_product"))
         .when(~F.coalesce(F.col("p_store") == F.col("location_id"), F.lit(False)), F.lit("wrong_store"))
     )
     priced = priced.withColumn("line_reason", reason)

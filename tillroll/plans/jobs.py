@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import campaigns, checkout
+from tillroll.operators import campaigns, checkout, maintenance
 from tillroll.session import run_dir
+from tillroll.sources.schemas import ALL_TABLES, BASE_TABLES, FEEDS
 from tillroll.sources.snapshot import publish
-from tillroll.sources.tables import load_tables, table_path
+from tillroll.sources.tables import load_tables, read_table, table_path
 
 
 def _checkout(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
@@ -77,3 +78,77 @@ def build_segment_audiences_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "new_invitees")).select(
         "campaign_id", "customer_email", "clicked", "converted"
     )
+
+
+def _counts(frames: dict[str, DataFrame], column: str) -> DataFrame:
+    """One row per table with its row count, computed in a single job."""
+    parts = [df.agg(F.count(F.lit(1)).cast("bigint").alias(column)).withColumn("table_name", F.lit(name))
+             for name, df in frames.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("table_name", column)
+
+
+def _read_back(spark: SparkSession, folder: str, names) -> dict[str, DataFrame]:
+    return {n: spark.read.parquet(table_path(folder, n)) for n in names}
+
+
+def snapshot_id(spark: SparkSession, root: str) -> str:
+    """A stable id for the input under ``root``: same files, same id."""
+    import hashlib
+
+    from tillroll.sources.snapshot import _fs
+
+    digest = hashlib.sha1(root.encode())
+    for name in ALL_TABLES:
+        fs, p = _fs(spark, table_path(root, name))
+        status = fs.getFileStatus(p)
+        digest.update(f"{name}:{fs.getContentSummary(p).getLength()}:{status.getModificationTime()}".encode())
+    return digest.hexdigest()[:16]
+
+
+def load_snapshot_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Read all twelve tables under their declared schemas (a mismatch fails the
+    job), keep one copy per request_id in the feeds, and publish a snapshot.
+
+    The snapshot folder is derived from the input, so a rerun (also after a
+    stop midway) rewrites the same folder and yields the same rows. Returns
+    table_name, rows_read, rows_written.
+    """
+    raw = {name: read_table(spark, root, name, strict=True) for name in ALL_TABLES}
+    tables = {name: (campaigns.distinct_requests(df) if name in FEEDS else df) for name, df in raw.items()}
+    folder = folder or run_dir(spark, "snapshots", snapshot_id(spark, root))
+    publish(spark, tables, folder)
+    written = _read_back(spark, folder, ALL_TABLES)
+    return _counts(raw, "rows_read").join(_counts(written, "rows_written"), "table_name")
+
+
+def prune_orphans_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the tables without orphan rows; table_name, rows_before, rows_after."""
+    t = load_tables(spark, root)
+    pruned = maintenance.prune_orphans(t)
+    folder = publish(spark, pruned, run_dir(spark, "pruned"))
+    before = _counts({n: getattr(t, n) for n in BASE_TABLES}, "rows_before")
+    after = _counts(_read_back(spark, folder, BASE_TABLES), "rows_after")
+    return before.join(after, "table_name")
+
+
+def purge_rejected_merchants_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the tables without rejected merchants and what they owned;
+    table_name, rows_before, rows_removed."""
+    t = load_tables(spark, root)
+    kept = maintenance.purge_merchants(t, maintenance.rejected_merchants(t.merchants))
+    folder = publish(spark, kept, run_dir(spark, "purged"))
+    before = _counts({n: getattr(t, n) for n in BASE_TABLES}, "rows_before")
+    after = _counts(_read_back(spark, folder, BASE_TABLES), "rows_after")
+    return before.join(after, "table_name").select(
+        "table_name", "rows_before", (F.col("rows_before") - F.col("rows_after")).alias("rows_removed")
+    )
+
+
+def validate_records_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish valid rows per table and the refused rows with every broken rule."""
+    valid, refused = maintenance.validate_records(load_tables(spark, root))
+    folder = publish(spark, {**valid, "refused_rows": refused}, run_dir(spark, "validated"))
+    return spark.read.parquet(table_path(folder, "refused_rows"))

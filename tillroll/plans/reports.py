@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import campaigns, customers, finance, listings, products, reviews
+from tillroll.operators import approx, campaigns, customers, finance, listings, products, reviews
 from tillroll.sources.tables import load_tables
 
 
@@ -152,3 +152,15 @@ def expense_ledger_report(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_ledger_report(spark: SparkSession, root: str) -> DataFrame:
     return listings.sales_ledger(load_tables(spark, root))
+
+
+def approx_distinct_customers_report(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_customers(load_tables(spark, root))
+
+
+def approx_order_value_quantiles_report(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_order_value_quantiles(load_tables(spark, root))
+
+
+def approx_top_products_report(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_top_products(load_tables(spark, root))
