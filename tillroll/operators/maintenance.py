@@ -272,6 +272,11 @@ INSERT_DEFAULTS = {
 }
 
 
+def _insert_value(c: str, given: list[str], defaults: dict):
+    value = F.col(c) if c in given else F.lit(None)
+    return F.coalesce(value, F.lit(defaults[c])) if c in defaults else value
+
+
 def apply_changes(t: Tables, table: str, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply an ordered change feed (change_id, op, user_id, id and the table's
     columns) to ``table``.
@@ -336,7 +341,7 @@ def apply_changes(t: Tables, table: str, changes: DataFrame) -> tuple[DataFrame,
     new_rows = numbered.select(
         *[
             (F.lit(base) + F.col("__n")).cast("bigint").alias("id") if c == "id"
-            else (F.coalesce(F.col(c), F.lit(defaults[c])) if c in defaults else F.col(c)).cast(current.schema[c].dataType).alias(c)
+            else _insert_value(c, changes.columns, defaults).cast(current.schema[c].dataType).alias(c)
             for c in current.columns
         ]
     )

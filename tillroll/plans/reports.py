@@ -7,9 +7,12 @@ a lazy DataFrame; nothing is computed until the caller writes or collects it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators import approx, campaigns, customers, finance, listings, products, reviews
-from tillroll.sources.tables import load_tables
+from tillroll.session import run_dir
+from tillroll.sources.snapshot import publish
+from tillroll.sources.tables import load_tables, table_path
 
 
 def budget_summary_report(spark: SparkSession, root: str) -> DataFrame:
@@ -164,3 +167,46 @@ def approx_order_value_quantiles_report(spark: SparkSession, root: str) -> DataF
 
 def approx_top_products_report(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_top_products(load_tables(spark, root))
+
+
+# Report tables refreshed together every night, by name.
+NIGHTLY = {
+    "budget_summary": finance.budget_summary,
+    "overview_kpis": finance.overview_kpis,
+    "customer_retention": finance.customer_retention,
+    "revenue_by_location": finance.revenue_by_location,
+    "revenue_share_by_branch": finance.revenue_share_by_branch,
+    "expense_breakdown": finance.expense_breakdown,
+    "daily_trend": finance.daily_trend,
+    "monthly_expense_trend": finance.monthly_expense_trend,
+    "product_performance": lambda t: products.product_performance(t).drop("first_line"),
+    "top_products": products.top_products,
+    "top_stock_value": products.top_stock_value,
+    "leading_products": products.leading_products,
+    "customer_profiles": lambda t: customers.customer_profiles(t).drop("first_id"),
+    "marketing_kpis": customers.marketing_kpis,
+    "marketing_kpis_by_store": customers.marketing_kpis_by_store,
+    "customer_directory": customers.customer_directory,
+    "top_spenders": customers.top_spenders,
+    "top_customers": customers.top_customers,
+    "last_product": customers.last_product,
+    "customer_segments": customers.customer_segments,
+    "campaign_funnel": campaigns.campaign_funnel,
+    "campaign_attribution": campaigns.campaign_attribution,
+    "crm_backlog": reviews.crm_backlog,
+}
+
+
+def nightly_report_refresh_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild every per-merchant report table from the tables under ``root``
+    and publish them together as one folder; returns table_name and rows."""
+    t = load_tables(spark, root)
+    folder = publish(spark, {name: build(t) for name, build in NIGHTLY.items()}, run_dir(spark, "nightly_reports"))
+    parts = [
+        spark.read.parquet(table_path(folder, name)).agg(F.count(F.lit(1)).alias("rows")).withColumn("table_name", F.lit(name))
+        for name in NIGHTLY
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("table_name", "rows")
