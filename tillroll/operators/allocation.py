@@ -32,13 +32,25 @@ from pyspark.sql import functions as F
 from tillroll.session import cut_lineage
 
 
-def cart_components(edges: DataFrame) -> DataFrame:
-    """Connected components of carts linked by shared products.
-
-    ``edges`` has (request_id, product_id). Returns (request_id, component),
-    where component is the lowest request_id in the cart's component.
+def cart_components(edges: DataFrame, seed: DataFrame | None = None) -> DataFrame:
+    """Groups of carts such that carts sharing a product are in the same group.
+
+    ``edges`` has (request_id, product_id). ``seed`` optionally gives each
+    product a starting group (product_id, group), such as its store; carts
+    start in the lowest group of their products, and labels then spread along
+    shared products until nothing moves. Unlinked carts may share a group,
+    which is harmless, but linked carts always do. Without a seed each cart
+    starts in its own group. Returns (request_id, component).
     """
-    label = cut_lineage(edges.select("request_id").distinct().withColumn("component", F.col("request_id")))
+    if seed is None:
+        start = edges.select("request_id").distinct().withColumn("component", F.col("request_id"))
+    else:
+        start = (
+            edges.join(seed.withColumnRenamed("group", "component"), "product_id", "left")
+            .groupBy("request_id")
+            .agg(F.min(F.coalesce("component", F.col("product_id"))).alias("component"))
+        )
+    label = cut_lineage(start)
     while True:
         by_product = edges.join(label, "request_id").groupBy("product_id").agg(F.min("component").alias("component"))
         new = edges.join(by_product, "product_id").groupBy("request_id").agg(F.min("component").alias("component"))
@@ -76,12 +88,15 @@ def _replay(order: Sequence[str]):
     return replay
 
 
-def allocate(demand: DataFrame, stock: DataFrame, order: Sequence[str] = ("ts", "request_id")) -> tuple[DataFrame, DataFrame]:
+def allocate(demand: DataFrame, stock: DataFrame, order: Sequence[str] = ("ts", "request_id"),
+             seed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Accept or refuse carts in ``order`` against the stock.
 
     ``demand``: one row per cart line, with request_id, the ``order``
     columns, product_id and quantity. ``stock``: product_id and stock (NULL
-    reads as 0). Returns (request_id, accepted) for every cart and
+    reads as 0). ``seed``: optional (product_id, group) starting groups for
+    :func:`cart_components`; a product's store is a good seed, since carts
+    rarely span stores. Returns (request_id, accepted) for every cart and
     (product_id, stock_before, taken, stock_after) for every stocked product.
     """
     order = list(order)
@@ -100,7 +115,7 @@ def allocate(demand: DataFrame, stock: DataFrame, order: Sequence[str] = ("ts",
     free = carts.join(edges.select("request_id"), "request_id", "left_anti").select(
         "request_id", F.lit(True).alias("accepted")
     )
-    components = cart_components(edges.select("request_id", "product_id"))
+    components = cart_components(edges.select("request_id", "product_id"), seed)
     rows = (
         edges.join(components, "request_id")
         .join(start, "product_id", "left")

@@ -39,6 +39,7 @@ from tillroll.functions.exprs import (
 from tillroll.functions.ranking import id_slice, rank_within
 from tillroll.operators.allocation import allocate
 from tillroll.operators.campaigns import distinct_requests, first_campaign_by_code
+from tillroll.session import cut_lineage
 from tillroll.sources.tables import Tables
 
 
@@ -170,6 +171,11 @@ def _storefront(t: Tables, req: DataFrame) -> tuple[DataFrame, DataFrame]:
     return judged, lines
 
 
+def store_seed(products: DataFrame) -> DataFrame:
+    """Each product's store as the starting group for stock allocation."""
+    return products.select(F.col("id").alias("product_id"), F.col("location_id").alias("group"))
+
+
 def judge_checkout(t: Tables, order: tuple[str, ...] = ("ts", "request_id"), requests: DataFrame | None = None):
     """Judge every distinct request of both channels.
 
@@ -179,14 +185,16 @@ def judge_checkout(t: Tables, order: tuple[str, ...] = ("ts", "request_id"), req
     req = distinct_requests(t.checkout_requests if requests is None else requests)
     till, till_lines = _till(t, req)
     shop, shop_lines = _storefront(t, req)
-    judged = till.unionByName(shop)
-    lines = till_lines.unionByName(shop_lines).select(
-        "request_id", "position", "product_id", "quantity", "item_name", "price", "amount"
+    judged = cut_lineage(till.unionByName(shop))
+    lines = cut_lineage(
+        till_lines.unionByName(shop_lines).select(
+            "request_id", "position", "product_id", "quantity", "item_name", "price", "amount"
+        )
     )
     passed = judged.filter(F.col("reason").isNull()).select("request_id", "ts")
     demand = lines.join(passed, "request_id").select("request_id", "ts", "product_id", "quantity")
     stock = t.products.select(F.col("id").alias("product_id"), "stock")
-    verdicts, remaining = allocate(demand, stock, order)
+    verdicts, remaining = allocate(demand, stock, order, store_seed(t.products))
     totals = lines.groupBy("request_id").agg(F.sum("amount").alias("total"))
     out = judged.join(verdicts, "request_id", "left").join(totals, "request_id", "left")
     verdict = F.coalesce(
@@ -294,4 +302,4 @@ def allocate_stock(t: Tables) -> tuple[DataFrame, DataFrame]:
     bad = lines.join(known, "product_id", "left").filter(broken).select("request_id").distinct()
     demand = lines.join(bad, "request_id", "left_anti")
     stock = t.products.select(F.col("id").alias("product_id"), "stock")
-    return allocate(demand, stock)
+    return allocate(demand, stock, seed=store_seed(t.products))

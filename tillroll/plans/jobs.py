@@ -19,17 +19,15 @@ from tillroll.sources.tables import load_tables, read_table, table_path
 
 
 def _checkout(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
+    """Judge every request, publish the verdicts and priced lines, then book the
+    accepted ones from those published tables and publish the new state."""
     t = load_tables(spark, root)
     judged, lines, remaining = checkout.judge_checkout(t)
     folder = run_dir(spark, "checkout")
-    report = judged.select("request_id", "channel", "verdict", "amount")
-    publish(spark, {"verdicts": report}, folder + "/work")
-    verdicts = spark.read.parquet(table_path(folder + "/work", "verdicts"))
-    booked = checkout.book_checkout(
-        t, judged.join(verdicts.select("request_id"), "request_id", "left_semi"), lines, remaining
-    )
-    publish(spark, booked, folder)
-    return folder, verdicts
+    work = publish(spark, {"judged": judged, "lines": lines, "remaining_stock": remaining}, folder + "/work")
+    judged, lines, remaining = (spark.read.parquet(table_path(work, n)) for n in ("judged", "lines", "remaining_stock"))
+    publish(spark, checkout.book_checkout(t, judged, lines, remaining), folder)
+    return folder, judged
 
 
 def till_checkout_job(spark: SparkSession, root: str) -> DataFrame:
