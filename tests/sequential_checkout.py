@@ -52,7 +52,9 @@ def _discount(total: Decimal, dtype, value) -> Decimal:
     return total.quantize(Decimal("0.01"), rounding=ROUND_HALF_EVEN)
 
 
-def run(data: dict, stock_scope: str = "checkout") -> dict:
+def run(data: dict, order: str = "time") -> dict:
+    """Verdicts per request; ``order`` is "time" for (ts, request_id) or
+    "arrival" for ascending request_id."""
     products = {p["id"]: p for p in _rows(data, "products")}
     stores = {s["id"]: s for s in _rows(data, "stores")}
     campaigns = sorted(_rows(data, "campaigns"), key=lambda c: c["id"])
@@ -63,7 +65,10 @@ def run(data: dict, stock_scope: str = "checkout") -> dict:
         if r["request_id"] not in seen:
             seen.add(r["request_id"])
             requests.append(r)
-    requests.sort(key=lambda r: (r["ts"], r["request_id"]))
+    if order == "time":
+        requests.sort(key=lambda r: (r["ts"], r["request_id"]))
+    else:
+        requests.sort(key=lambda r: r["request_id"])
     left = {pid: (p["stock"] or 0) for pid, p in products.items()}
     out = {}
     for r in requests:
