@@ -100,22 +100,30 @@ def customer_retention(t: Tables) -> DataFrame:
 
 
 def overview_kpis(t: Tables) -> DataFrame:
-    """Dashboard header per merchant: money, stock, reviews and repeat-customer rate."""
+    """Dashboard header per merchant: money, stock, reviews and repeat-customer rate.
+
+    Invoices are read once: grouped by merchant and e-mail key, then by
+    merchant, which gives both the revenue and the repeat-customer counts."""
     scope = in_scope(t.merchants).select("user_id", "business_name", "industry", "email")
-    revenue = _sum_by_merchant(t.invoices, "amount", "revenue")
+    by_key = t.invoices.groupBy("user_id", email_key().alias("key")).agg(
+        F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("n")
+    )
+    sales = by_key.groupBy("user_id").agg(
+        F.sum("amount").alias("revenue"),
+        F.count("key").alias("customers"),
+        F.count_if(F.col("key").isNotNull() & (F.col("n") >= 2)).alias("repeat_customers"),
+    )
     expenses = _sum_by_merchant(t.expenses, "amount", "operating_expenses")
     stock = t.products.groupBy("user_id").agg(F.sum(F.coalesce("stock", F.lit(0))).alias("stock_count"))
     reviews = t.store_reviews.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("reviews_count"), F.sum("rating").alias("rating_sum")
     )
-    retention = _retention_counts(t.invoices)
     out = (
-        scope.join(revenue, "user_id", "left")
+        scope.join(sales, "user_id", "left")
         .join(active_payroll(t.staff), "user_id", "left")
         .join(expenses, "user_id", "left")
         .join(stock, "user_id", "left")
         .join(reviews, "user_id", "left")
-        .join(retention, "user_id", "left")
     )
     spend = _zero("payroll_costs") + _zero("operating_expenses")
     n_reviews = F.coalesce("reviews_count", F.lit(0)).cast("bigint")

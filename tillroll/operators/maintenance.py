@@ -27,25 +27,27 @@ def _keep_if_parent(df: DataFrame, col: str, parent: DataFrame, nullable: bool)
     return joined.filter(ok).select(*df.columns)
 
 
-def prune_orphans(t: Tables) -> dict[str, DataFrame]:
-    """Tables keeping only rows whose non-NULL references name surviving parents."""
-    m = t.merchants
-    stores = _keep_if_parent(t.stores, "user_id", m, True)
-    campaigns = _keep_if_parent(t.campaigns, "user_id", m, True)
-    staff = _keep_if_parent(t.staff, "user_id", m, True)
-    expenses = _keep_if_parent(t.expenses, "user_id", m, True)
-    products = _keep_if_parent(_keep_if_parent(t.products, "user_id", m, True), "location_id", stores, True)
-    invoices = _keep_if_parent(_keep_if_parent(t.invoices, "user_id", m, True), "location_id", stores, True)
-    reviews = _keep_if_parent(_keep_if_parent(t.store_reviews, "user_id", m, True), "location_id", stores, True)
-    lines = _keep_if_parent(_keep_if_parent(t.invoice_lines, "sale_id", invoices, True), "product_id", products, True)
-    invitees = _keep_if_parent(
-        _keep_if_parent(t.campaign_invitees, "campaign_id", campaigns, True), "sale_id", invoices, True
-    )
-    return {
-        "merchants": m, "stores": stores, "products": products, "campaigns": campaigns, "staff": staff,
-        "expenses": expenses, "invoices": invoices, "invoice_lines": lines, "store_reviews": reviews,
-        "campaign_invitees": invitees,
-    }
+def prune_orphans(t: Tables, settle=None) -> dict[str, DataFrame]:
+    """Tables keeping only rows whose non-NULL references name surviving parents.
+
+    Parents are decided first. ``settle(name, df)`` is called on each table
+    as soon as it is decided and returns the DataFrame its children are
+    checked against; a job passes a function that writes the table and reads
+    it back, so no parent is recomputed for each child.
+    """
+    settle = settle or (lambda name, df: df)
+    out = {"merchants": settle("merchants", t.merchants)}
+    m = out["merchants"]
+    for name in ("stores", "campaigns", "staff", "expenses"):
+        out[name] = settle(name, _keep_if_parent(getattr(t, name), "user_id", m, True))
+    for name in ("products", "invoices", "store_reviews"):
+        own = _keep_if_parent(getattr(t, name), "user_id", m, True)
+        out[name] = settle(name, _keep_if_parent(own, "location_id", out["stores"], True))
+    lines = _keep_if_parent(t.invoice_lines, "sale_id", out["invoices"], True)
+    out["invoice_lines"] = settle("invoice_lines", _keep_if_parent(lines, "product_id", out["products"], True))
+    invitees = _keep_if_parent(t.campaign_invitees, "campaign_id", out["campaigns"], True)
+    out["campaign_invitees"] = settle("campaign_invitees", _keep_if_parent(invitees, "sale_id", out["invoices"], True))
+    return out
 
 
 def purge_merchants(t: Tables, merchant_ids: DataFrame) -> dict[str, DataFrame]:
