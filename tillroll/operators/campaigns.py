@@ -30,7 +30,7 @@ from tillroll.functions.exprs import (
     ts_literal,
     zero_money,
 )
-from tillroll.functions.ranking import rank_within
+from tillroll.functions.ranking import id_slice, rank_within
 from tillroll.operators.customers import SEGMENTS, customer_stats, segment_flags
 from tillroll.sources.tables import Tables
 
@@ -214,6 +214,38 @@ def audience_slice():
     return F.struct(F.col("campaign_id"), F.substring("customer_email", 1, 2))
 
 
+def build_audience(t: Tables, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Create campaigns with their audiences from explicit target lists.
+
+    ``requests`` has request_id, user_id, name, segment, channel, coupon_code,
+    discount_type, discount_value, message_body, recipients_count, sent_at,
+    start_date, end_date and target_emails (array of e-mails). Each request
+    becomes an 'active' campaign with a new id (in request_id order) and one
+    unclicked, unconverted invitee per target, trimmed and lower-cased;
+    blanks, 'n/a' and the walk-in address are dropped, repeats are kept.
+    Returns (new campaigns, new invitees), ids following the highest existing.
+    """
+    camp_base = t.campaigns.agg(F.max("id")).first()[0] or 0
+    numbered = rank_within(requests, [], [F.col("request_id")], id_slice("request_id"), name="__n")
+    numbered = numbered.withColumn("campaign_id", (F.lit(camp_base) + F.col("__n")).cast("bigint"))
+    new_campaigns = numbered.select(
+        *[F.col("campaign_id").alias("id") if c == "id" else
+          (F.lit("active").alias("status") if c == "status" else F.col(c)) for c in t.campaigns.columns]
+    )
+    targets = numbered.select("campaign_id", F.posexplode("target_emails").alias("pos", "raw"))
+    targets = targets.withColumn("customer_email", norm("raw")).filter(
+        F.col("raw").isNotNull() & ~F.col("customer_email").isin(EXCLUDED_TARGETS)
+    )
+    inv_base = t.campaign_invitees.agg(F.max("id")).first()[0] or 0
+    ranked = rank_within(targets, [], [F.col("campaign_id"), F.col("pos")], id_slice("campaign_id"), name="__n")
+    new_invitees = ranked.select(
+        (F.lit(inv_base) + F.col("__n")).cast("bigint").alias("id"), "campaign_id", "customer_email",
+        F.lit(False).alias("clicked"), F.lit(None).cast("timestamp_ntz").alias("clicked_at"),
+        F.lit(False).alias("converted"), F.lit(None).cast("bigint").alias("sale_id"),
+    )
+    return new_campaigns, new_invitees
+
+
 def judge_visits(t: Tables) -> DataFrame:
     """Each distinct coupon-link visit with its target invitee and a refusal
     reason (NULL when accepted)."""

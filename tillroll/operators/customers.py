@@ -277,3 +277,39 @@ def customer_segments(t: Tables, as_of: str | datetime = DEFAULT_AS_OF) -> DataF
     """One row per merchant, guest-keyed customer and segment it belongs to."""
     flagged = segment_flags(customer_stats(t, guest_key()), as_of)
     return flagged.select("user_id", "customer_key", F.explode("segments").alias("segment"))
+
+
+def segment_customers(
+    t: Tables,
+    segment: str,
+    as_of: str | datetime = DEFAULT_AS_OF,
+    product_id: int | None = None,
+) -> DataFrame:
+    """Customer profiles (guest key) in one marketing segment, with the item on
+    the first line of their latest invoice.
+
+    Segments: all, vip, inactive, high_volume, and product_purchasers (bought
+    ``product_id``, or everyone when none is given). An unknown segment gives
+    no rows.
+    """
+    prof = customer_profiles(t).drop("first_id")
+    stats = segment_flags(customer_stats(t, guest_key()), as_of).select("user_id", "customer_key", "segments")
+    rows = prof.join(stats, ["user_id", "customer_key"]).join(last_product(t), ["user_id", "customer_key"])
+    if segment in SEGMENTS:
+        rows = rows.filter(F.array_contains("segments", segment))
+    elif segment == "product_purchasers":
+        if product_id is not None:
+            rows = rows.filter(F.array_contains("products", F.lit(product_id).cast("bigint")))
+    else:
+        rows = rows.filter(F.lit(False))
+    return rows.drop("segments").withColumn("segment", F.lit(segment))
+
+
+def marketing_segments(t: Tables, as_of: str | datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Every customer profile once per marketing segment it belongs to, with
+    the segment name and the customer's last product."""
+    prof = customer_profiles(t).drop("first_id")
+    stats = segment_flags(customer_stats(t, guest_key()), as_of).select(
+        "user_id", "customer_key", F.explode("segments").alias("segment")
+    )
+    return prof.join(stats, ["user_id", "customer_key"]).join(last_product(t), ["user_id", "customer_key"])

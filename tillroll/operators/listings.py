@@ -67,3 +67,30 @@ def sales_ledger(t: Tables) -> DataFrame:
         "id", "user_id", "location_id", "amount", "location", "customer_name", "customer_email",
         "customer_phone", "customer_address", "promo_code", "timestamp", "lines", "rank",
     )
+
+
+# How each table is listed: grouping, order and the slice that bounds each sort.
+LISTINGS = {
+    "stores": (["user_id"], lambda: [F.col("id")], lambda: id_slice("id")),
+    "products": (["user_id"], lambda: [F.col("id")], lambda: id_slice("id")),
+    "staff": (["user_id"], lambda: [F.col("id")], lambda: id_slice("id")),
+    "store_reviews": (["user_id"], lambda: [F.col("created_at").desc_nulls_last(), F.col("id")],
+                      lambda: hour_slice("created_at", descending=True)),
+    "campaigns": (["user_id"], lambda: [F.col("sent_at").desc_nulls_last(), F.col("id")],
+                  lambda: hour_slice("sent_at", descending=True)),
+    "expenses": (["user_id"], lambda: [F.col("date").desc_nulls_last(), F.col("id")],
+                 lambda: hour_slice("date", descending=True)),
+    "merchants": ([], lambda: [F.col("created_at").desc_nulls_last(), F.col("id")],
+                  lambda: hour_slice("created_at", descending=True)),
+}
+
+
+def listing(t: Tables, table: str) -> DataFrame:
+    """A table's rows for in-scope merchants (all merchants for the merchant
+    list) with their position: by id for stores, products and staff, newest
+    first for reviews, campaigns, expenses and merchants."""
+    group, order, bucket = LISTINGS[table]
+    df = getattr(t, table)
+    if table != "merchants":
+        df = scoped(df, t.merchants)
+    return rank_within(df, group, order(), bucket())

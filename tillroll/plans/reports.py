@@ -210,3 +210,26 @@ def nightly_report_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("table_name", "rows")
+
+
+def store_listing_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each in-scope merchant's stores in id order."""
+    return listings.listing(load_tables(spark, root), "stores").select(
+        "id", "user_id", "name", "address", "phone", "email", "manager", "rank"
+    )
+
+
+def campaign_listing_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each in-scope merchant's campaigns, most recently sent first."""
+    return listings.listing(load_tables(spark, root), "campaigns").select(
+        "id", "user_id", "name", "segment", "channel", "coupon_code", "discount_type", "discount_value",
+        "recipients_count", "sent_at", "start_date", "end_date", "status", "rank"
+    )
+
+
+def marketing_segments_report(spark: SparkSession, root: str) -> DataFrame:
+    """Customer profiles per marketing segment with each customer's last product."""
+    return customers.marketing_segments(load_tables(spark, root)).select(
+        "user_id", "segment", "customer_key", "name", "email", "phone", "total_spend", "total_qty",
+        "total_profit", "purchases_count", "last_purchased", "last_product",
+    )
