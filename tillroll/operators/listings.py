@@ -55,17 +55,23 @@ LINE_TYPE = "array<struct<id:bigint,product_id:bigint,quantity:int,amount:decima
 
 def sales_ledger(t: Tables) -> DataFrame:
     """Invoices of in-scope merchants with their lines nested in line order,
-    newest invoice first (ties: higher id first)."""
+    newest invoice first (ties: higher id first).
+
+    Positions are computed on (id, user_id, timestamp) only and joined back
+    by id, so the wide invoice rows with their nested lines are shuffled once,
+    by id, for both joins."""
     inv = scoped(t.invoices, t.merchants)
     entry = F.struct("id", "product_id", "quantity", "amount", "item_name")
     lines = t.invoice_lines.groupBy("sale_id").agg(F.array_sort(F.collect_list(entry)).alias("lines"))
-    rows = inv.join(lines, inv["id"] == lines["sale_id"], "left").drop("sale_id")
-    rows = rows.withColumn("lines", F.coalesce("lines", F.array().cast(LINE_TYPE)))
     order = [F.col("timestamp").desc_nulls_last(), F.col("id").desc()]
-    ranked = rank_within(rows, ["user_id"], order, hour_slice("timestamp", descending=True))
-    return ranked.select(
+    ranks = rank_within(
+        inv.select("id", "user_id", "timestamp"), ["user_id"], order, hour_slice("timestamp", descending=True)
+    ).select("id", "rank")
+    rows = inv.join(lines, inv["id"] == lines["sale_id"], "left").drop("sale_id").join(ranks, "id")
+    return rows.select(
         "id", "user_id", "location_id", "amount", "location", "customer_name", "customer_email",
-        "customer_phone", "customer_address", "promo_code", "timestamp", "lines", "rank",
+        "customer_phone", "customer_address", "promo_code", "timestamp",
+        F.coalesce("lines", F.array().cast(LINE_TYPE)).alias("lines"), "rank",
     )
 
 
