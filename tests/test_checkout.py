@@ -30,3 +30,11 @@ def test_checkout_matches_sequential_model(spark, request, where):
     assert set(got) == set(want)
     diffs = {k: (got[k], want[k]) for k in want if got[k] != want[k]}
     assert not diffs, list(diffs.items())[:5]
+
+
+def test_allocation_in_small_epochs_matches_sequential_model(spark, sf_small):
+    verdicts, remaining = checkout.allocate_stock(load_tables(spark, sf_small), max_replay_carts=25)
+    got = {r["request_id"]: r["accepted"] for r in verdicts.collect()}
+    want, left = model.allocate_only(model.load(sf_small))
+    assert got == want
+    assert {r["product_id"]: r["stock_after"] for r in remaining.collect()} == left

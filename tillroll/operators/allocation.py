@@ -17,7 +17,13 @@ The order matters only where stock is short. The allocation therefore:
    (``applyInPandas``), touching only its contended products.
 
 Only step 4 is sequential, and only within a component of carts competing
-for the same short products.
+for the same short products. When more contended carts exist than one task
+should hold (``max_replay_carts``), the replay runs in epochs: contended carts
+are numbered in arrival order (in slices, see
+:func:`tillroll.functions.ranking.rank_within`), cut into consecutive
+epochs, and each epoch replays all its groups in parallel starting from the
+stock the previous epoch left. A task then never holds more than one epoch
+of one group, however large the group.
 """
 
 from __future__ import annotations
@@ -29,8 +35,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.ranking import hour_slice, id_slice, rank_within
 from tillroll.session import cut_lineage
 
+# Contended carts one replay task may hold before the replay is cut into epochs.
+MAX_REPLAY_CARTS = 2_000_000
+
 
 def cart_components(edges: DataFrame, seed: DataFrame | None = None) -> DataFrame:
     """Groups of carts such that carts sharing a product are in the same group.
@@ -88,8 +98,48 @@ def _replay(order: Sequence[str]):
     return replay
 
 
+def _order_slice(keys: list[str]):
+    first = keys[0]
+    return hour_slice(first) if first == "ts" else id_slice(first)
+
+
+def _replay_in_epochs(rows: DataFrame, start: DataFrame, keys: list[str], max_replay_carts: int) -> DataFrame:
+    """Replay contended carts per component, in epochs of at most
+    ``max_replay_carts`` carts; returns (request_id, accepted)."""
+    schema = "request_id long, accepted boolean"
+    carts = rows.select(*keys).distinct()
+    n_carts = carts.count()
+    if n_carts <= max_replay_carts:
+        with_stock = rows.join(start, "product_id", "left").withColumn("stock", F.coalesce("stock", F.lit(0)))
+        return with_stock.groupBy("component").applyInPandas(_replay(keys), schema=schema)
+    numbered = rank_within(carts, [], [F.col(k) for k in keys], _order_slice(keys), name="__pos")
+    epochs = numbered.select(*keys, ((F.col("__pos") - 1) / max_replay_carts).cast("int").alias("epoch"))
+    staged = cut_lineage(rows.join(epochs, keys))
+    left = start
+    done = []
+    for epoch in range(-(-n_carts // max_replay_carts)):
+        part = staged.filter(F.col("epoch") == epoch).drop("epoch")
+        with_stock = part.join(left, "product_id", "left").withColumn("stock", F.coalesce("stock", F.lit(0)))
+        verdicts = cut_lineage(with_stock.groupBy("component").applyInPandas(_replay(keys), schema=schema))
+        taken = (
+            part.join(verdicts.filter(F.col("accepted")), "request_id", "left_semi")
+            .groupBy("product_id")
+            .agg(F.sum("quantity").alias("taken"))
+        )
+        left = cut_lineage(
+            left.join(taken, "product_id", "left").select(
+                "product_id", (F.col("stock") - F.coalesce("taken", F.lit(0))).alias("stock")
+            )
+        )
+        done.append(verdicts)
+    out = done[0]
+    for v in done[1:]:
+        out = out.unionByName(v)
+    return out
+
+
 def allocate(demand: DataFrame, stock: DataFrame, order: Sequence[str] = ("ts", "request_id"),
-             seed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+             seed: DataFrame | None = None, max_replay_carts: int = MAX_REPLAY_CARTS) -> tuple[DataFrame, DataFrame]:
     """Accept or refuse carts in ``order`` against the stock.
 
     ``demand``: one row per cart line, with request_id, the ``order``
@@ -116,12 +166,8 @@ def allocate(demand: DataFrame, stock: DataFrame, order: Sequence[str] = ("ts",
         "request_id", F.lit(True).alias("accepted")
     )
     components = cart_components(edges.select("request_id", "product_id"), seed)
-    rows = (
-        edges.join(components, "request_id")
-        .join(start, "product_id", "left")
-        .select("component", *keys, "product_id", "quantity", F.coalesce("stock", F.lit(0)).alias("stock"))
-    )
-    replayed = rows.groupBy("component").applyInPandas(_replay(keys), schema="request_id long, accepted boolean")
+    rows = edges.join(components, "request_id").select("component", *keys, "product_id", "quantity")
+    replayed = _replay_in_epochs(rows, start, keys, max_replay_carts)
     verdicts = cut_lineage(free.unionByName(replayed))
     taken = (
         per_product.join(verdicts.filter(F.col("accepted")), "request_id", "left_semi")

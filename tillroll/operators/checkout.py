@@ -37,7 +37,7 @@ from tillroll.functions.exprs import (
     or_default,
 )
 from tillroll.functions.ranking import id_slice, rank_within
-from tillroll.operators.allocation import allocate
+from tillroll.operators.allocation import MAX_REPLAY_CARTS, allocate
 from tillroll.operators.campaigns import distinct_requests, first_campaign_by_code
 from tillroll.session import cut_lineage
 from tillroll.sources.tables import Tables
@@ -285,7 +285,7 @@ def record_conversions(invitees: DataFrame, sales: DataFrame) -> DataFrame:
     )
 
 
-def allocate_stock(t: Tables) -> tuple[DataFrame, DataFrame]:
+def allocate_stock(t: Tables, max_replay_carts: int = MAX_REPLAY_CARTS) -> tuple[DataFrame, DataFrame]:
     """Which carts of both channels the stock serves, store and merchant ignored.
 
     A cart is in scope when it has at least one line and every line names an
@@ -302,4 +302,4 @@ def allocate_stock(t: Tables) -> tuple[DataFrame, DataFrame]:
     bad = lines.join(known, "product_id", "left").filter(broken).select("request_id").distinct()
     demand = lines.join(bad, "request_id", "left_anti")
     stock = t.products.select(F.col("id").alias("product_id"), "stock")
-    return allocate(demand, stock, seed=store_seed(t.products))
+    return allocate(demand, stock, seed=store_seed(t.products), max_replay_carts=max_replay_carts)
