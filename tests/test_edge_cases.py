@@ -6,6 +6,7 @@ from decimal import Decimal
 from tests.builders import AS_OF, bundle, day
 from tillroll.functions.exprs import apply_discount
 from tillroll.operators import campaigns, checkout, customers, finance, products, reviews
+from tillroll.sources.snapshot import overlay
 
 D = Decimal
 M = [dict(id=1, email="a@x.test", business_name="A", industry="i", status="onboarded"),
@@ -129,11 +130,12 @@ def test_storefront_negative_quantity_and_conversions(spark):
     judged, lines, remaining = checkout.judge_checkout(t)
     got = {r.request_id: (r.verdict, r.amount) for r in judged.collect()}
     assert got == {1: ("bad_quantity", None), 2: ("accepted", D("12.00"))}
-    booked = checkout.book_checkout(t, judged, lines, remaining)
-    inv = {r.id: r for r in booked["campaign_invitees"].collect()}
+    booked = overlay(t, checkout.book_checkout(t, judged, lines, remaining))
+    inv = {r.id: r for r in booked.campaign_invitees.collect()}
     assert (inv[7].converted, inv[7].clicked, inv[8].converted) == (True, False, False)
-    assert inv[7].sale_id == booked["invoices"].collect()[0].id
-    sale = booked["invoices"].collect()[0]
+    assert inv[7].sale_id == booked.invoices.collect()[0].id
+    assert booked.products.collect()[0].stock == 4
+    sale = booked.invoices.collect()[0]
     assert (sale.customer_email, sale.promo_code, sale.customer_name, sale.location) == (
         "buyer@mail.test", "K", "Valued Customer", "Storefront")
 

@@ -208,17 +208,23 @@ def judge_checkout(t: Tables, order: tuple[str, ...] = ("ts", "request_id"), req
     return out, lines, remaining
 
 
-def book_checkout(t: Tables, judged: DataFrame, lines: DataFrame, remaining: DataFrame, order=("ts", "request_id")):
-    """Tables after booking the accepted requests.
-
-    Returns a dict of DataFrames: invoices and invoice_lines with the new rows
-    appended (new ids follow the highest existing id, in arrival order),
-    products with stock deducted, campaign_invitees with conversions
-    recorded, and the refused requests with their reason.
+def book_checkout(t: Tables, judged: DataFrame, lines: DataFrame, remaining: DataFrame, order=("ts", "request_id"),
+                  first_ids: tuple[int, int] | None = None):
+    """The changes that booking the accepted requests makes, as deltas.
+
+    Returns a dict of DataFrames: ``new_invoices`` and ``new_lines`` (new ids
+    follow the highest existing ids, or ``first_ids`` when given, in arrival
+    order), ``products`` (rows whose stock changed, with the new stock),
+    ``campaign_invitees`` (rows changed by conversions) and ``refused``
+    (requests with their reason). :func:`tillroll.sources.snapshot.overlay`
+    applies such deltas to the tables.
     """
     accepted = judged.filter(F.col("verdict") == "accepted")
-    inv_base = t.invoices.agg(F.max("id")).first()[0] or 0
-    line_base = t.invoice_lines.agg(F.max("id")).first()[0] or 0
+    if first_ids is None:
+        inv_base = t.invoices.agg(F.max("id")).first()[0] or 0
+        line_base = t.invoice_lines.agg(F.max("id")).first()[0] or 0
+    else:
+        inv_base, line_base = first_ids
     order_cols = [F.col(c) for c in order]
     sale_slice = F.to_date("ts").cast("string") if order[0] == "ts" else id_slice(order[0])
     numbered = rank_within(accepted, [], order_cols, sale_slice, name="__n")
@@ -238,30 +244,29 @@ def book_checkout(t: Tables, judged: DataFrame, lines: DataFrame, remaining: Dat
     new_lines = booked_lines.select(
         "id", "sale_id", "product_id", "quantity", F.col("amount").cast("decimal(18,2)").alias("amount"), "item_name"
     )
-    products = t.products.join(
-        remaining.select(F.col("product_id").alias("id"), "stock_after"), "id", "left"
-    ).withColumn(
-        "stock", F.when(F.col("stock_after").isNotNull() & (F.col("stock_after") != F.coalesce("stock", F.lit(0))),
-                        F.col("stock_after").cast("int")).otherwise(F.col("stock"))
-    ).drop("stock_after")
-    invitees = record_conversions(t.campaign_invitees, numbered)
+    changed_stock = remaining.filter(F.col("taken") > 0).select(F.col("product_id").alias("id"), "stock_after")
+    products = t.products.join(changed_stock, "id").withColumn("stock", F.col("stock_after").cast("int")).select(
+        *t.products.columns
+    )
+    invitees = record_conversions(t.campaign_invitees, numbered, changed_only=True)
     refused = judged.filter(F.col("verdict") != "accepted").select("request_id", "ts", "channel", F.col("verdict").alias("reason"))
     return {
-        "invoices": t.invoices.unionByName(new_invoices),
-        "invoice_lines": t.invoice_lines.unionByName(new_lines),
-        "products": products.select(*t.products.columns),
+        "new_invoices": new_invoices,
+        "new_lines": new_lines,
+        "products": products,
         "campaign_invitees": invitees,
         "refused": refused,
     }
 
 
-def record_conversions(invitees: DataFrame, sales: DataFrame) -> DataFrame:
+def record_conversions(invitees: DataFrame, sales: DataFrame, changed_only: bool = False) -> DataFrame:
     """Mark the invited buyer of each coupon sale converted.
 
     ``sales`` has campaign_id, customer_email, channel, ts, request_id and
     sale_id. The target is the lowest-id invitee of the campaign with the
     buyer's trimmed, lower-cased e-mail. The latest sale wins; till sales also
     set clicked and a missing click time. Buyers who were not invited add no row.
+    With ``changed_only`` only the converted rows are returned.
     """
     targets = invitees.groupBy("campaign_id", "customer_email").agg(F.min("id").alias("target_id"))
     coupon_sales = sales.filter(F.col("campaign_id").isNotNull()).withColumn("email_key", norm("customer_email"))
@@ -273,7 +278,7 @@ def record_conversions(invitees: DataFrame, sales: DataFrame) -> DataFrame:
         F.bool_or(F.col("channel") == "till").alias("till_sale"),
         F.min(F.when(F.col("channel") == "till", F.col("ts"))).alias("till_ts"),
     )
-    j = invitees.join(per_target, F.col("id") == F.col("target_id"), "left")
+    j = invitees.join(per_target, F.col("id") == F.col("target_id"), "inner" if changed_only else "left")
     hit = F.col("target_id").isNotNull()
     till = F.coalesce("till_sale", F.lit(False))
     return j.select(

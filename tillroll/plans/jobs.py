@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import campaigns, checkout, maintenance
 from tillroll.session import run_dir
 from tillroll.sources.schemas import ALL_TABLES, BASE_TABLES, FEEDS
-from tillroll.sources.snapshot import mark_published, publish, write_table
+from tillroll.sources.snapshot import mark_published, publish, settled_in
 from tillroll.sources.tables import load_tables, read_table, table_path
 
 
@@ -72,7 +72,7 @@ def build_segment_audiences_job(spark: SparkSession, root: str) -> DataFrame:
     ).select("id", "campaign_id", "customer_email", "clicked", F.lit(None).cast("timestamp_ntz").alias("clicked_at"),
              "converted", F.lit(None).cast("bigint").alias("sale_id"))
     folder = run_dir(spark, "audiences")
-    settle = written_to(spark, folder)
+    settle = settled_in(spark, folder)
     new_rows = settle("new_invitees", numbered)
     settle("campaign_invitees", t.campaign_invitees.unionByName(new_rows))
     mark_published(spark, folder)
@@ -81,16 +81,6 @@ def build_segment_audiences_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def written_to(spark: SparkSession, folder: str):
-    """A ``settle`` function: write a table into ``folder`` and read it back."""
-
-    def settle(name: str, df: DataFrame) -> DataFrame:
-        write_table(df, folder, name)
-        return spark.read.parquet(table_path(folder, name))
-
-    return settle
-
-
 def _counts(frames: dict[str, DataFrame], column: str) -> DataFrame:
     """One row per table with its row count, computed in a single job."""
     parts = [df.agg(F.count(F.lit(1)).cast("bigint").alias(column)).withColumn("table_name", F.lit(name))
@@ -139,7 +129,7 @@ def prune_orphans_job(spark: SparkSession, root: str) -> DataFrame:
     """Publish the tables without orphan rows; table_name, rows_before, rows_after."""
     t = load_tables(spark, root)
     folder = run_dir(spark, "pruned")
-    maintenance.prune_orphans(t, settle=written_to(spark, folder))
+    maintenance.prune_orphans(t, settle=settled_in(spark, folder))
     mark_published(spark, folder)
     before = _counts({n: getattr(t, n) for n in BASE_TABLES}, "rows_before")
     after = _counts(_read_back(spark, folder, BASE_TABLES), "rows_after")

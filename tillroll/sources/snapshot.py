@@ -41,6 +41,17 @@ def write_table(df: DataFrame, folder: str, name: str) -> None:
     df.write.mode("overwrite").parquet(table_path(folder, name))
 
 
+def settled_in(spark: SparkSession, folder: str):
+    """A function that writes a table into ``folder`` and returns it read back,
+    so later steps read the written copy instead of recomputing it."""
+
+    def settle(name: str, df: DataFrame) -> DataFrame:
+        write_table(df, folder, name)
+        return spark.read.parquet(table_path(folder, name))
+
+    return settle
+
+
 def publish(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> str:
     """Write every table (in the given order) and then the marker.
 
@@ -51,3 +62,17 @@ def publish(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> s
         write_table(df, folder, name)
     mark_published(spark, folder)
     return folder
+
+
+def overlay(t, delta: dict):
+    """Tables after applying checkout-style deltas: new invoices and lines are
+    appended; changed product and invitee rows replace the stored ones."""
+    def replace_rows(base, changed):
+        return base.join(changed.select("id"), "id", "left_anti").unionByName(changed)
+
+    return t.replace(
+        invoices=t.invoices.unionByName(delta["new_invoices"]),
+        invoice_lines=t.invoice_lines.unionByName(delta["new_lines"]),
+        products=replace_rows(t.products, delta["products"]),
+        campaign_invitees=replace_rows(t.campaign_invitees, delta["campaign_invitees"]),
+    )

@@ -3,11 +3,12 @@ booked against the stock left by earlier batches.
 
 Within the stream, stock goes to requests in arrival order (ascending
 request_id), so a late request is served with the stock left when it
-arrives. Every micro-batch publishes one snapshot folder ``batch_id=N``
-holding its verdicts, new invoices and lines, the stock after the batch and
-the invitee conversions; a batch whose snapshot is already published is
-skipped, so a replay after a restart changes nothing. A request_id seen in
-an earlier batch is ignored.
+arrives. A request_id seen before is dropped by the stream's own
+de-duplication state. Every micro-batch publishes one folder
+``batch_id=N`` with its verdicts and its deltas (new invoices and lines,
+changed stock and invitee rows, refused requests) plus the id counters the
+next batch continues from; a batch whose folder is already published is
+skipped, so a replay after a restart changes nothing.
 """
 
 from __future__ import annotations
@@ -16,16 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.checkout import book_checkout, judge_checkout
-from tillroll.sources.snapshot import exists, is_published, publish
+from tillroll.sources.snapshot import _fs, exists, is_published, mark_published, settled_in
 from tillroll.sources.tables import Tables, table_path
 from tillroll.streaming import read_stream, run_to_end
 
 ARRIVAL = ("request_id",)
 
 
-def _published(spark: SparkSession, state: str) -> list[int]:
-    from tillroll.sources.snapshot import _fs
-
+def published_batches(spark: SparkSession, state: str) -> list[int]:
     if not exists(spark, state):
         return []
     fs, p = _fs(spark, state)
@@ -37,28 +36,31 @@ def _published(spark: SparkSession, state: str) -> list[int]:
     return sorted(ids)
 
 
-def _state_tables(spark: SparkSession, base: Tables, state: str, before: int) -> tuple[Tables, DataFrame | None]:
-    """Tables as they stand after every published batch below ``before``."""
-    done = [b for b in _published(spark, state) if b < before]
-    if not done:
-        return base, None
-    last = f"{state}/batch_id={done[-1]}"
-    folders = [f"{state}/batch_id={b}" for b in done]
+def _latest(spark: SparkSession, folders: list[str], name: str) -> DataFrame:
+    """The newest version of each row (by id) across the batches' deltas."""
+    parts = [spark.read.parquet(table_path(f, name)).withColumn("__batch", F.lit(i)) for i, f in enumerate(folders)]
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    cols = [c for c in rows.columns if c not in ("id", "__batch")]
+    latest = rows.groupBy("id").agg(F.max_by(F.struct(*cols), "__batch").alias("r"))
+    return latest.select("id", *[F.col("r")[c].alias(c) for c in cols])
 
-    def union(name: str, start: DataFrame) -> DataFrame:
-        out = start
-        for f in folders:
-            out = out.unionByName(spark.read.parquet(table_path(f, name)))
-        return out
 
+def state_before(spark: SparkSession, base: Tables, state: str, batch_id: int) -> tuple[Tables, tuple[int, int] | None]:
+    """Stock and invitees as left by every published batch below ``batch_id``,
+    and the id counters to continue from."""
+    done = [f"{state}/batch_id={b}" for b in published_batches(spark, state) if b < batch_id]
+    if not done:
+        return base, None
+    products = _latest(spark, done, "products").select(*base.products.columns)
+    invitees = _latest(spark, done, "campaign_invitees").select(*base.campaign_invitees.columns)
+    counters = spark.read.parquet(table_path(done[-1], "counters")).first()
     tables = base.replace(
-        products=spark.read.parquet(table_path(last, "products")),
-        campaign_invitees=spark.read.parquet(table_path(last, "campaign_invitees")),
-        invoices=union("new_invoices", base.invoices),
-        invoice_lines=union("new_lines", base.invoice_lines),
+        products=base.products.join(products.select("id"), "id", "left_anti").unionByName(products),
+        campaign_invitees=base.campaign_invitees.join(invitees.select("id"), "id", "left_anti").unionByName(invitees),
     )
-    seen = spark.read.parquet(*[table_path(f, "verdicts") for f in folders]).select("request_id")
-    return tables, seen
+    return tables, (counters["last_invoice_id"], counters["last_line_id"])
 
 
 def batch_handler(base: Tables, state: str):
@@ -67,29 +69,27 @@ def batch_handler(base: Tables, state: str):
         folder = f"{state}/batch_id={batch_id}"
         if is_published(spark, folder):
             return
-        tables, seen = _state_tables(spark, base, state, batch_id)
-        fresh = batch if seen is None else batch.join(seen, "request_id", "left_anti")
-        judged, lines, remaining = judge_checkout(tables, ARRIVAL, fresh)
-        judged = judged.cache()
-        booked = book_checkout(tables, judged, lines, remaining, ARRIVAL)
-        new_invoices = booked["invoices"].join(tables.invoices.select("id"), "id", "left_anti")
-        new_lines = booked["invoice_lines"].join(tables.invoice_lines.select("id"), "id", "left_anti")
-        publish(spark, {
-            "verdicts": judged.select("request_id", "channel", "verdict", "amount"),
-            "new_invoices": new_invoices,
-            "new_lines": new_lines,
-            "products": booked["products"],
-            "campaign_invitees": booked["campaign_invitees"],
-            "refused": booked["refused"],
-        }, folder)
-        judged.unpersist()
+        tables, counters = state_before(spark, base, state, batch_id)
+        if counters is None:
+            counters = (base.invoices.agg(F.max("id")).first()[0] or 0, base.invoice_lines.agg(F.max("id")).first()[0] or 0)
+        judged, lines, remaining = judge_checkout(tables, ARRIVAL, batch)
+        booked = book_checkout(tables, judged, lines, remaining, ARRIVAL, first_ids=counters)
+        settle = settled_in(spark, folder)
+        settle("verdicts", judged.select("request_id", "channel", "verdict", "amount"))
+        written = {name: settle(name, df) for name, df in booked.items()}
+        last = written["new_invoices"].agg(F.max("id")).first()[0]
+        last_line = written["new_lines"].agg(F.max("id")).first()[0]
+        settle("counters", spark.createDataFrame(
+            [(last or counters[0], last_line or counters[1])], "last_invoice_id long, last_line_id long"
+        ))
+        mark_published(spark, folder)
 
     return handle
 
 
 def start(spark: SparkSession, source: str, base: Tables, state: str, checkpoint: str,
           pattern: str | None = None, files_per_batch: int | None = None):
-    stream = read_stream(spark, source, "checkout_requests", pattern, files_per_batch)
+    stream = read_stream(spark, source, "checkout_requests", pattern, files_per_batch).dropDuplicates(["request_id"])
     return (
         stream.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(batch_handler(base, state))
@@ -100,7 +100,7 @@ def start(spark: SparkSession, source: str, base: Tables, state: str, checkpoint
 
 def verdicts(spark: SparkSession, state: str) -> DataFrame:
     """Every request's verdict and amount across the published batches."""
-    folders = [f"{state}/batch_id={b}" for b in _published(spark, state)]
+    folders = [f"{state}/batch_id={b}" for b in published_batches(spark, state)]
     return spark.read.parquet(*[table_path(f, "verdicts") for f in folders]).select("request_id", "verdict", "amount")
 
 
