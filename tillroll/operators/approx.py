@@ -1,7 +1,8 @@
 """Cheap platform-wide figures: distinct customers, order-value quantiles and
 best sellers.
 
-* Distinct customers use mergeable HLL sketches (``hll_sketch_agg``); the
+* Distinct customers use mergeable HLL sketches (``hll_sketch_agg``) over a
+  64-bit hash of the e-mail key (the sketch would skip an empty key); the
   sketch keeps exact coupons while a group is small, so small counts are
   exact, and at lg_k=16 the relative error stays well under 1 %. Sketches per
   merchant and month can be stored and unioned later without rescanning.
@@ -25,7 +26,7 @@ def customer_sketches(t: Tables, lg_k: int = 16) -> DataFrame:
     inv = t.invoices.filter(F.col("timestamp").isNotNull() & ~is_empty("customer_email"))
     month = F.trunc(F.to_date("timestamp"), "month")
     return inv.groupBy("user_id", month.alias("month")).agg(
-        F.hll_sketch_agg(norm("customer_email"), lg_k).alias("sketch")
+        F.hll_sketch_agg(F.xxhash64(norm("customer_email")), lg_k).alias("sketch")
     )
 
 
