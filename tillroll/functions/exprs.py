@@ -79,7 +79,9 @@ def from_units(units: Column, places: int, dtype: str) -> Column:
 def div_half_even(num: Column, den: Column) -> Column:
     """Integer quotient of two whole numbers rounded half to even; NULL when den is 0."""
     a, b = F.abs(num), F.abs(den)
-    q = ((a - a % b) / b).cast("bigint")
+    # (a - a % b) is a multiple of b, so the decimal quotient is a whole number;
+    # a double quotient would lose exactness above 2^53.
+    q = ((a - a % b).cast("decimal(38,0)") / b.cast("decimal(38,0)")).cast("bigint")
     r = a % b
     up = (r * 2 > b) | ((r * 2 == b) & (q % 2 == 1))
     mag = q + F.when(up, 1).otherwise(0)
