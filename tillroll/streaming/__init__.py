@@ -39,3 +39,11 @@ def run_to_end(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def sql_statements() -> dict[str, str]:
+    """Plain SQL restating the final state of the streams, kept beside them as
+    ``<name>.sql``; independent checks, never called by the streams."""
+    from pathlib import Path
+
+    return {p.stem: p.read_text() for p in sorted(Path(__file__).parent.glob("*.sql"))}
