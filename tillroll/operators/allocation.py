@@ -54,13 +54,21 @@ def cart_components(edges: DataFrame, seed: DataFrame | None = None) -> DataFram
     """
     if seed is None:
         start = edges.select("request_id").distinct().withColumn("component", F.col("request_id"))
+        label = cut_lineage(start)
     else:
-        start = (
+        groups = (
             edges.join(seed.withColumnRenamed("group", "component"), "product_id", "left")
             .groupBy("request_id")
-            .agg(F.min(F.coalesce("component", F.col("product_id"))).alias("component"))
+            .agg(
+                F.min(F.coalesce("component", F.col("product_id"))).alias("component"),
+                F.max(F.coalesce("component", F.col("product_id"))).alias("__top"),
+            )
         )
-    label = cut_lineage(start)
+        groups = cut_lineage(groups)
+        label = groups.select("request_id", "component")
+        if groups.filter(F.col("component") != F.col("__top")).limit(1).count() == 0:
+            # No cart links two seed groups, so every group already holds whole components.
+            return label
     while True:
         by_product = edges.join(label, "request_id").groupBy("product_id").agg(F.min("component").alias("component"))
         new = edges.join(by_product, "product_id").groupBy("request_id").agg(F.min("component").alias("component"))

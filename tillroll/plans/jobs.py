@@ -19,15 +19,17 @@ from tillroll.sources.tables import load_tables, read_table, table_path
 
 
 def _checkout(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
-    """Judge every request, publish the verdicts and priced lines, then book the
-    accepted ones from those published tables and publish the new state."""
+    """Judge every request, book the accepted ones and publish the verdicts
+    with the booking's deltas as one snapshot."""
     t = load_tables(spark, root)
     judged, lines, remaining = checkout.judge_checkout(t)
     folder = run_dir(spark, "checkout")
-    work = publish(spark, {"judged": judged, "lines": lines, "remaining_stock": remaining}, folder + "/work")
-    judged, lines, remaining = (spark.read.parquet(table_path(work, n)) for n in ("judged", "lines", "remaining_stock"))
-    publish(spark, checkout.book_checkout(t, judged, lines, remaining), folder)
-    return folder, judged
+    settle = settled_in(spark, folder)
+    verdicts = settle("verdicts", judged.select("request_id", "ts", "channel", "verdict", "amount"))
+    for name, df in checkout.book_checkout(t, judged, lines, remaining).items():
+        settle(name, df)
+    mark_published(spark, folder)
+    return folder, verdicts
 
 
 def till_checkout_job(spark: SparkSession, root: str) -> DataFrame:
