@@ -168,3 +168,17 @@ def test_review_intake_same_reviewer_different_case(spark):
     r = rows[0]
     assert (r.id, r.customer_name, r.rating, r.comment, r.status, r.location_id) == (1, "ann lee ", 5, None, "New", 4)
     assert sorted(r.id for r in dropped.collect()) == [3, 4]
+
+
+def test_voided_converted_sale_stays_converted_and_upper_case_sales_count_as_new(spark):
+    from tillroll.operators import maintenance
+    t = bundle(spark, merchants=M,
+               campaigns=[dict(id=1, user_id=1, name="k", segment="s", channel="c", message_body="m")],
+               campaign_invitees=[dict(id=1, campaign_id=1, customer_email="u@x.test", converted=True, sale_id=5),
+                                  dict(id=2, campaign_id=1, customer_email="v@x.test", converted=True, sale_id=6)],
+               invoices=[_inv(5, email="u@x.test"), _inv(6, email="V@X.TEST"), _inv(7, email="V@X.TEST")])
+    voided = maintenance.void_sales(t, t.invoices.filter("id = 5").select("id"))
+    after = t.replace(invoices=voided["invoices"], invoice_lines=voided["invoice_lines"])
+    rows = {r.id: r for r in campaigns.campaign_attribution(after).collect()}
+    assert (rows[1].converted, rows[1].customer_name, rows[1].items, rows[1].sale_amount) == (True, "N/A", "N/A", D("0.00"))
+    assert rows[2].is_new_customer is True
