@@ -8,13 +8,15 @@ report (verdicts, counts) as a DataFrame read back from that snapshot.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import campaigns, checkout, maintenance
 from tillroll.session import run_dir
 from tillroll.sources.schemas import ALL_TABLES, BASE_TABLES, FEEDS
-from tillroll.sources.snapshot import mark_published, publish, settled_in
+from tillroll.sources.snapshot import filesystem, mark_published, publish, settled_in
 from tillroll.sources.tables import load_tables, read_table, table_path
 
 
@@ -83,7 +85,7 @@ def build_segment_audiences_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _counts(frames: dict[str, DataFrame], column: str) -> DataFrame:
+def table_counts(frames: dict[str, DataFrame], column: str) -> DataFrame:
     """One row per table with its row count, computed in a single job."""
     parts = [df.agg(F.count(F.lit(1)).cast("bigint").alias(column)).withColumn("table_name", F.lit(name))
              for name, df in frames.items()]
@@ -93,19 +95,15 @@ def _counts(frames: dict[str, DataFrame], column: str) -> DataFrame:
     return out.select("table_name", column)
 
 
-def _read_back(spark: SparkSession, folder: str, names) -> dict[str, DataFrame]:
+def read_tables_at(spark: SparkSession, folder: str, names) -> dict[str, DataFrame]:
     return {n: spark.read.parquet(table_path(folder, n)) for n in names}
 
 
 def snapshot_id(spark: SparkSession, root: str) -> str:
     """A stable id for the input under ``root``: same files, same id."""
-    import hashlib
-
-    from tillroll.sources.snapshot import _fs
-
     digest = hashlib.sha1(root.encode())
     for name in ALL_TABLES:
-        fs, p = _fs(spark, table_path(root, name))
+        fs, p = filesystem(spark, table_path(root, name))
         status = fs.getFileStatus(p)
         digest.update(f"{name}:{fs.getContentSummary(p).getLength()}:{status.getModificationTime()}".encode())
     return digest.hexdigest()[:16]
@@ -123,8 +121,8 @@ def load_snapshot_job(spark: SparkSession, root: str, folder: str | None = None)
     tables = {name: (campaigns.distinct_requests(df) if name in FEEDS else df) for name, df in raw.items()}
     folder = folder or run_dir(spark, "snapshots", snapshot_id(spark, root))
     publish(spark, tables, folder)
-    written = _read_back(spark, folder, ALL_TABLES)
-    return _counts(raw, "rows_read").join(_counts(written, "rows_written"), "table_name")
+    written = read_tables_at(spark, folder, ALL_TABLES)
+    return table_counts(raw, "rows_read").join(table_counts(written, "rows_written"), "table_name")
 
 
 def prune_orphans_job(spark: SparkSession, root: str) -> DataFrame:
@@ -133,8 +131,8 @@ def prune_orphans_job(spark: SparkSession, root: str) -> DataFrame:
     folder = run_dir(spark, "pruned")
     maintenance.prune_orphans(t, settle=settled_in(spark, folder))
     mark_published(spark, folder)
-    before = _counts({n: getattr(t, n) for n in BASE_TABLES}, "rows_before")
-    after = _counts(_read_back(spark, folder, BASE_TABLES), "rows_after")
+    before = table_counts({n: getattr(t, n) for n in BASE_TABLES}, "rows_before")
+    after = table_counts(read_tables_at(spark, folder, BASE_TABLES), "rows_after")
     return before.join(after, "table_name")
 
 
@@ -144,8 +142,8 @@ def purge_rejected_merchants_job(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
     kept = maintenance.purge_merchants(t, maintenance.rejected_merchants(t.merchants))
     folder = publish(spark, kept, run_dir(spark, "purged"))
-    before = _counts({n: getattr(t, n) for n in BASE_TABLES}, "rows_before")
-    after = _counts(_read_back(spark, folder, BASE_TABLES), "rows_after")
+    before = table_counts({n: getattr(t, n) for n in BASE_TABLES}, "rows_before")
+    after = table_counts(read_tables_at(spark, folder, BASE_TABLES), "rows_after")
     return before.join(after, "table_name").select(
         "table_name", "rows_before", (F.col("rows_before") - F.col("rows_after")).alias("rows_removed")
     )

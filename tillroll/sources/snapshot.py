@@ -16,14 +16,14 @@ from tillroll.sources.tables import table_path
 MARKER = "_PUBLISHED"
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = filesystem(spark, path)
     return bool(fs.exists(p))
 
 
@@ -32,7 +32,7 @@ def is_published(spark: SparkSession, folder: str) -> bool:
 
 
 def mark_published(spark: SparkSession, folder: str) -> None:
-    fs, p = _fs(spark, f"{folder}/{MARKER}")
+    fs, p = filesystem(spark, f"{folder}/{MARKER}")
     fs.create(p, True).close()
 
 

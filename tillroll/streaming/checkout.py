@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.checkout import book_checkout, judge_checkout
-from tillroll.sources.snapshot import _fs, exists, is_published, mark_published, settled_in
+from tillroll.sources.snapshot import filesystem, exists, is_published, mark_published, settled_in
 from tillroll.sources.tables import Tables, table_path
 from tillroll.streaming import read_stream, run_to_end
 
@@ -27,7 +27,7 @@ ARRIVAL = ("request_id",)
 def published_batches(spark: SparkSession, state: str) -> list[int]:
     if not exists(spark, state):
         return []
-    fs, p = _fs(spark, state)
+    fs, p = filesystem(spark, state)
     ids = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
