@@ -10,9 +10,11 @@ The order matters only where stock is short. The allocation therefore:
 1. sums each product's demand over all carts; a product whose total demand
    fits its stock is *uncontended* and can never refuse a cart;
 2. accepts every cart with no contended product straight away, in parallel;
-3. links the remaining carts through the contended products they share
-   (connected components by label propagation, one small Spark job per
-   round), so that carts in different components never affect each other;
+3. links the remaining carts through the contended products they share:
+   products start in a seed group (their store), carts spanning several
+   groups link them, and the connected components of that small group graph
+   (min-label propagation with pointer jumping) split the carts into
+   independent components;
 4. replays each component in arrival order in one task
    (``applyInPandas``), touching only its contended products.
 
@@ -42,48 +44,72 @@ from tillroll.session import cut_lineage
 MAX_REPLAY_CARTS = 2_000_000
 
 
-def cart_components(edges: DataFrame, seed: DataFrame | None = None) -> DataFrame:
-    """Groups of carts such that carts sharing a product are in the same group.
+def group_components(links: DataFrame) -> DataFrame:
+    """Connected components of a small undirected graph (a, b) of group ids.
 
-    ``edges`` has (request_id, product_id). ``seed`` optionally gives each
-    product a starting group (product_id, group), such as its store; carts
-    start in the lowest group of their products, and labels then spread along
-    shared products until nothing moves. Unlinked carts may share a group,
-    which is harmless, but linked carts always do. Without a seed each cart
-    starts in its own group. Returns (request_id, component).
-    """
-    if seed is None:
-        start = edges.select("request_id").distinct().withColumn("component", F.col("request_id"))
-        label = cut_lineage(start)
-    else:
-        groups = (
-            edges.join(seed.withColumnRenamed("group", "component"), "product_id", "left")
-            .groupBy("request_id")
-            .agg(
-                F.min(F.coalesce("component", F.col("product_id"))).alias("component"),
-                F.max(F.coalesce("component", F.col("product_id"))).alias("__top"),
-            )
-        )
-        groups = cut_lineage(groups)
-        label = groups.select("request_id", "component")
-        if groups.filter(F.col("component") != F.col("__top")).limit(1).count() == 0:
-            # No cart links two seed groups, so every group already holds whole components.
-            return label
+    Each round takes the lowest label among a node's neighbours and then
+    jumps to the label of that label, so chains shrink geometrically.
+    Returns (group, root) for every node of the graph."""
+    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    label = both.select(F.col("a").alias("group")).distinct().withColumn("root", F.col("group"))
     while True:
-        by_product = edges.join(label, "request_id").groupBy("product_id").agg(F.min("component").alias("component"))
-        new = edges.join(by_product, "product_id").groupBy("request_id").agg(F.min("component").alias("component"))
-        new = cut_lineage(new)
+        spread = (
+            both.join(label.withColumnRenamed("group", "b"), "b")
+            .select(F.col("a").alias("group"), "root")
+            .unionByName(label)
+            .groupBy("group")
+            .agg(F.min("root").alias("root"))
+        )
+        jumped = spread.join(
+            spread.select(F.col("group").alias("root"), F.col("root").alias("next")), "root", "left"
+        ).select("group", F.least(F.col("root"), F.coalesce("next", F.col("root"))).alias("root"))
+        jumped = cut_lineage(jumped)
         moved = (
-            new.join(label.withColumnRenamed("component", "before"), "request_id")
-            .filter(F.col("component") < F.col("before"))
+            jumped.join(label.withColumnRenamed("root", "before"), "group")
+            .filter(F.col("root") != F.col("before"))
             .limit(1)
             .count()
         )
-        label = new
+        label = jumped
         if moved == 0:
             return label
 
 
+def cart_components(edges: DataFrame, seed: DataFrame | None = None) -> DataFrame:
+    """Groups of carts such that carts sharing a product are in the same group.
+
+    ``edges`` has (request_id, product_id). ``seed`` optionally gives each
+    product a starting group (product_id, group), such as its store; without
+    it each product is its own group. A cart whose products fall in several
+    groups links those groups; the links form a graph far smaller than the
+    carts, and its connected components (:func:`group_components`) give each
+    cart its component. Unlinked carts may share a component, which is
+    harmless; carts sharing a product always do. Returns (request_id, component).
+    """
+    if seed is None:
+        groups = edges.select("request_id", F.col("product_id").alias("group"))
+    else:
+        groups = edges.join(seed, "product_id", "left").select(
+            "request_id", F.coalesce("group", F.col("product_id")).alias("group")
+        )
+    groups = cut_lineage(groups.distinct())
+    home = groups.groupBy("request_id").agg(F.min("group").alias("home"))
+    links = (
+        groups.join(home, "request_id")
+        .filter(F.col("group") != F.col("home"))
+        .select(F.col("home").alias("a"), F.col("group").alias("b"))
+        .distinct()
+    )
+    links = cut_lineage(links)
+    if links.limit(1).count() == 0:
+        # No cart links two groups, so every group already holds whole components.
+        return home.withColumnRenamed("home", "component")
+    roots = group_components(links)
+    return home.join(roots.withColumnRenamed("group", "home"), "home", "left").select(
+        "request_id", F.coalesce("root", "home").alias("component")
+    )
+
+
 def _replay(order: Sequence[str]):
     order = list(order)
 
