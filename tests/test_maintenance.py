@@ -13,6 +13,8 @@ from tests.compare import spark_rows
 from tillroll.operators import maintenance
 from tillroll.plans import jobs
 from tillroll.sources.schemas import BASE_TABLES
+from tillroll.session import run_dir
+from tillroll.sources.snapshot import published_path
 from tillroll.sources.tables import SchemaMismatch, frames, load_tables, read_table
 
 D = Decimal
@@ -76,10 +78,10 @@ def test_void_returns_stock_to_surviving_products(spark):
 
 
 def test_snapshot_rerun_is_stable_and_schema_is_enforced(spark, sf_small, tmp_path):
-    folder = str(tmp_path / "snap")
-    first = spark_rows(jobs.load_snapshot_job(spark, sf_small, folder))
-    second = spark_rows(jobs.load_snapshot_job(spark, sf_small, folder))
+    first = spark_rows(jobs.load_snapshot_job(spark, sf_small))
+    second = spark_rows(jobs.load_snapshot_job(spark, sf_small))
     assert first == second
+    folder = published_path(spark, run_dir(spark, "snapshots", jobs.snapshot_id(spark, sf_small)))
     assert spark.read.parquet(f"{folder}/checkout_requests.parquet").count() == \
         spark.read.parquet(f"{sf_small}/checkout_requests.parquet").select("request_id").distinct().count()
     bad = tmp_path / "bad"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import spark_rows
 from tests.sequential_checkout import load, run as sequential_run
 from tillroll.sources.tables import load_tables
-from tillroll.streaming import campaign_tracking, checkout, daily_revenue
+from tillroll.streaming import campaign_tracking, checkout, daily_revenue, published_batches
 
 
 def _split(src: Path, dest: Path, table: str, parts: int, sort_desc: str | None = None) -> list[Path]:
@@ -43,7 +43,7 @@ def test_daily_revenue_survives_late_files_and_restart(spark, sf_small, tmp_path
     result = daily_revenue.run(spark, str(live), out, ck, files_per_batch=1)
     batch = daily_revenue.daily_revenue(spark.read.parquet(f"{sf_small}/invoices.parquet"))
     assert spark_rows(result) == spark_rows(batch)
-    assert spark.read.parquet(out).select("batch_id").distinct().count() == 6
+    assert len(published_batches(spark, out)) == 6
 
 
 def test_campaign_tracking_equals_batch(spark, sf_small, tmp_path):

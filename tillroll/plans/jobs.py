@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import campaigns, checkout, maintenance
 from tillroll.session import run_dir
 from tillroll.sources.schemas import ALL_TABLES, BASE_TABLES, FEEDS
-from tillroll.sources.snapshot import filesystem, mark_published, publish, settled_in
+from tillroll.sources.snapshot import commit, filesystem, new_attempt, publish, settled_in
 from tillroll.sources.tables import load_tables, read_table, table_path
 
 
@@ -25,13 +25,13 @@ def _checkout(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
     with the booking's deltas as one snapshot."""
     t = load_tables(spark, root)
     judged, lines, remaining = checkout.judge_checkout(t)
-    folder = run_dir(spark, "checkout")
-    settle = settled_in(spark, folder)
+    attempt = new_attempt(run_dir(spark, "checkout"))
+    settle = settled_in(spark, attempt)
     verdicts = settle("verdicts", judged.select("request_id", "ts", "channel", "verdict", "amount"))
     for name, df in checkout.book_checkout(t, judged, lines, remaining).items():
         settle(name, df)
-    mark_published(spark, folder)
-    return folder, verdicts
+    commit(spark, attempt)
+    return attempt, verdicts
 
 
 def till_checkout_job(spark: SparkSession, root: str) -> DataFrame:
@@ -75,11 +75,11 @@ def build_segment_audiences_job(spark: SparkSession, root: str) -> DataFrame:
         t.campaign_invitees, new, ["campaign_id", "customer_email"], campaigns.audience_slice()
     ).select("id", "campaign_id", "customer_email", "clicked", F.lit(None).cast("timestamp_ntz").alias("clicked_at"),
              "converted", F.lit(None).cast("bigint").alias("sale_id"))
-    folder = run_dir(spark, "audiences")
-    settle = settled_in(spark, folder)
+    attempt = new_attempt(run_dir(spark, "audiences"))
+    settle = settled_in(spark, attempt)
     new_rows = settle("new_invitees", numbered)
     settle("campaign_invitees", t.campaign_invitees.unionByName(new_rows))
-    mark_published(spark, folder)
+    commit(spark, attempt)
     return new_rows.select(
         "campaign_id", "customer_email", "clicked", "converted"
     )
@@ -109,18 +109,19 @@ def snapshot_id(spark: SparkSession, root: str) -> str:
     return digest.hexdigest()[:16]
 
 
-def load_snapshot_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+def load_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
     """Read all twelve tables under their declared schemas (a mismatch fails the
     job), keep one copy per request_id in the feeds, and publish a snapshot.
 
-    The snapshot folder is derived from the input, so a rerun (also after a
-    stop midway) rewrites the same folder and yields the same rows. Returns
+    The snapshot folder is derived from the input, so a rerun finds the
+    published snapshot and reuses it, and a rerun after a stop midway writes
+    a fresh attempt beside the abandoned one; either way the rows are the
+    same and none is duplicated. Returns
     table_name, rows_read, rows_written.
     """
     raw = {name: read_table(spark, root, name, strict=True) for name in ALL_TABLES}
     tables = {name: (campaigns.distinct_requests(df) if name in FEEDS else df) for name, df in raw.items()}
-    folder = folder or run_dir(spark, "snapshots", snapshot_id(spark, root))
-    publish(spark, tables, folder)
+    folder = publish(spark, tables, run_dir(spark, "snapshots", snapshot_id(spark, root)))
     written = read_tables_at(spark, folder, ALL_TABLES)
     return table_counts(raw, "rows_read").join(table_counts(written, "rows_written"), "table_name")
 
@@ -128,9 +129,9 @@ def load_snapshot_job(spark: SparkSession, root: str, folder: str | None = None)
 def prune_orphans_job(spark: SparkSession, root: str) -> DataFrame:
     """Publish the tables without orphan rows; table_name, rows_before, rows_after."""
     t = load_tables(spark, root)
-    folder = run_dir(spark, "pruned")
+    folder = new_attempt(run_dir(spark, "pruned"))
     maintenance.prune_orphans(t, settle=settled_in(spark, folder))
-    mark_published(spark, folder)
+    commit(spark, folder)
     before = table_counts({n: getattr(t, n) for n in BASE_TABLES}, "rows_before")
     after = table_counts(read_tables_at(spark, folder, BASE_TABLES), "rows_after")
     return before.join(after, "table_name")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.exprs import campaign_verdict, is_empty, norm
 from tillroll.operators.campaigns import first_campaign_by_code
-from tillroll.streaming import batch_writer, read_stream, run_to_end
+from tillroll.streaming import batch_writer, read_batches, read_stream, run_to_end
 
 
 def _targets(invitees: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def start(spark: SparkSession, source: str, campaigns: DataFrame, invitees: Data
 
 def current(spark: SparkSession, output: str) -> DataFrame:
     """Latest state per target invitee across all published batches."""
-    updates = spark.read.parquet(output)
+    updates = read_batches(spark, output)
     return updates.groupBy("id").agg(
         F.max_by("first_click_at", "batch_id").alias("first_click_at"),
         F.max_by("sale_id", "batch_id").alias("sale_id"),

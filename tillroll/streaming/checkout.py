@@ -8,7 +8,8 @@ de-duplication state. Every micro-batch publishes one folder
 ``batch_id=N`` with its verdicts and its deltas (new invoices and lines,
 changed stock and invitee rows, refused requests) plus the id counters the
 next batch continues from; a batch whose folder is already published is
-skipped, so a replay after a restart changes nothing.
+skipped, so a replay after a restart changes nothing, and a batch that
+never committed is written afresh as a new attempt.
 """
 
 from __future__ import annotations
@@ -17,25 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.checkout import book_checkout, judge_checkout
-from tillroll.sources.snapshot import filesystem, exists, is_published, mark_published, settled_in
+from tillroll.sources.snapshot import commit, new_attempt, published_path, settled_in
 from tillroll.sources.tables import Tables, table_path
-from tillroll.streaming import read_stream, run_to_end
+from tillroll.streaming import published_batches, read_stream, run_to_end
 
 ARRIVAL = ("request_id",)
 
 
-def published_batches(spark: SparkSession, state: str) -> list[int]:
-    if not exists(spark, state):
-        return []
-    fs, p = filesystem(spark, state)
-    ids = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("batch_id=") and is_published(spark, f"{state}/{name}"):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
-
-
 def _latest(spark: SparkSession, folders: list[str], name: str) -> DataFrame:
     """The newest version of each row (by id) across the batches' deltas."""
     parts = [spark.read.parquet(table_path(f, name)).withColumn("__batch", F.lit(i)) for i, f in enumerate(folders)]
@@ -50,7 +39,7 @@ def _latest(spark: SparkSession, folders: list[str], name: str) -> DataFrame:
 def state_before(spark: SparkSession, base: Tables, state: str, batch_id: int) -> tuple[Tables, tuple[int, int] | None]:
     """Stock and invitees as left by every published batch below ``batch_id``,
     and the id counters to continue from."""
-    done = [f"{state}/batch_id={b}" for b in published_batches(spark, state) if b < batch_id]
+    done = [path for b, path in published_batches(spark, state) if b < batch_id]
     if not done:
         return base, None
     products = _latest(spark, done, "products").select(*base.products.columns)
@@ -67,14 +56,15 @@ def batch_handler(base: Tables, state: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         folder = f"{state}/batch_id={batch_id}"
-        if is_published(spark, folder):
+        if published_path(spark, folder):
             return
         tables, counters = state_before(spark, base, state, batch_id)
         if counters is None:
             counters = (base.invoices.agg(F.max("id")).first()[0] or 0, base.invoice_lines.agg(F.max("id")).first()[0] or 0)
         judged, lines, remaining = judge_checkout(tables, ARRIVAL, batch)
         booked = book_checkout(tables, judged, lines, remaining, ARRIVAL, first_ids=counters)
-        settle = settled_in(spark, folder)
+        attempt = new_attempt(folder)
+        settle = settled_in(spark, attempt)
         settle("verdicts", judged.select("request_id", "channel", "verdict", "amount"))
         written = {name: settle(name, df) for name, df in booked.items()}
         last = written["new_invoices"].agg(F.max("id")).first()[0]
@@ -82,7 +72,7 @@ def batch_handler(base: Tables, state: str):
         settle("counters", spark.createDataFrame(
             [(last or counters[0], last_line or counters[1])], "last_invoice_id long, last_line_id long"
         ))
-        mark_published(spark, folder)
+        commit(spark, attempt)
 
     return handle
 
@@ -100,7 +90,7 @@ def start(spark: SparkSession, source: str, base: Tables, state: str, checkpoint
 
 def verdicts(spark: SparkSession, state: str) -> DataFrame:
     """Every request's verdict and amount across the published batches."""
-    folders = [f"{state}/batch_id={b}" for b in published_batches(spark, state)]
+    folders = [path for _, path in published_batches(spark, state)]
     return spark.read.parquet(*[table_path(f, "verdicts") for f in folders]).select("request_id", "verdict", "amount")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.exprs import money
-from tillroll.streaming import batch_writer, read_stream, run_to_end
+from tillroll.streaming import batch_writer, read_batches, read_stream, run_to_end
 
 
 def daily_revenue(invoices: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def start(spark: SparkSession, source: str, output: str, checkpoint: str, patter
 
 def current(spark: SparkSession, output: str) -> DataFrame:
     """The latest revenue per merchant and day across all published batches."""
-    updates = spark.read.parquet(output)
+    updates = read_batches(spark, output)
     return updates.groupBy("user_id", "day").agg(F.max_by("revenue", "batch_id").alias("revenue"))
 
 
