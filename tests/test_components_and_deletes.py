@@ -1,0 +1,98 @@
+"""Connected components against union-find; cascade deletes, erasure, the
+support queue and the nightly refresh on small built rows. Names and
+e-mails are made up for the test."""
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
+
+from tests.builders import bundle, day
+from tillroll.operators import maintenance, reviews
+from tillroll.operators.allocation import cart_components, group_components
+from tillroll.plans import reports
+
+
+def union_find(edges):
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    return {x: find(x) for x in list(parent)}
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 40), st.integers(0, 40)), min_size=1, max_size=60))
+def test_group_components_match_union_find(spark, edges):
+    chain = [(100 + i, 101 + i) for i in range(30)]
+    edges = [(a, b) for a, b in edges if a != b] + chain
+    got = {r.group: r.root for r in group_components(spark.createDataFrame(edges, "a long, b long")).collect()}
+    assert got == union_find(edges)
+
+
+def test_cart_components_join_carts_that_share_products(spark):
+    edges = spark.createDataFrame([(1, 10), (2, 10), (2, 20), (3, 20), (4, 30), (5, 40)], "request_id long, product_id long")
+    seed = spark.createDataFrame([(10, 1), (20, 2), (30, 3), (40, 3)], "product_id long, group long")
+    comp = {r.request_id: r.component for r in cart_components(edges, seed).collect()}
+    assert comp[1] == comp[2] == comp[3]
+    assert comp[4] == comp[5] != comp[1]
+
+
+def test_cascade_deletes(spark):
+    t = bundle(
+        spark,
+        stores=[dict(id=1, user_id=1, name="a"), dict(id=2, user_id=1, name="b")],
+        products=[dict(id=10, user_id=1, location_id=1, name="p", stock=1), dict(id=20, user_id=1, location_id=2, name="q", stock=1)],
+        invoices=[dict(id=100, user_id=1, location_id=1, amount=5), dict(id=200, user_id=1, location_id=2, amount=7)],
+        invoice_lines=[dict(id=1, sale_id=100, product_id=10, quantity=1, amount=5, item_name="p"),
+                       dict(id=2, sale_id=100, product_id=20, quantity=1, amount=5, item_name="q"),
+                       dict(id=3, sale_id=200, product_id=10, quantity=1, amount=7, item_name="p")],
+        store_reviews=[dict(id=1, user_id=1, location_id=1, customer_name="r", rating=5)],
+    )
+    by_product = maintenance.delete_products(t, spark.createDataFrame([(20,)], "id long"))
+    assert sorted(r.id for r in by_product["invoice_lines"].collect()) == [1, 3]
+    by_store = maintenance.delete_stores(t, spark.createDataFrame([(1,)], "id long"))
+    assert [r.id for r in by_store["stores"].collect()] == [2]
+    assert [r.id for r in by_store["products"].collect()] == [20]
+    assert [r.id for r in by_store["invoices"].collect()] == [200]
+    assert [r.id for r in by_store["invoice_lines"].collect()] == [3]
+
+
+def test_erase_customers_restocks_and_keeps_reviews(spark):
+    t = bundle(
+        spark,
+        products=[dict(id=1, user_id=1, location_id=1, name="p", stock=2)],
+        invoices=[dict(id=1, user_id=1, amount=5, customer_email=" Gone@Mail.test"), dict(id=2, user_id=2, amount=5, customer_email="gone@mail.test"),
+                  dict(id=3, user_id=1, amount=5, customer_email="stay@mail.test")],
+        invoice_lines=[dict(id=1, sale_id=1, product_id=1, quantity=3, amount=5, item_name="p")],
+        store_reviews=[dict(id=1, user_id=1, customer_name="Gone", rating=4)],
+    )
+    out = maintenance.erase_customers(t, spark.createDataFrame([(1, "gone@mail.test")], "user_id long, email string"))
+    assert sorted(r.id for r in out["invoices"].collect()) == [2, 3]
+    assert [r.stock for r in out["products"].collect()] == [5]
+    assert t.store_reviews.count() == 1
+
+
+def test_support_queue_names_shops_and_orders_newest_first(spark):
+    merchants = bundle(spark, merchants=[dict(id=1, business_name="Leaf")]).merchants
+    messages = spark.createDataFrame(
+        [(1, 1, "c", "s", "m", "New", day(-2)), (2, 9, "c", "s", "m", "New", day(-1)), (3, 1, "c", "s", "m", "New", None)],
+        "id long, user_id long, category string, subject string, message string, status string, created_at timestamp_ntz",
+    )
+    got = sorted((r.rank, r.id, r.business_name) for r in reviews.support_queue(messages, merchants).collect())
+    assert got == [(1, 2, "Unknown Shop"), (2, 1, "Leaf"), (3, 3, "Leaf")]
+
+
+def test_nightly_refresh_counts_equal_the_reports(spark, sf_small):
+    counts = {r.table_name: r.rows for r in reports.nightly_report_refresh_job(spark, sf_small).collect()}
+    assert set(counts) == set(reports.NIGHTLY)
+    for name in ("budget_summary", "top_products", "crm_backlog"):
+        assert counts[name] == getattr(reports, f"{name}_report")(spark, sf_small).count()
