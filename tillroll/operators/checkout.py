@@ -36,7 +36,7 @@ from tillroll.functions.exprs import (
     norm,
     or_default,
 )
-from tillroll.functions.ranking import id_slice, rank_within
+from tillroll.functions.ranking import hour_slice, id_slice, rank_within
 from tillroll.operators.allocation import MAX_REPLAY_CARTS, allocate
 from tillroll.operators.campaigns import distinct_requests, first_campaign_by_code
 from tillroll.session import cut_lineage
@@ -226,7 +226,7 @@ def book_checkout(t: Tables, judged: DataFrame, lines: DataFrame, remaining: Dat
     else:
         inv_base, line_base = first_ids
     order_cols = [F.col(c) for c in order]
-    sale_slice = F.to_date("ts").cast("string") if order[0] == "ts" else id_slice(order[0])
+    sale_slice = hour_slice("ts") if order[0] == "ts" else id_slice(order[0])
     numbered = rank_within(accepted, [], order_cols, sale_slice, name="__n")
     numbered = numbered.withColumn("sale_id", (F.lit(inv_base) + F.col("__n")).cast("bigint")).drop("__n")
     store_names = t.stores.select(F.col("id").alias("location_id"), F.col("name").alias("store_name"))
