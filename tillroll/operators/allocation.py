@@ -100,7 +100,6 @@ def cart_components(edges: DataFrame, seed: DataFrame | None = None) -> DataFram
         .select(F.col("home").alias("a"), F.col("group").alias("b"))
         .distinct()
     )
-    links = cut_lineage(links)
     if links.limit(1).count() == 0:
         # No cart links two groups, so every group already holds whole components.
         return home.withColumnRenamed("home", "component")

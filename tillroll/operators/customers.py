@@ -81,9 +81,11 @@ def customer_profiles(t: Tables, location_id: int | None = None) -> DataFrame:
         F.count(F.lit(1)).alias("purchases_count"),
         F.max("timestamp").alias("last_purchased"),
     )
+    sale_keys = inv.select(F.col("id").alias("sale_id"), "user_id", "customer_key")
     bought = (
-        priced_lines(t, inv)
-        .select("user_id", guest_key("customer_email", "sale_id").alias("customer_key"), "product_id")
+        t.invoice_lines.select("sale_id", "product_id")
+        .join(sale_keys, "sale_id")
+        .select("user_id", "customer_key", "product_id")
         .distinct()
         .groupBy("user_id", "customer_key")
         .agg(F.array_sort(F.collect_list("product_id")).alias("products"))
