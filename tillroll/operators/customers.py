@@ -63,16 +63,23 @@ def _invoices_with_rollup(t: Tables, invoices: DataFrame) -> DataFrame:
     return invoices.join(roll, invoices["id"] == roll["sale_id"], "left").drop("sale_id")
 
 
-def customer_profiles(t: Tables, location_id: int | None = None) -> DataFrame:
+def customer_profiles(t: Tables, location_id: int | None = None, per_store: bool = False) -> DataFrame:
     """Per merchant and guest key: first-invoice contacts, spend, units, profit,
-    invoice count, latest purchase time and the distinct products bought."""
+    invoice count, latest purchase time and the distinct products bought.
+
+    ``location_id`` keeps one store's invoices; ``per_store`` builds the
+    profiles separately for every store (invoices without a store are left
+    out) and adds ``location_id`` to the key."""
     inv = scoped(t.invoices, t.merchants)
     if location_id is not None:
         inv = inv.filter(F.col("location_id") == location_id)
+    group = ["user_id", "location_id"] if per_store else ["user_id"]
+    if per_store:
+        inv = inv.filter(F.col("location_id").isNotNull())
     inv = inv.withColumn("customer_key", guest_key())
     rows = _invoices_with_rollup(t, inv)
     first = F.min_by(F.struct("customer_name", "customer_email", "customer_phone"), "id")
-    agg = rows.groupBy("user_id", "customer_key").agg(
+    agg = rows.groupBy(*group, "customer_key").agg(
         first.alias("first"),
         F.min("id").alias("first_id"),
         F.sum("amount").alias("total_spend"),
@@ -81,18 +88,18 @@ def customer_profiles(t: Tables, location_id: int | None = None) -> DataFrame:
         F.count(F.lit(1)).alias("purchases_count"),
         F.max("timestamp").alias("last_purchased"),
     )
-    sale_keys = inv.select(F.col("id").alias("sale_id"), "user_id", "customer_key")
+    sale_keys = inv.select(F.col("id").alias("sale_id"), *group, "customer_key")
     bought = (
         t.invoice_lines.select("sale_id", "product_id")
         .join(sale_keys, "sale_id")
-        .select("user_id", "customer_key", "product_id")
+        .select(*group, "customer_key", "product_id")
         .distinct()
-        .groupBy("user_id", "customer_key")
+        .groupBy(*group, "customer_key")
         .agg(F.array_sort(F.collect_list("product_id")).alias("products"))
     )
-    out = agg.join(bought, ["user_id", "customer_key"], "left")
+    out = agg.join(bought, [*group, "customer_key"], "left")
     return out.select(
-        "user_id", "customer_key",
+        *group, "customer_key",
         or_default("first.customer_name", WALKIN_NAME).alias("name"),
         or_default("first.customer_email", NOT_AVAILABLE).alias("email"),
         or_default("first.customer_phone", NOT_AVAILABLE).alias("phone"),
@@ -218,12 +225,14 @@ def top_spenders(t: Tables, k: int = 5) -> DataFrame:
     return ranked.select("user_id", "rank", "email", "name", money("spend").alias("spend"))
 
 
-def top_customers(t: Tables, k: int = 10, location_id: int | None = None) -> DataFrame:
-    """Each merchant's ``k`` customers (guest key) with the highest spend."""
-    prof = customer_profiles(t, location_id)
-    ranked = top_k(prof, ["user_id"], [F.col("total_spend").desc(), F.col("first_id")], k)
+def top_customers(t: Tables, k: int = 10, location_id: int | None = None, per_store: bool = False) -> DataFrame:
+    """Each merchant's ``k`` customers (guest key) with the highest spend;
+    with ``per_store``, each store's ``k`` customers over its own invoices."""
+    group = ["user_id", "location_id"] if per_store else ["user_id"]
+    prof = customer_profiles(t, location_id, per_store)
+    ranked = top_k(prof, group, [F.col("total_spend").desc(), F.col("first_id")], k)
     return ranked.select(
-        "user_id", "rank", "customer_key", "name", "total_spend", "total_qty", "total_profit",
+        *group, "rank", "customer_key", "name", "total_spend", "total_qty", "total_profit",
         "purchases_count", F.date_format("last_purchased", "yyyy-MM-dd HH:mm:ss").alias("last_purchased"),
     )
 

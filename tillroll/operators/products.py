@@ -55,9 +55,10 @@ def _first_line():
     return F.struct(F.col("sale_id"), F.col("line_id"))
 
 
-def sold_by_product(lines: DataFrame) -> DataFrame:
-    """Units, gross revenue, profit and first line per (merchant, product id)."""
-    return lines.groupBy("user_id", "product_id").agg(
+def sold_by_product(lines: DataFrame, group: tuple[str, ...] = ("user_id",)) -> DataFrame:
+    """Units, gross revenue, profit and first line per (merchant, product id),
+    or per ``group`` and product id."""
+    return lines.groupBy(*group, "product_id").agg(
         F.sum(F.coalesce("quantity", F.lit(0))).cast("bigint").alias("units"),
         F.sum("amount").alias("revenue"),
         F.sum("profit").alias("profit"),
@@ -115,20 +116,24 @@ def top_stock_value(t: Tables, k: int = 5) -> DataFrame:
     return ranked.select("user_id", "rank", F.col("id").alias("product_id"), "name", "value")
 
 
-def leading_products(t: Tables, k: int = 10, location_id: int | None = None) -> DataFrame:
+def leading_products(t: Tables, k: int = 10, location_id: int | None = None, per_store: bool = False) -> DataFrame:
     """Each merchant's ``k`` best-selling products by units, sold ones only, with
-    gross revenue and profit at current cost."""
+    gross revenue and profit at current cost. With ``per_store``, each store's
+    ``k`` over its own invoices (the catalogue stays the merchant's)."""
     inv = scoped(t.invoices, t.merchants)
     if location_id is not None:
         inv = inv.filter(F.col("location_id") == location_id)
-    sold = sold_by_product(priced_lines(t, inv))
+    group = ("user_id", "location_id") if per_store else ("user_id",)
+    if per_store:
+        inv = inv.filter(F.col("location_id").isNotNull())
+    sold = sold_by_product(priced_lines(t, inv), group)
     skus = t.products.select("user_id", F.col("id").alias("product_id"), F.col("sku").alias("cat_sku"),
                              F.lit(True).alias("known"))
     rows = sold.join(skus, ["user_id", "product_id"], "left")
     sku = F.when(F.col("known"), F.col("cat_sku")).otherwise(F.lit(NOT_AVAILABLE))
-    ranked = top_k(rows, ["user_id"], [F.col("units").desc(), F.col("first_line")], k)
+    ranked = top_k(rows, list(group), [F.col("units").desc(), F.col("first_line")], k)
     return ranked.select(
-        "user_id", "rank", "product_id", F.col("first_item").alias("name"), sku.alias("sku"),
+        *group, "rank", "product_id", F.col("first_item").alias("name"), sku.alias("sku"),
         "units", money("revenue").alias("revenue"), money("profit").alias("profit"),
     )
 

@@ -233,3 +233,13 @@ def marketing_segments_report(spark: SparkSession, root: str) -> DataFrame:
         "user_id", "segment", "customer_key", "name", "email", "phone", "total_spend", "total_qty",
         "total_profit", "purchases_count", "last_purchased", "last_product",
     )
+
+
+def leading_products_by_store_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each store's ten best-selling products over its own invoices."""
+    return products.leading_products(load_tables(spark, root), per_store=True)
+
+
+def top_customers_by_store_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each store's ten customers with the highest spend over its own invoices."""
+    return customers.top_customers(load_tables(spark, root), per_store=True)
