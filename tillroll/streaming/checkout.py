@@ -25,31 +25,37 @@ from tillroll.streaming import published_batches, read_stream, run_to_end
 ARRIVAL = ("request_id",)
 
 
-def _latest(spark: SparkSession, folders: list[str], name: str) -> DataFrame:
-    """The newest version of each row (by id) across the batches' deltas."""
-    parts = [spark.read.parquet(table_path(f, name)).withColumn("__batch", F.lit(i)) for i, f in enumerate(folders)]
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    cols = [c for c in rows.columns if c not in ("id", "__batch")]
-    latest = rows.groupBy("id").agg(F.max_by(F.struct(*cols), "__batch").alias("r"))
+def _newest(rows: DataFrame, order: str) -> DataFrame:
+    """The row with the highest ``order`` per id."""
+    cols = [c for c in rows.columns if c not in ("id", order)]
+    latest = rows.groupBy("id").agg(F.max_by(F.struct(*cols), order).alias("r"))
     return latest.select("id", *[F.col("r")[c].alias(c) for c in cols])
 
 
-def state_before(spark: SparkSession, base: Tables, state: str, batch_id: int) -> tuple[Tables, tuple[int, int] | None]:
+def state_before(spark: SparkSession, base: Tables, state: str, batch_id: int) -> tuple[Tables, tuple[int, int] | None, str | None]:
     """Stock and invitees as left by every published batch below ``batch_id``,
-    and the id counters to continue from."""
+    the id counters to continue from, and that batch's folder. Each batch
+    keeps the accumulated changed rows, so only the latest batch is read."""
     done = [path for b, path in published_batches(spark, state) if b < batch_id]
     if not done:
-        return base, None
-    products = _latest(spark, done, "products").select(*base.products.columns)
-    invitees = _latest(spark, done, "campaign_invitees").select(*base.campaign_invitees.columns)
-    counters = spark.read.parquet(table_path(done[-1], "counters")).first()
+        return base, None, None
+    last = done[-1]
+    products = spark.read.parquet(table_path(last, "products_state")).select(*base.products.columns)
+    invitees = spark.read.parquet(table_path(last, "invitees_state")).select(*base.campaign_invitees.columns)
+    counters = spark.read.parquet(table_path(last, "counters")).first()
     tables = base.replace(
         products=base.products.join(products.select("id"), "id", "left_anti").unionByName(products),
         campaign_invitees=base.campaign_invitees.join(invitees.select("id"), "id", "left_anti").unionByName(invitees),
     )
-    return tables, (counters["last_invoice_id"], counters["last_line_id"])
+    return tables, (counters["last_invoice_id"], counters["last_line_id"]), last
+
+
+def _accumulated(spark: SparkSession, previous: str | None, name: str, delta: DataFrame) -> DataFrame:
+    changed = delta.withColumn("__order", F.lit(1))
+    if previous is not None:
+        older = spark.read.parquet(table_path(previous, name)).withColumn("__order", F.lit(0))
+        changed = older.unionByName(changed)
+    return _newest(changed, "__order")
 
 
 def batch_handler(base: Tables, state: str):
@@ -58,7 +64,7 @@ def batch_handler(base: Tables, state: str):
         folder = f"{state}/batch_id={batch_id}"
         if published_path(spark, folder):
             return
-        tables, counters = state_before(spark, base, state, batch_id)
+        tables, counters, previous = state_before(spark, base, state, batch_id)
         if counters is None:
             counters = (base.invoices.agg(F.max("id")).first()[0] or 0, base.invoice_lines.agg(F.max("id")).first()[0] or 0)
         judged, lines, remaining = judge_checkout(tables, ARRIVAL, batch)
@@ -67,6 +73,8 @@ def batch_handler(base: Tables, state: str):
         settle = settled_in(spark, attempt)
         settle("verdicts", judged.select("request_id", "channel", "verdict", "amount"))
         written = {name: settle(name, df) for name, df in booked.items()}
+        settle("products_state", _accumulated(spark, previous, "products_state", written["products"]))
+        settle("invitees_state", _accumulated(spark, previous, "invitees_state", written["campaign_invitees"]))
         last = written["new_invoices"].agg(F.max("id")).first()[0]
         last_line = written["new_lines"].agg(F.max("id")).first()[0]
         settle("counters", spark.createDataFrame(
