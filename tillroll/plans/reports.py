@@ -6,9 +6,11 @@ a lazy DataFrame; nothing is computed until the caller writes or collects it.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.exprs import scoped
 from tillroll.operators import approx, campaigns, customers, finance, listings, products, reviews
 from tillroll.session import run_dir
 from tillroll.sources.snapshot import publish
@@ -199,9 +201,24 @@ NIGHTLY = {
 
 def nightly_report_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild every per-merchant report table from the tables under ``root``
-    and publish them together as one folder; returns table_name and rows."""
+    and publish them together as one folder; returns table_name and rows.
+
+    The priced invoice lines and their per-invoice roll-up feed a dozen of
+    the reports; they are persisted for the run, so the largest table is
+    joined and aggregated once instead of once per report. Spark substitutes
+    the persisted data wherever a report's plan contains the same subplan,
+    and recomputes lost blocks from lineage if an executor goes away.
+    """
     t = load_tables(spark, root)
-    folder = publish(spark, {name: build(t) for name, build in NIGHTLY.items()}, run_dir(spark, "nightly_reports"))
+    lines = products.priced_lines(t, scoped(t.invoices, t.merchants))
+    shared = [lines, customers.invoice_rollup(lines)]
+    for df in shared:
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        folder = publish(spark, {name: build(t) for name, build in NIGHTLY.items()}, run_dir(spark, "nightly_reports"))
+    finally:
+        for df in shared:
+            df.unpersist()
     parts = [
         spark.read.parquet(table_path(folder, name)).agg(F.count(F.lit(1)).alias("rows")).withColumn("table_name", F.lit(name))
         for name in NIGHTLY
@@ -210,36 +227,3 @@ def nightly_report_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("table_name", "rows")
-
-
-def store_listing_report(spark: SparkSession, root: str) -> DataFrame:
-    """Each in-scope merchant's stores in id order."""
-    return listings.listing(load_tables(spark, root), "stores").select(
-        "id", "user_id", "name", "address", "phone", "email", "manager", "rank"
-    )
-
-
-def campaign_listing_report(spark: SparkSession, root: str) -> DataFrame:
-    """Each in-scope merchant's campaigns, most recently sent first."""
-    return listings.listing(load_tables(spark, root), "campaigns").select(
-        "id", "user_id", "name", "segment", "channel", "coupon_code", "discount_type", "discount_value",
-        "recipients_count", "sent_at", "start_date", "end_date", "status", "rank"
-    )
-
-
-def marketing_segments_report(spark: SparkSession, root: str) -> DataFrame:
-    """Customer profiles per marketing segment with each customer's last product."""
-    return customers.marketing_segments(load_tables(spark, root)).select(
-        "user_id", "segment", "customer_key", "name", "email", "phone", "total_spend", "total_qty",
-        "total_profit", "purchases_count", "last_purchased", "last_product",
-    )
-
-
-def leading_products_by_store_report(spark: SparkSession, root: str) -> DataFrame:
-    """Each store's ten best-selling products over its own invoices."""
-    return products.leading_products(load_tables(spark, root), per_store=True)
-
-
-def top_customers_by_store_report(spark: SparkSession, root: str) -> DataFrame:
-    """Each store's ten customers with the highest spend over its own invoices."""
-    return customers.top_customers(load_tables(spark, root), per_store=True)
