@@ -1,9 +1,14 @@
-"""Jobs that change tables: checkout, visits, audiences, stock allocation.
+"""Jobs that change tables: checkout, visits, audiences, stock allocation,
+snapshots and clean-ups.
 
 Each job reads the tables under ``root``, computes the new state and
-publishes the changed tables as a snapshot in a fresh folder under the
-session's shared folder (``spark.checkpoint.dir``); it returns the job's
-report (verdicts, counts) as a DataFrame read back from that snapshot.
+publishes the changed tables as a snapshot under the session's shared folder
+(``spark.checkpoint.dir``), in a folder derived from the job and its input
+files. Running a job again on the same input finds its published snapshot
+and returns it instead of publishing a second one; in particular the till
+and storefront views of a checkout come from one checkout run, so its
+bookings are published exactly once. Each job returns its report
+(verdicts, counts) as a DataFrame read back from the snapshot.
 """
 
 from __future__ import annotations
@@ -16,16 +21,25 @@ from pyspark.sql import functions as F
 from tillroll.operators import campaigns, checkout, maintenance
 from tillroll.session import run_dir
 from tillroll.sources.schemas import ALL_TABLES, BASE_TABLES, FEEDS
-from tillroll.sources.snapshot import commit, filesystem, new_attempt, publish, settled_in
+from tillroll.sources.snapshot import commit, filesystem, new_attempt, publish, published_path, settled_in
 from tillroll.sources.tables import load_tables, read_table, table_path
 
 
+def job_folder(spark: SparkSession, job: str, root: str) -> str:
+    """The snapshot folder of ``job`` for the input under ``root``."""
+    return run_dir(spark, job, snapshot_id(spark, root))
+
+
 def _checkout(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
     """Judge every request, book the accepted ones and publish the verdicts
-    with the booking's deltas as one snapshot."""
+    with the booking's deltas as one snapshot (once per input)."""
+    folder = job_folder(spark, "checkout", root)
+    done = published_path(spark, folder)
+    if done:
+        return done, spark.read.parquet(table_path(done, "verdicts"))
     t = load_tables(spark, root)
     judged, lines, remaining = checkout.judge_checkout(t)
-    attempt = new_attempt(run_dir(spark, "checkout"))
+    attempt = new_attempt(folder)
     settle = settled_in(spark, attempt)
     verdicts = settle("verdicts", judged.select("request_id", "ts", "channel", "verdict", "amount"))
     for name, df in checkout.book_checkout(t, judged, lines, remaining).items():
@@ -49,33 +63,39 @@ def storefront_checkout_job(spark: SparkSession, root: str) -> DataFrame:
 def allocate_stock_job(spark: SparkSession, root: str) -> DataFrame:
     """Allocate stock to the carts of both channels; writes the stock left."""
     verdicts, remaining = checkout.allocate_stock(load_tables(spark, root))
-    folder = publish(spark, {"allocation": verdicts, "remaining_stock": remaining}, run_dir(spark, "allocate_stock"))
+    folder = publish(spark, {"allocation": verdicts, "remaining_stock": remaining}, job_folder(spark, "allocate_stock", root))
     return spark.read.parquet(table_path(folder, "allocation"))
 
 
 def price_carts_job(spark: SparkSession, root: str) -> DataFrame:
     """Price till carts; writes the refused carts with their first failing reason."""
     priced, refused = checkout.price_carts(load_tables(spark, root))
-    folder = publish(spark, {"priced_lines": priced, "refused_carts": refused}, run_dir(spark, "price_carts"))
+    folder = publish(spark, {"priced_lines": priced, "refused_carts": refused}, job_folder(spark, "price_carts", root))
     return spark.read.parquet(table_path(folder, "priced_lines"))
 
 
 def apply_promo_visits_job(spark: SparkSession, root: str) -> DataFrame:
     """Record coupon-link visits; writes the invitee table and refused visits."""
     updated, refused = campaigns.apply_promo_visits(load_tables(spark, root))
-    folder = publish(spark, {"campaign_invitees": updated, "refused_visits": refused}, run_dir(spark, "promo_visits"))
+    folder = publish(spark, {"campaign_invitees": updated, "refused_visits": refused}, job_folder(spark, "promo_visits", root))
     return spark.read.parquet(table_path(folder, "campaign_invitees"))
 
 
 def build_segment_audiences_job(spark: SparkSession, root: str) -> DataFrame:
     """Build invitee rows from campaign segments and append them with new ids."""
+    folder = job_folder(spark, "audiences", root)
+    done = published_path(spark, folder)
+    if done:
+        return spark.read.parquet(table_path(done, "new_invitees")).select(
+            "campaign_id", "customer_email", "clicked", "converted"
+        )
     t = load_tables(spark, root)
     new = campaigns.build_segment_audiences(t)
     numbered = campaigns.append_with_ids(
         t.campaign_invitees, new, ["campaign_id", "customer_email"], campaigns.audience_slice()
     ).select("id", "campaign_id", "customer_email", "clicked", F.lit(None).cast("timestamp_ntz").alias("clicked_at"),
              "converted", F.lit(None).cast("bigint").alias("sale_id"))
-    attempt = new_attempt(run_dir(spark, "audiences"))
+    attempt = new_attempt(folder)
     settle = settled_in(spark, attempt)
     new_rows = settle("new_invitees", numbered)
     settle("campaign_invitees", t.campaign_invitees.unionByName(new_rows))
@@ -121,7 +141,7 @@ def load_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
     """
     raw = {name: read_table(spark, root, name, strict=True) for name in ALL_TABLES}
     tables = {name: (campaigns.distinct_requests(df) if name in FEEDS else df) for name, df in raw.items()}
-    folder = publish(spark, tables, run_dir(spark, "snapshots", snapshot_id(spark, root)))
+    folder = publish(spark, tables, job_folder(spark, "snapshots", root))
     written = read_tables_at(spark, folder, ALL_TABLES)
     return table_counts(raw, "rows_read").join(table_counts(written, "rows_written"), "table_name")
 
@@ -129,9 +149,11 @@ def load_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
 def prune_orphans_job(spark: SparkSession, root: str) -> DataFrame:
     """Publish the tables without orphan rows; table_name, rows_before, rows_after."""
     t = load_tables(spark, root)
-    folder = new_attempt(run_dir(spark, "pruned"))
-    maintenance.prune_orphans(t, settle=settled_in(spark, folder))
-    commit(spark, folder)
+    folder = published_path(spark, job_folder(spark, "pruned", root))
+    if folder is None:
+        folder = new_attempt(job_folder(spark, "pruned", root))
+        maintenance.prune_orphans(t, settle=settled_in(spark, folder))
+        commit(spark, folder)
     before = table_counts({n: getattr(t, n) for n in BASE_TABLES}, "rows_before")
     after = table_counts(read_tables_at(spark, folder, BASE_TABLES), "rows_after")
     return before.join(after, "table_name")
@@ -142,7 +164,7 @@ def purge_rejected_merchants_job(spark: SparkSession, root: str) -> DataFrame:
     table_name, rows_before, rows_removed."""
     t = load_tables(spark, root)
     kept = maintenance.purge_merchants(t, maintenance.rejected_merchants(t.merchants))
-    folder = publish(spark, kept, run_dir(spark, "purged"))
+    folder = publish(spark, kept, job_folder(spark, "purged", root))
     before = table_counts({n: getattr(t, n) for n in BASE_TABLES}, "rows_before")
     after = table_counts(read_tables_at(spark, folder, BASE_TABLES), "rows_after")
     return before.join(after, "table_name").select(
@@ -153,5 +175,5 @@ def purge_rejected_merchants_job(spark: SparkSession, root: str) -> DataFrame:
 def validate_records_job(spark: SparkSession, root: str) -> DataFrame:
     """Publish valid rows per table and the refused rows with every broken rule."""
     valid, refused = maintenance.validate_records(load_tables(spark, root))
-    folder = publish(spark, {**valid, "refused_rows": refused}, run_dir(spark, "validated"))
+    folder = publish(spark, {**valid, "refused_rows": refused}, job_folder(spark, "validated", root))
     return spark.read.parquet(table_path(folder, "refused_rows"))
