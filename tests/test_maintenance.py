@@ -14,7 +14,7 @@ from tillroll.operators import maintenance
 from tillroll.plans import jobs
 from tillroll.sources.schemas import BASE_TABLES
 from tillroll.session import run_dir
-from tillroll.sources.snapshot import published_path
+from tillroll.sources.snapshot import new_attempt, published_path
 from tillroll.sources.tables import SchemaMismatch, frames, load_tables, read_table
 
 D = Decimal
@@ -91,6 +91,17 @@ def test_snapshot_rerun_is_stable_and_schema_is_enforced(spark, sf_small, tmp_pa
         read_table(spark, str(bad), "merchants", strict=True)
 
 
+def test_snapshot_resumes_after_a_stop_midway(spark, sf_small):
+    folder = run_dir(spark, "snapshots", jobs.snapshot_id(spark, sf_small))
+    if published_path(spark, folder) is None:
+        stopped = new_attempt(folder)
+        spark.read.parquet(f"{sf_small}/merchants.parquet").write.parquet(f"{stopped}/merchants.parquet")
+    report = {r.table_name: (r.rows_read, r.rows_written) for r in jobs.load_snapshot_job(spark, sf_small).collect()}
+    assert report["merchants"][0] == report["merchants"][1]
+    done = published_path(spark, folder)
+    assert spark.read.parquet(f"{done}/merchants.parquet").count() == report["merchants"][0]
+
+
 def _change(cid, op, uid, rid, **cols):
     return dict(change_id=cid, op=op, user_id=uid, id=rid, **cols)
 

@@ -14,12 +14,15 @@ from tillroll.sources.tables import load_tables
 from tillroll.streaming import campaign_tracking, checkout, daily_revenue, published_batches
 
 
-def _split(src: Path, dest: Path, table: str, parts: int, sort_desc: str | None = None) -> list[Path]:
+def _split(src: Path, dest: Path, table: str, parts: int, sort_desc: str | None = None,
+           sort_asc: str | None = None) -> list[Path]:
     """Write ``table`` as ``parts`` files, optionally newest rows first so
-    older rows arrive late."""
+    older rows arrive late, or in ascending order of a column."""
     data = pq.read_table(src / f"{table}.parquet")
     if sort_desc:
         data = data.sort_by([(sort_desc, "descending")])
+    if sort_asc:
+        data = data.sort_by([(sort_asc, "ascending")])
     step = -(-data.num_rows // parts)
     files = []
     for i in range(parts):
@@ -62,10 +65,13 @@ def test_campaign_tracking_equals_batch(spark, sf_small, tmp_path):
     assert spark_rows(streamed) == spark_rows(batch)
 
 
-def test_stream_checkout_serves_in_arrival_order(spark, sf_small, tmp_path):
+@pytest.mark.parametrize("where", ["sf_small", "odd_dir"])
+def test_stream_checkout_serves_in_arrival_order(spark, request, where, tmp_path):
+    sf_small = request.getfixturevalue(where)
     live = tmp_path / "live"
     live.mkdir()
-    files = _split(Path(sf_small), tmp_path, "checkout_requests", 3)
+    # Requests arrive in request_id order, as the feed records them.
+    files = _split(Path(sf_small), tmp_path, "checkout_requests", 3, sort_asc="request_id")
     state, ck = str(tmp_path / "state"), str(tmp_path / "ck")
     base = load_tables(spark, sf_small)
     shutil.copy(files[0], live / files[0].name)

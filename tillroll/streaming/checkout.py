@@ -1,9 +1,10 @@
 """Checkout served continuously: each micro-batch of requests is judged and
 booked against the stock left by earlier batches.
 
-Within the stream, stock goes to requests in arrival order (ascending
-request_id), so a late request is served with the stock left when it
-arrives. A request_id seen before is dropped by the stream's own
+Within the stream, stock goes to requests in arrival order: micro-batches
+in the order their files arrive, and ascending request_id inside a
+micro-batch (the feed records requests in request_id order). A late request
+is therefore served with the stock left when it arrives. A request_id seen before is dropped by the stream's own
 de-duplication state. Every micro-batch publishes one folder
 ``batch_id=N`` with its verdicts and its deltas (new invoices and lines,
 changed stock and invitee rows, refused requests) plus the id counters the
