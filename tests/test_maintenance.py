@@ -177,3 +177,26 @@ def test_legacy_extract_gets_new_columns_and_tables(spark, sf_small):
     assert tables["staff"].count() == 0 and tables["expenses"].count() == 0
     assert tables["campaigns"].filter(F.col("status") != "active").count() == 0
     assert dict((n, cols) for n, cols, _ in report)["campaigns"] == ["start_date", "end_date", "status"]
+
+
+def test_store_and_product_deletes_cascade(spark):
+    t = bundle(
+        spark,
+        stores=[dict(id=1, user_id=1, name="a"), dict(id=2, user_id=1, name="b")],
+        products=[dict(id=10, user_id=1, location_id=1, name="p"), dict(id=20, user_id=1, location_id=2, name="q")],
+        invoices=[dict(id=100, user_id=1, location_id=1, amount=5), dict(id=200, user_id=1, location_id=2, amount=7)],
+        invoice_lines=[dict(id=1, sale_id=100, product_id=10, amount=5, item_name="p"),
+                       dict(id=2, sale_id=200, product_id=20, amount=7, item_name="q"),
+                       dict(id=3, sale_id=200, product_id=10, amount=7, item_name="p")],
+    )
+    cols = "change_id long, op string, user_id long, id long, name string, address string, phone string, email string, manager string"
+    stores = spark.createDataFrame([(1, "delete", 1, 1, None, None, None, None, None), (2, "delete", 2, 2, None, None, None, None, None)], cols)
+    pcols = ("change_id long, op string, user_id long, id long, location_id long, name string, sku string, stock int, "
+             "price decimal(18,2), buying_price decimal(18,2)")
+    products = spark.createDataFrame([(1, "delete", 1, 20, None, None, None, None, None, None)], pcols)
+    tables, refused = maintenance.apply_all_changes(t, {"stores": stores, "products": products})
+    assert [r.id for r in tables["stores"].collect()] == [2]
+    assert tables["products"].count() == 0
+    assert [r.id for r in tables["invoices"].collect()] == [200]
+    assert [r.id for r in tables["invoice_lines"].collect()] == [3]
+    assert [(r.table_name, r.reason) for r in refused.collect()] == [("stores", "foreign_id")]

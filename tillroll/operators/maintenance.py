@@ -435,3 +435,28 @@ def conform_legacy_extract(spark, extract: dict[str, DataFrame]) -> tuple[dict[s
         )
         report.append((name, added, False))
     return out, report
+
+
+def apply_all_changes(t: Tables, feeds: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Apply change feeds for several tables, then cascade accepted store and
+    product deletes: a deleted store takes its products, its invoices and
+    their lines; a deleted product takes its lines (invoice totals stay).
+
+    Returns the changed tables (including those the cascades touch) and all
+    refused changes with table_name."""
+    tables, refused = {}, None
+    for name, feed in feeds.items():
+        table, bad = apply_changes(t, name, feed)
+        tables[name] = table
+        bad = bad.withColumn("table_name", F.lit(name))
+        refused = bad if refused is None else refused.unionByName(bad)
+    after = t.replace(**tables)
+    for name, cascade in (("products", delete_products), ("stores", delete_stores)):
+        if name not in feeds:
+            continue
+        rejected = refused.filter(F.col("table_name") == name).select("change_id")
+        deletes = feeds[name].filter(F.col("op") == "delete").join(rejected, "change_id", "left_anti").select("id")
+        cascaded = cascade(after, deletes)
+        after = after.replace(**cascaded)
+        tables.update(cascaded)
+    return tables, refused
