@@ -58,3 +58,15 @@ def test_build_audience_from_targets(spark):
     assert (c.id, c.status, c.name) == (6, "active", "new")
     got = sorted((r.id, r.campaign_id, r.customer_email, r.clicked, r.converted) for r in new_invitees.collect())
     assert got == [(10, 6, "a@t.test", False, False), (11, 6, "a@t.test", False, False), (12, 6, "b@t.test", False, False)]
+
+
+def test_segment_of_one_store_and_attribution_of_one_campaign(spark):
+    t = _shop(spark)
+    store_one = {r.customer_key for r in customers.segment_customers(t, "all", AS_OF, location_id=1).collect()}
+    assert store_one == {"x@t.test"}
+    t2 = bundle(spark, merchants=M,
+                campaigns=[dict(id=1, user_id=1, name="a", segment="s", channel="c", message_body="m"),
+                           dict(id=2, user_id=1, name="b", segment="s", channel="c", message_body="m")],
+                campaign_invitees=[dict(id=1, campaign_id=1, customer_email="q@t.test"),
+                                   dict(id=2, campaign_id=2, customer_email="q@t.test")])
+    assert [r.id for r in campaigns.campaign_attribution(t2, campaign_id=2).collect()] == [2]

@@ -147,11 +147,13 @@ def _items_text(lines: DataFrame) -> DataFrame:
     return lines.groupBy("sale_id").agg(text.alias("items"))
 
 
-def campaign_attribution(t: Tables) -> DataFrame:
-    """Each invitee of an existing campaign with the linked sale's buyer, amount,
-    items bought and whether the e-mail is new to the campaign's merchant
-    (at most one invoice with exactly that e-mail)."""
+def campaign_attribution(t: Tables, campaign_id: int | None = None) -> DataFrame:
+    """Each invitee of an existing campaign (or of ``campaign_id`` only) with the
+    linked sale's buyer, amount, items bought and whether the e-mail is new to
+    the campaign's merchant (at most one invoice with exactly that e-mail)."""
     camps = t.campaigns.select(F.col("id").alias("campaign_id"), "user_id")
+    if campaign_id is not None:
+        camps = camps.filter(F.col("campaign_id") == campaign_id)
     inv_rows = t.campaign_invitees.join(camps, "campaign_id")
     sales = t.invoices.select(
         F.col("id").alias("sale_id"), F.col("customer_name").alias("buyer"), F.col("amount").alias("sale_amount"),

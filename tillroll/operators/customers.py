@@ -249,11 +249,13 @@ def last_product(t: Tables) -> DataFrame:
     return agg.select("user_id", "customer_key", item.alias("last_product"))
 
 
-def customer_stats(t: Tables, key, in_scope_only: bool = True) -> DataFrame:
+def customer_stats(t: Tables, key, in_scope_only: bool = True, location_id: int | None = None) -> DataFrame:
     """Per merchant and customer key: invoices, spend, units and latest time.
 
-    Invoices whose key is NULL are left out."""
+    Invoices whose key is NULL are left out; ``location_id`` keeps one store."""
     inv = scoped(t.invoices, t.merchants) if in_scope_only else t.invoices
+    if location_id is not None:
+        inv = inv.filter(F.col("location_id") == location_id)
     inv = inv.withColumn("customer_key", key)
     inv = inv.filter(F.col("customer_key").isNotNull())
     rows = _invoices_with_rollup(t, inv)
@@ -295,16 +297,20 @@ def segment_customers(
     segment: str,
     as_of: str | datetime = DEFAULT_AS_OF,
     product_id: int | None = None,
+    location_id: int | None = None,
 ) -> DataFrame:
     """Customer profiles (guest key) in one marketing segment, with the item on
     the first line of their latest invoice.
 
     Segments: all, vip, inactive, high_volume, and product_purchasers (bought
     ``product_id``, or everyone when none is given). An unknown segment gives
-    no rows.
+    no rows. ``location_id`` bases profiles and segments on one store's
+    invoices.
     """
-    prof = customer_profiles(t).drop("first_id")
-    stats = segment_flags(customer_stats(t, guest_key()), as_of).select("user_id", "customer_key", "segments")
+    prof = customer_profiles(t, location_id).drop("first_id")
+    stats = segment_flags(customer_stats(t, guest_key(), location_id=location_id), as_of).select(
+        "user_id", "customer_key", "segments"
+    )
     rows = prof.join(stats, ["user_id", "customer_key"]).join(last_product(t), ["user_id", "customer_key"])
     if segment in SEGMENTS:
         rows = rows.filter(F.array_contains("segments", segment))

@@ -1,9 +1,10 @@
-"""Exporting a snapshot's base tables to a relational database over JDBC.
+"""Moving the base tables between a relational database and Spark over JDBC.
 
-Tables are written parents before children, each one replacing what the
-target held (truncate and insert, never append), so running the export twice
-leaves the same rows as running it once. Every partition writes over its own
-connection; ``max_connections`` bounds how many run at once.
+Import reads each table in parallel ranges of its id. Export writes tables
+parents before children, each one replacing what the target held (truncate
+and insert, never append), so running the export twice leaves the same rows
+as running it once. Every partition uses its own connection;
+``max_connections`` bounds how many run at once.
 """
 
 from __future__ import annotations
@@ -11,7 +12,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.sources.schemas import BASE_TABLES
+from tillroll.sources.schemas import BASE_TABLES, SCHEMAS
+
+
+def read_tables_from_database(
+    spark: SparkSession, url: str, properties: dict[str, str], max_connections: int = 16
+) -> dict[str, DataFrame]:
+    """Read the ten base tables, each split into ``max_connections`` id ranges.
+
+    The id bounds come from one small aggregate query per table, pushed to the
+    database; values are cast to the declared types, so money arrives as
+    ``decimal(18,2)`` whatever the source column type."""
+    out = {}
+    for name in BASE_TABLES:
+        bounds = spark.read.jdbc(url, f"(SELECT MIN(id) AS lo, MAX(id) AS hi FROM {name}) b", properties=properties).first()
+        lo, hi = (bounds["lo"] or 0), (bounds["hi"] or 0)
+        df = spark.read.jdbc(
+            url, name, column="id", lowerBound=int(lo), upperBound=int(hi) + 1,
+            numPartitions=max_connections, properties=properties,
+        )
+        out[name] = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
+    return out
 
 
 def export_tables(
