@@ -239,7 +239,8 @@ def build_audience(t: Tables, requests: DataFrame) -> tuple[DataFrame, DataFrame
         F.col("raw").isNotNull() & ~F.col("customer_email").isin(EXCLUDED_TARGETS)
     )
     inv_base = t.campaign_invitees.agg(F.max("id")).first()[0] or 0
-    ranked = rank_within(targets, [], [F.col("campaign_id"), F.col("pos")], id_slice("campaign_id"), name="__n")
+    target_slice = F.struct(F.col("campaign_id"), F.floor(F.col("pos") / F.lit(1 << 16)).cast("bigint"))
+    ranked = rank_within(targets, [], [F.col("campaign_id"), F.col("pos")], target_slice, name="__n")
     new_invitees = ranked.select(
         (F.lit(inv_base) + F.col("__n")).cast("bigint").alias("id"), "campaign_id", "customer_email",
         F.lit(False).alias("clicked"), F.lit(None).cast("timestamp_ntz").alias("clicked_at"),
