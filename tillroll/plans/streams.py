@@ -6,22 +6,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.session import run_dir
-from tillroll.sources.snapshot import publish
-from tillroll.sources.tables import load_tables
+from tillroll.sources.snapshot import filesystem, publish
+from tillroll.sources.tables import load_tables, table_path
 from tillroll.streaming import campaign_tracking, checkout, daily_revenue, run_to_end
 
 
+def stream_source(spark: SparkSession, root: str, table: str) -> tuple[str, str]:
+    """Folder and file pattern to stream ``table`` from: a single Parquet file
+    under ``root``, or the part files of a table folder."""
+    path = table_path(root, table)
+    fs, p = filesystem(spark, path)
+    if fs.exists(p) and fs.getFileStatus(p).isDirectory():
+        return path, "*.parquet"
+    return root, f"{table}.parquet"
+
+
 def stream_daily_revenue_job(spark: SparkSession, root: str) -> DataFrame:
     """Daily revenue per merchant from the invoice stream."""
     work = run_dir(spark, "stream_daily_revenue")
-    return daily_revenue.run(spark, root, f"{work}/out", f"{work}/checkpoint", pattern="invoices.parquet")
+    source, pattern = stream_source(spark, root, "invoices")
+    return daily_revenue.run(spark, source, f"{work}/out", f"{work}/checkpoint", pattern=pattern)
 
 
 def stream_campaign_tracking_job(spark: SparkSession, root: str) -> DataFrame:
     """Invitee click and conversion state from the visit and invoice streams."""
     t = load_tables(spark, root)
     work = run_dir(spark, "stream_campaign_tracking")
-    q = campaign_tracking.start(spark, root, t.campaigns, t.campaign_invitees, f"{work}/out", f"{work}/checkpoint")
+    sources = {name: stream_source(spark, root, name) for name in ("promo_visits", "invoices")}
+    q = campaign_tracking.start(
+        spark, root, t.campaigns, t.campaign_invitees, f"{work}/out", f"{work}/checkpoint", sources=sources
+    )
     run_to_end(q)
     state = campaign_tracking.current(spark, f"{work}/out")
     publish(spark, {"campaign_invitees": campaign_tracking.updated_invitees(t.campaign_invitees, state)}, f"{work}/tables")
@@ -31,5 +45,6 @@ def stream_campaign_tracking_job(spark: SparkSession, root: str) -> DataFrame:
 def stream_checkout_job(spark: SparkSession, root: str) -> DataFrame:
     """Checkout requests served as a stream, stock carried between batches."""
     work = run_dir(spark, "stream_checkout")
-    return checkout.run(spark, root, load_tables(spark, root), f"{work}/state", f"{work}/checkpoint",
-                        pattern="checkout_requests.parquet")
+    source, pattern = stream_source(spark, root, "checkout_requests")
+    return checkout.run(spark, source, load_tables(spark, root), f"{work}/state", f"{work}/checkpoint",
+                        pattern=pattern)

@@ -56,9 +56,14 @@ def tracking_state(events: DataFrame) -> DataFrame:
 
 
 def start(spark: SparkSession, source: str, campaigns: DataFrame, invitees: DataFrame, output: str,
-          checkpoint: str, files_per_batch: int | None = None):
-    visits = read_stream(spark, source, "promo_visits", None, files_per_batch)
-    invoices = read_stream(spark, source, "invoices", None, files_per_batch)
+          checkpoint: str, files_per_batch: int | None = None, sources: dict | None = None):
+    """Start the stream over the visit and invoice files in ``source``;
+    ``sources`` may give each table its own (folder, file pattern)."""
+    sources = sources or {}
+    visits_at, visits_pattern = sources.get("promo_visits", (source, None))
+    invoices_at, invoices_pattern = sources.get("invoices", (source, None))
+    visits = read_stream(spark, visits_at, "promo_visits", visits_pattern, files_per_batch)
+    invoices = read_stream(spark, invoices_at, "invoices", invoices_pattern, files_per_batch)
     state = tracking_state(tracking_events(visits, invoices, campaigns, invitees))
     return (
         state.writeStream.outputMode("update")
