@@ -200,3 +200,12 @@ def test_store_and_product_deletes_cascade(spark):
     assert [r.id for r in tables["invoices"].collect()] == [200]
     assert [r.id for r in tables["invoice_lines"].collect()] == [3]
     assert [(r.table_name, r.reason) for r in refused.collect()] == [("stores", "foreign_id")]
+
+
+def test_merchant_email_rules(spark):
+    emails = {1: "a@b.c", 2: "a@b", 3: "@b.c", 4: "a@@b.c", 5: "a b@c.d", 6: " ok@x.y ", 7: "Dup@x.y", 8: "dup@x.y ", 9: "  "}
+    t = bundle(spark, merchants=[dict(id=i, email=e, business_name="n", industry="i") for i, e in emails.items()])
+    _, refused = maintenance.validate_records(t)
+    got = {r.id: list(r.reasons) for r in refused.collect()}
+    assert got == {2: ["bad_email"], 3: ["bad_email"], 4: ["bad_email"], 5: ["bad_email"],
+                   7: ["dup_email"], 8: ["dup_email"], 9: ["blank_email"]}
