@@ -2,7 +2,7 @@
 lists. E-mails are made up for the test."""
 
 from tests.builders import AS_OF, bundle, day
-from tillroll.functions.exprs import narrow
+from tillroll.operators.scope import narrow
 from tillroll.operators import campaigns, customers, finance
 
 M = [dict(id=1, status="onboarded"), dict(id=2, status="approved"), dict(id=3, status="pending")]

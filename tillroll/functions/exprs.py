@@ -175,29 +175,3 @@ def scoped(df: DataFrame, merchants: DataFrame, key: str = "user_id") -> DataFra
     scope = in_scope(merchants).select(F.col("user_id").alias(key))
     return df.join(scope, on=key, how="left_semi")
 
-
-def narrow(t, user_ids=None, location_id: int | None = None):
-    """The tables of in-scope merchants, optionally only ``user_ids`` and one store.
-
-    The store filter narrows invoices (and through them their lines) and
-    reviews, never the product catalogue used for costs.
-    """
-    merchants = t.merchants.filter(~F.col("status").eqNullSafe("pending"))
-    if user_ids is not None:
-        merchants = merchants.filter(F.col("id").isin(list(user_ids)))
-    keep = merchants.select(F.col("id").alias("user_id"))
-    owned = {
-        name: getattr(t, name).join(keep, "user_id", "left_semi")
-        for name in ("stores", "products", "invoices", "store_reviews", "campaigns", "staff", "expenses")
-    }
-    if location_id is not None:
-        owned["invoices"] = owned["invoices"].filter(F.col("location_id") == location_id)
-        owned["store_reviews"] = owned["store_reviews"].filter(F.col("location_id") == location_id)
-    sales = owned["invoices"].select(F.col("id").alias("sale_id"))
-    camps = owned["campaigns"].select(F.col("id").alias("campaign_id"))
-    return t.replace(
-        merchants=merchants,
-        invoice_lines=t.invoice_lines.join(sales, "sale_id", "left_semi"),
-        campaign_invitees=t.campaign_invitees.join(camps, "campaign_id", "left_semi"),
-        **owned,
-    )

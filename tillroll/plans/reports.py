@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.exprs import scoped
-from tillroll.operators import approx, campaigns, customers, finance, listings, products, reviews
+from tillroll.operators import approx, campaigns, customers, finance, listings, products, reviews, scope
 from tillroll.session import run_dir
 from tillroll.sources.snapshot import publish
 from tillroll.sources.tables import load_tables, table_path
@@ -140,7 +140,7 @@ def escalation_list_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tenant_scope_report(spark: SparkSession, root: str) -> DataFrame:
-    return listings.tenant_scope(load_tables(spark, root))
+    return scope.tenant_scope(load_tables(spark, root))
 
 
 def merchant_directory_report(spark: SparkSession, root: str) -> DataFrame:
