@@ -27,26 +27,32 @@ def _keep_if_parent(df: DataFrame, col: str, parent: DataFrame, nullable: bool)
     return joined.filter(ok).select(*df.columns)
 
 
-def prune_orphans(t: Tables, settle=None) -> dict[str, DataFrame]:
+def prune_orphans(t: Tables, settle_all=None) -> dict[str, DataFrame]:
     """Tables keeping only rows whose non-NULL references name surviving parents.
 
-    Parents are decided first. ``settle(name, df)`` is called on each table
-    as soon as it is decided and returns the DataFrame its children are
-    checked against; a job passes a function that writes the table and reads
-    it back, so no parent is recomputed for each child.
+    Parents are decided first, level by level. ``settle_all(tables)`` is
+    called with each level's tables as soon as they are decided and returns
+    the DataFrames their children are checked against; a job passes a
+    function that writes the level and reads it back, so no parent is
+    recomputed for each child.
     """
-    settle = settle or (lambda name, df: df)
-    out = {"merchants": settle("merchants", t.merchants)}
+    settle_all = settle_all or (lambda tables: tables)
+    out = settle_all({"merchants": t.merchants})
     m = out["merchants"]
-    for name in ("stores", "campaigns", "staff", "expenses"):
-        out[name] = settle(name, _keep_if_parent(getattr(t, name), "user_id", m, True))
-    for name in ("products", "invoices", "store_reviews"):
-        own = _keep_if_parent(getattr(t, name), "user_id", m, True)
-        out[name] = settle(name, _keep_if_parent(own, "location_id", out["stores"], True))
+    out.update(settle_all({
+        name: _keep_if_parent(getattr(t, name), "user_id", m, True)
+        for name in ("stores", "campaigns", "staff", "expenses")
+    }))
+    out.update(settle_all({
+        name: _keep_if_parent(_keep_if_parent(getattr(t, name), "user_id", m, True), "location_id", out["stores"], True)
+        for name in ("products", "invoices", "store_reviews")
+    }))
     lines = _keep_if_parent(t.invoice_lines, "sale_id", out["invoices"], True)
-    out["invoice_lines"] = settle("invoice_lines", _keep_if_parent(lines, "product_id", out["products"], True))
     invitees = _keep_if_parent(t.campaign_invitees, "campaign_id", out["campaigns"], True)
-    out["campaign_invitees"] = settle("campaign_invitees", _keep_if_parent(invitees, "sale_id", out["invoices"], True))
+    out.update(settle_all({
+        "invoice_lines": _keep_if_parent(lines, "product_id", out["products"], True),
+        "campaign_invitees": _keep_if_parent(invitees, "sale_id", out["invoices"], True),
+    }))
     return out
 
 

@@ -21,7 +21,15 @@ from pyspark.sql import functions as F
 from tillroll.operators import campaigns, checkout, maintenance
 from tillroll.session import run_dir
 from tillroll.sources.schemas import ALL_TABLES, BASE_TABLES, FEEDS
-from tillroll.sources.snapshot import commit, filesystem, new_attempt, publish, published_path, settled_in
+from tillroll.sources.snapshot import (
+    commit,
+    filesystem,
+    new_attempt,
+    publish,
+    published_path,
+    settled_all_in,
+    settled_in,
+)
 from tillroll.sources.tables import load_tables, read_table, table_path
 
 
@@ -152,7 +160,7 @@ def prune_orphans_job(spark: SparkSession, root: str) -> DataFrame:
     folder = published_path(spark, job_folder(spark, "pruned", root))
     if folder is None:
         folder = new_attempt(job_folder(spark, "pruned", root))
-        maintenance.prune_orphans(t, settle=settled_in(spark, folder))
+        maintenance.prune_orphans(t, settle_all=settled_all_in(spark, folder))
         commit(spark, folder)
     before = table_counts({n: getattr(t, n) for n in BASE_TABLES}, "rows_before")
     after = table_counts(read_tables_at(spark, folder, BASE_TABLES), "rows_after")

@@ -13,6 +13,7 @@ existing file is overwritten or removed.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,6 +68,30 @@ def write_table(df: DataFrame, folder: str, name: str) -> None:
     df.write.mode("errorifexists").parquet(table_path(folder, name))
 
 
+def write_tables(tables: dict[str, DataFrame], folder: str, threads: int = 4) -> None:
+    """Write independent tables into ``folder`` as concurrent Spark jobs.
+
+    Small tables leave most of the cluster idle when written one after the
+    other; submitting them from a few driver threads lets their jobs share it."""
+    if len(tables) <= 1 or threads <= 1:
+        for name, df in tables.items():
+            write_table(df, folder, name)
+        return
+    with ThreadPoolExecutor(max_workers=min(threads, len(tables))) as pool:
+        for f in [pool.submit(write_table, df, folder, name) for name, df in tables.items()]:
+            f.result()
+
+
+def settled_all_in(spark: SparkSession, attempt: str):
+    """Like :func:`settled_in`, for a dict of independent tables written together."""
+
+    def settle_all(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        write_tables(tables, attempt)
+        return {name: spark.read.parquet(table_path(attempt, name)) for name in tables}
+
+    return settle_all
+
+
 def settled_in(spark: SparkSession, attempt: str):
     """A function that writes a table into ``attempt`` and returns it read back,
     so later steps read the written copy instead of recomputing it."""
@@ -79,7 +104,7 @@ def settled_in(spark: SparkSession, attempt: str):
 
 
 def publish(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> str:
-    """Write every table (in the given order) as a new attempt and publish it.
+    """Write every table as a new attempt (concurrently) and publish it.
 
     A folder that is already published is left as it is. Returns the
     published attempt, where the tables are read from."""
@@ -87,8 +112,7 @@ def publish(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> s
     if done:
         return done
     attempt = new_attempt(folder)
-    for name, df in tables.items():
-        write_table(df, attempt, name)
+    write_tables(tables, attempt)
     commit(spark, attempt)
     return published_path(spark, folder)
 
