@@ -50,8 +50,7 @@ def _checkout(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
     attempt = new_attempt(folder)
     settle = settled_in(spark, attempt)
     verdicts = settle("verdicts", judged.select("request_id", "ts", "channel", "verdict", "amount"))
-    for name, df in checkout.book_checkout(t, judged, lines, remaining).items():
-        settle(name, df)
+    settled_all_in(spark, attempt)(checkout.book_checkout(t, judged, lines, remaining))
     commit(spark, attempt)
     return attempt, verdicts
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.checkout import book_checkout, judge_checkout
-from tillroll.sources.snapshot import commit, new_attempt, published_path, settled_in
+from tillroll.sources.snapshot import commit, new_attempt, published_path, settled_all_in, settled_in
 from tillroll.sources.tables import Tables, table_path
 from tillroll.streaming import published_batches, read_stream, run_to_end
 
@@ -73,7 +73,7 @@ def batch_handler(base: Tables, state: str):
         attempt = new_attempt(folder)
         settle = settled_in(spark, attempt)
         settle("verdicts", judged.select("request_id", "channel", "verdict", "amount"))
-        written = {name: settle(name, df) for name, df in booked.items()}
+        written = settled_all_in(spark, attempt)(booked)
         settle("products_state", _accumulated(spark, previous, "products_state", written["products"]))
         settle("invitees_state", _accumulated(spark, previous, "invitees_state", written["campaign_invitees"]))
         last = written["new_invoices"].agg(F.max("id")).first()[0]
