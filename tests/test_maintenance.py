@@ -209,3 +209,13 @@ def test_merchant_email_rules(spark):
     got = {r.id: list(r.reasons) for r in refused.collect()}
     assert got == {2: ["bad_email"], 3: ["bad_email"], 4: ["bad_email"], 5: ["bad_email"],
                    7: ["dup_email"], 8: ["dup_email"], 9: ["blank_email"]}
+
+
+def test_refused_delete_does_not_block_later_updates(spark):
+    t = bundle(spark, stores=[dict(id=1, user_id=1, name="Main")])
+    cols = "change_id long, op string, user_id long, id long, name string, address string, phone string, email string, manager string"
+    feed = spark.createDataFrame([(1, "delete", 2, 1, None, None, None, None, None),
+                                  (2, "update", 1, 1, "Renamed", None, None, None, None)], cols)
+    stores, refused = maintenance.apply_changes(t, "stores", feed)
+    assert [r.name for r in stores.collect()] == ["Renamed"]
+    assert [(r.change_id, r.reason) for r in refused.collect()] == [(1, "foreign_id")]

@@ -302,7 +302,8 @@ def apply_changes(t: Tables, table: str, changes: DataFrame) -> tuple[DataFrame,
     current = getattr(t, table)
     owners = current.select("id", F.col("user_id").alias("owner"), F.lit(True).alias("__exists"))
     ch = changes.join(owners, "id", "left")
-    first_delete = ch.filter(F.col("op") == "delete").groupBy("id").agg(F.min("change_id").alias("__deleted_at"))
+    valid_delete = (F.col("op") == "delete") & F.col("__exists").isNotNull() & (F.col("owner") == F.col("user_id"))
+    first_delete = ch.filter(valid_delete).groupBy("id").agg(F.min("change_id").alias("__deleted_at"))
     ch = ch.join(first_delete, "id", "left")
     bad = (
         F.when(~F.col("op").isin("insert", "update", "delete"), F.lit("unknown_op"))
