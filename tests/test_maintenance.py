@@ -158,7 +158,7 @@ def test_module_flags(spark):
     merchants = bundle(spark, merchants=[dict(id=1, email="a", business_name="a", industry="i"),
                                          dict(id=2, email="b", business_name="b", industry="i")]).merchants
     answers = spark.createDataFrame([(1, '{"Analytics": "yes", "Sales": "Yes"}')], "user_id long, answers_json string")
-    toggles = spark.createDataFrame([(1, 1, "Sales", True), (2, 1, "Overview", False), (3, 2, "CRM", None)],
+    toggles = spark.createDataFrame([(1, 1, "Sales", True), (2, 1, "Overview", False), (3, 2, "CRM", None), (4, 7, "CRM", True)],
                                     "toggle_id long, user_id long, module_name string, is_active boolean")
     flags, refused = maintenance.module_flags(merchants, answers, toggles)
     got = {(r.user_id, r.module_name): r.is_active for r in flags.collect()}
@@ -166,7 +166,7 @@ def test_module_flags(spark):
     assert (got[(1, "Analytics")], got[(1, "Sales")], got[(1, "CRM")], got[(1, "Inbox")], got[(1, "Overview")]) == (
         True, True, False, True, True)
     assert got[(2, "CRM")] is False and got[(2, "Reviews")] is True
-    assert [r.reason for r in refused.collect()] == ["always_on"]
+    assert sorted(r.reason for r in refused.collect()) == ["always_on", "unknown_merchant"]
 
 
 def test_legacy_extract_gets_new_columns_and_tables(spark, sf_small):

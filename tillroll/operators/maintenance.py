@@ -391,11 +391,13 @@ def module_flags(merchants: DataFrame, answers: DataFrame, toggles: DataFrame) -
         "user_id", F.explode(F.array(*[F.lit(m) for m in ALL_MODULES])).alias("module_name"), F.lit(True).alias("is_active")
     )
     base = answered.unionByName(everything)
+    known = users.withColumn("__known", F.lit(True))
     refused_rule = (
-        F.when(F.col("module_name").isin(ALWAYS_ON), F.lit("always_on"))
+        F.when(F.col("__known").isNull(), F.lit("unknown_merchant"))
+        .when(F.col("module_name").isin(ALWAYS_ON), F.lit("always_on"))
         .when(~F.col("module_name").isin(ALL_MODULES), F.lit("unknown_module"))
     )
-    judged = toggles.withColumn("reason", refused_rule)
+    judged = toggles.join(known, "user_id", "left").withColumn("reason", refused_rule).drop("__known")
     latest = (
         judged.filter(F.col("reason").isNull())
         .groupBy("user_id", "module_name")
