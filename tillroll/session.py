@@ -47,3 +47,30 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` into the shared checkpoint folder and drop its lineage."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def scale_settings(input_bytes: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Session settings sized for reading ``input_bytes`` of tables.
+
+    Scan splits and shuffle partitions aim at ``partition_bytes`` each, so a
+    task's share fits executor memory and spills rarely; adaptive execution
+    then merges small shuffle partitions, splits skewed join partitions
+    (a merchant or product holding a large share of the rows) and turns
+    joins with a measured small side into broadcasts. Apply the result when
+    building the session, e.g. ``builder.config(map=scale_settings(n))``.
+    """
+    shuffle_partitions = max(200, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(shuffle_partitions),
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.adaptive.localShuffleReader.enabled": "true",
+        "spark.sql.session.timeZone": "UTC",
+    }
