@@ -59,7 +59,9 @@ def scale_settings(input_bytes: int, partition_bytes: int = 256 << 20) -> dict[s
     joins with a measured small side into broadcasts. Apply the result when
     building the session, e.g. ``builder.config(map=scale_settings(n))``.
     """
-    shuffle_partitions = max(200, -(-input_bytes // partition_bytes))
+    # Reports shuffle partial aggregates, far less than they read: plan for a
+    # quarter of the input, and cap the count to keep shuffle metadata small.
+    shuffle_partitions = min(65536, max(200, -(-input_bytes // (4 * partition_bytes))))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
