@@ -136,9 +136,19 @@ def snapshot_id(spark: SparkSession, root: str) -> str:
     return digest.hexdigest()[:16]
 
 
+# Tables written in time order within each file, so Parquet row-group
+# statistics let date-bounded reports skip most of a long history.
+TIME_ORDER = {
+    "invoices": "timestamp", "expenses": "date", "store_reviews": "created_at",
+    "checkout_requests": "ts", "promo_visits": "ts",
+}
+
+
 def load_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
     """Read all twelve tables under their declared schemas (a mismatch fails the
     job), keep one copy per request_id in the feeds, and publish a snapshot.
+    Values are written unchanged; time-keyed tables are written in time order
+    within each file (``TIME_ORDER``) for row-group skipping.
 
     The snapshot folder is derived from the input, so a rerun finds the
     published snapshot and reuses it, and a rerun after a stop midway writes
@@ -148,6 +158,7 @@ def load_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
     """
     raw = {name: read_table(spark, root, name, strict=True) for name in ALL_TABLES}
     tables = {name: (campaigns.distinct_requests(df) if name in FEEDS else df) for name, df in raw.items()}
+    tables = {name: (df.sortWithinPartitions(TIME_ORDER[name]) if name in TIME_ORDER else df) for name, df in tables.items()}
     folder = publish(spark, tables, job_folder(spark, "snapshots", root))
     written = read_tables_at(spark, folder, ALL_TABLES)
     return table_counts(raw, "rows_read").join(table_counts(written, "rows_written"), "table_name")
