@@ -1,9 +1,6 @@
 """Checkout and stock allocation against a one-request-at-a-time model."""
 
-from decimal import Decimal
-
 import pytest
-from pyspark.sql import functions as F
 
 from tests import sequential_checkout as model
 from tillroll.operators import checkout

@@ -4,7 +4,6 @@ e-mails are made up for the test."""
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tests.builders import bundle, day
 from tillroll.operators import maintenance, reviews

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import bundle, day
+from tests.builders import bundle
 from tests.compare import spark_rows
 from tillroll.operators import maintenance
 from tillroll.plans import jobs

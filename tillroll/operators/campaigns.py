@@ -21,8 +21,6 @@ from tillroll.functions.exprs import (
     WALKIN_EMAIL,
     campaign_verdict,
     email_key,
-    is_empty,
-    money,
     norm,
     or_default,
     scoped,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.exprs import campaign_verdict, is_empty, norm
 from tillroll.operators.campaigns import first_campaign_by_code
-from tillroll.streaming import batch_writer, read_batches, read_stream, run_to_end
+from tillroll.streaming import batch_writer, read_batches, read_stream
 
 
 def _targets(invitees: DataFrame) -> DataFrame:
