@@ -89,7 +89,10 @@ def apply_promo_visits_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_segment_audiences_job(spark: SparkSession, root: str) -> DataFrame:
-    """Build invitee rows from campaign segments and append them with new ids."""
+    """Build invitee rows from campaign segments and append them with new ids.
+
+    The snapshot holds the appended rows only (``new_invitees``); the invitee
+    table after the job is the stored one plus those rows."""
     folder = job_folder(spark, "audiences", root)
     done = published_path(spark, folder)
     if done:
@@ -103,9 +106,7 @@ def build_segment_audiences_job(spark: SparkSession, root: str) -> DataFrame:
     ).select("id", "campaign_id", "customer_email", "clicked", F.lit(None).cast("timestamp_ntz").alias("clicked_at"),
              "converted", F.lit(None).cast("bigint").alias("sale_id"))
     attempt = new_attempt(folder)
-    settle = settled_in(spark, attempt)
-    new_rows = settle("new_invitees", numbered)
-    settle("campaign_invitees", t.campaign_invitees.unionByName(new_rows))
+    new_rows = settled_in(spark, attempt)("new_invitees", numbered)
     commit(spark, attempt)
     return new_rows.select(
         "campaign_id", "customer_email", "clicked", "converted"
