@@ -125,12 +125,12 @@ def test_row_changes_follow_table_rules(spark):
     assert {r.id: (r.name, r.phone) for r in stores.collect()} == {2: ("Other", None), 3: ("New", "")}
     assert {r.change_id: r.reason for r in refused.collect()} == {2: "foreign_id", 5: "deleted", 6: "unknown_id"}
     staff_feed = spark.createDataFrame(
-        [_change(1, "update", 1, 5, name="S2", role="r", salary=D("12.00"), email=None, phone=None, status=None)],
+        [_change(1, "update", 1, 5, name="Sue", role="r", salary=D("12.00"), email=None, phone=None, status=None)],
         "change_id long, op string, user_id long, id long, name string, role string, salary decimal(18,2), email string, phone string, status string",
     )
     staff, _ = maintenance.apply_changes(t, "staff", staff_feed)
     r = staff.collect()[0]
-    assert (r.name, r.salary, r.phone, r.status) == ("S2", D("12.00"), None, "Active")
+    assert (r.name, r.salary, r.phone, r.status) == ("Sue", D("12.00"), None, "Active")
 
 
 def test_customer_rewrite_matches_whole_address_case_insensitively(spark):

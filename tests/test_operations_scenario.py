@@ -80,7 +80,7 @@ def test_operations_day(spark):
 
 def test_campaign_windows(spark):
     def camp(i, pct, start, end, status="active"):
-        return dict(id=i, user_id=1, name=f"C{i}", segment="all", channel="email", coupon_code=f"C{i}",
+        return dict(id=i, user_id=1, name=f"Offer{i}", segment="all", channel="email", coupon_code=f"OFFER{i}",
                     discount_type="percentage", discount_value=pct, message_body="m", status=status,
                     start_date=start, end_date=end)
     t = bundle(
@@ -92,7 +92,7 @@ def test_campaign_windows(spark):
                    camp(4, 40, day(-1), day(1))],
         campaign_invitees=[dict(id=i, campaign_id=i, customer_email="x@mail.test") for i in range(1, 5)],
     )
-    till = [(i, AS_OF, "till", 1, None, 1, None, None, None, None, f"C{i}", [(1, 1)], None, None) for i in range(1, 5)]
+    till = [(i, AS_OF, "till", 1, None, 1, None, None, None, None, f"OFFER{i}", [(1, 1)], None, None) for i in range(1, 5)]
     shop = [(10 + i, AS_OF, "storefront", None, i, 1, None, "x@mail.test", None, None, None, None, 1, None) for i in range(1, 5)]
     req = spark.createDataFrame(till + shop, t.checkout_requests.schema)
     judged, lines, remaining = checkout.judge_checkout(t.replace(checkout_requests=req))

@@ -47,7 +47,7 @@ def test_build_audience_from_targets(spark):
                campaigns=[dict(id=5, user_id=1, name="old", segment="s", channel="c", message_body="m")],
                campaign_invitees=[dict(id=9, campaign_id=5, customer_email="a@t.test")])
     requests = spark.createDataFrame(
-        [(1, 1, "new", "vip", "email", "C1", "amount", None, "hi", 3, None, None, None,
+        [(1, 1, "new", "vip", "email", "WELCOME", "amount", None, "hi", 3, None, None, None,
           [" A@t.test", "", "N/A", "walkin@example.com", "a@t.test", None, "b@t.test"])],
         "request_id long, user_id long, name string, segment string, channel string, coupon_code string, "
         "discount_type string, discount_value decimal(18,2), message_body string, recipients_count int, "
