@@ -358,11 +358,14 @@ def apply_changes(t: Tables, table: str, changes: DataFrame) -> tuple[DataFrame,
     return updated.unionByName(new_rows), refused
 
 
-# The ten feature modules; the first six are switched on by onboarding answers.
-ANSWERED_MODULES = ["Analytics", "Sales", "Inventory", "Reviews", "CRM", "Customers"]
+# The ten feature modules, in display order.
+ALL_MODULES = ["Overview", "Analytics", "Sales", "Inventory", "Reviews", "CRM", "Customers", "Inbox", "Operations", "Settings"]
+# Always on; toggles for them are refused.
 ALWAYS_ON = ["Overview", "Settings"]
+# On unless toggled off, whatever the answers.
 DEFAULT_ON = ["Inbox", "Operations"]
-ALL_MODULES = ALWAYS_ON[:1] + ANSWERED_MODULES + DEFAULT_ON + ALWAYS_ON[1:]
+# On only when the onboarding answer is exactly 'yes'.
+ANSWERED_MODULES = [m for m in ALL_MODULES if m not in ALWAYS_ON + DEFAULT_ON]
 
 
 def module_flags(merchants: DataFrame, answers: DataFrame, toggles: DataFrame) -> tuple[DataFrame, DataFrame]:
