@@ -32,3 +32,8 @@ def sf_small():
 @pytest.fixture(scope="session")
 def odd_dir():
     return f"{DATA_DIR}/odd"
+
+
+@pytest.fixture(scope="session")
+def sf_large():
+    return f"{DATA_DIR}/sf0.1"

@@ -18,7 +18,7 @@ def test_allocation_matches_sequential_model(spark, request, where):
     assert stock_after == left
 
 
-@pytest.mark.parametrize("where", ["sf_small", "odd_dir"])
+@pytest.mark.parametrize("where", ["sf_small", "odd_dir", "sf_large"])
 def test_checkout_matches_sequential_model(spark, request, where):
     root = request.getfixturevalue(where)
     judged, _, _ = checkout.judge_checkout(load_tables(spark, root))
