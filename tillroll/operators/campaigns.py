@@ -117,6 +117,21 @@ def promo_catalog(t: Tables, as_of: str | datetime = DEFAULT_AS_OF) -> DataFrame
     )
 
 
+def promo_catalog_items(t: Tables, as_of: str | datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The storefront catalogue as flat rows: one row per valid campaign and
+    in-stock product of its merchant, with the product's store name. Unlike
+    :func:`promo_catalog` no row grows with the catalogue; the join fans out
+    by merchant only as far as the output itself. Cost price never appears."""
+    camps = valid_campaigns(t.campaigns, as_of).select(F.col("id").alias("campaign_id"), "user_id")
+    stores = t.stores.select(F.col("id").alias("location_id"), F.col("name").alias("store_name"))
+    items = t.products.filter(F.col("stock") > 0).select(
+        "user_id", F.col("id").alias("product_id"), "name", "sku", "stock", "price", "location_id", "image_path"
+    )
+    return camps.join(items, "user_id").join(stores, "location_id", "left").select(
+        "campaign_id", "product_id", "name", "sku", "stock", "price", "location_id", "store_name", "image_path"
+    )
+
+
 def campaign_funnel(t: Tables) -> DataFrame:
     """Clicks and conversions per campaign of an in-scope merchant; the two
     counts are independent and every invitee row counts."""

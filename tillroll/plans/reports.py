@@ -260,3 +260,8 @@ def leading_products_by_store_report(spark: SparkSession, root: str) -> DataFram
 def top_customers_by_store_report(spark: SparkSession, root: str) -> DataFrame:
     """Each store's ten customers with the highest spend over its own invoices."""
     return customers.top_customers(load_tables(spark, root), per_store=True)
+
+
+def promo_catalog_items_report(spark: SparkSession, root: str) -> DataFrame:
+    """The storefront catalogue of every valid campaign as one row per product."""
+    return campaigns.promo_catalog_items(load_tables(spark, root))
