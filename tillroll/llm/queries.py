@@ -6,16 +6,23 @@ conversation, with digests in place of texts so that results stay small.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontaminate, license_scan, quality_rules
+from tillroll.llm import byte_bpe, decontaminate, license_scan, quality_rules, token_count
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def line_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether it is kept."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
@@ -50,3 +57,29 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         decontaminate.is_contaminated().alias("contaminated"),
     )
+
+
+def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's byte-level tokens and of the text decoded from them."""
+    ranks = byte_bpe.read_ranks(_tokenizer("byte_bpe_50k.tiktoken"))
+    docs = _table(spark, folder, "documents")
+    encoded = byte_bpe.encode(docs, ranks, keep=["doc_id"]).select("row.doc_id", "tokens")
+    digests = encoded.select(
+        "doc_id",
+        "tokens",
+        byte_bpe.count().alias("n_tokens"),
+        F.sha2("tokens", 256).alias("ids_sha256"),
+    )
+    return byte_bpe.decode(digests, ranks, keep=["doc_id", "n_tokens", "ids_sha256"]).select(
+        "row.*", F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def token_counts(spark: SparkSession, folder: str, limit: int = 2048) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more than ``limit`` tokens."""
+    counted = token_count.count_tokens(
+        _table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"), keep=["doc_id"]
+    )
+    return counted.select(
+        "row.doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")
+    )
