@@ -11,7 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import byte_bpe, decontaminate, license_scan, quality_rules, token_count
+from tillroll.llm import (
+    byte_bpe,
+    decontaminate,
+    license_scan,
+    quality_rules,
+    simhash,
+    token_count,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -83,3 +90,11 @@ def token_counts(spark: SparkSession, folder: str, limit: int = 2048) -> DataFra
     return counted.select(
         "row.doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of every document and the group of near duplicates it is in."""
+    groups = simhash.near_duplicates(_table(spark, folder, "documents"))
+    return groups.select(
+        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
+    )
