@@ -15,6 +15,7 @@ from tillroll.llm import (
     byte_bpe,
     decontaminate,
     license_scan,
+    line_dedup,
     quality_rules,
     simhash,
     token_count,
@@ -98,3 +99,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line that repeats an earlier line of the corpus, with the line that is kept."""
+    return line_dedup.repeated_lines(_table(spark, folder, "documents"))
