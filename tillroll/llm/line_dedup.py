@@ -25,34 +25,31 @@ from pyspark.sql import functions as F
 from tillroll.llm.columns import beside, spaced_words
 from tillroll.session import cut_lineage
 
-LINE = ["hash", "check"]
+#: Hashes of the two parts of a line; together they stand for the whole line.
+LINE = ["head", "tail"]
 
 
-def _half_keys(words: Column) -> Column:
-    """Hashes of both halves; for an odd number of words, cut before and behind the middle."""
+def _parts(words: Column) -> Column:
+    """Hashes of a line's first and last half: head, tail and, for an odd number of words, others.
+
+    Head ends before the middle word and tail starts with it; others has the
+    first half with the middle word and the last half without it.
+    """
     n = F.size(words)
-    halves = lambda k: [
-        F.xxhash64(F.lit("first"), F.slice(words, F.lit(1), k)),
-        F.xxhash64(F.lit("last"), F.slice(words, n - k + 1, k)),
-    ]
     low, high = F.floor(n / 2).cast("int"), F.ceil(n / 2).cast("int")
-    return F.when(low == high, F.array(*halves(low))).otherwise(F.array(*halves(low), *halves(high)))
+    first = lambda k: F.xxhash64(F.lit("first"), F.slice(words, F.lit(1), k))
+    last = lambda k: F.xxhash64(F.lit("last"), F.slice(words, n - k + 1, k))
+    return F.struct(
+        first(low).alias("head"),
+        last(high).alias("tail"),
+        F.when(low < high, F.array(first(high), last(low))).alias("others"),
+    )
 
 
 def hashed_lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """Place, hash, check (a second hash) and half keys of every line that is long enough."""
-    lines = F.transform(F.split("text", "\n"), spaced_words)
-    hashed = F.transform(
-        lines,
-        lambda words: F.when(
-            F.size(words) >= min_words,
-            F.struct(
-                F.xxhash64(words).alias("hash"),
-                F.xxhash64(F.lit("check"), words).alias("check"),
-                _half_keys(words).alias("halves"),
-            ),
-        ),
-    )
+    """Place and hashed parts of every line that is long enough."""
+    words = F.transform(F.split("text", "\n"), spaced_words)
+    hashed = F.transform(words, lambda w: F.when(F.size(w) >= min_words, _parts(w)))
     placed = docs.select("doc_id", F.posexplode_outer(hashed).alias("line", "found"))
     return placed.where("doc_id is not null and found is not null").select(
         F.struct("doc_id", "line").alias("place"), "found.*"
@@ -84,7 +81,8 @@ def _variants(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """Distinct lines one edit away from an earlier line, with the earliest such line."""
-    halves = distinct.select("place", F.explode("halves").alias("half"))
+    parts = F.concat(F.array(*LINE), F.coalesce("others", F.array().cast("array<bigint>")))
+    halves = distinct.select("place", F.explode(parts).alias("half"))
     shared = halves.groupBy("half").count().where("count > 1").select("half")
     variants = cut_lineage(_variants(docs, halves.join(shared, "half").select("place").distinct()))
     same_place = variants.groupBy("key", "gone").agg(F.min("place").alias("same"))
@@ -113,7 +111,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     lines = cut_lineage(hashed_lines(docs, min_words))
     distinct = cut_lineage(
-        lines.groupBy(*LINE).agg(F.min("place").alias("place"), F.first("halves").alias("halves"))
+        lines.groupBy(*LINE).agg(F.min("place").alias("place"), F.first("others").alias("others"))
     )
     copies = (
         lines.select("place", *LINE)

@@ -6,18 +6,24 @@ conversation, with digests in place of texts so that results stay small.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
     byte_bpe,
+    chat_format,
     decontaminate,
     license_scan,
     line_dedup,
+    quality_model,
     quality_rules,
     simhash,
+    substring_dedup,
     token_count,
 )
 
@@ -104,3 +110,44 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line that repeats an earlier line of the corpus, with the line that is kept."""
     return line_dedup.repeated_lines(_table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str, threshold: float = 0.7) -> DataFrame:
+    """The quality score of every document, by a model learnt from the labels not held out."""
+    docs = _table(spark, folder, "documents")
+    model = quality_model.learn(docs, _table(spark, folder, "labels"))
+    return quality_model.score(docs, model, keep=["doc_id"]).select(
+        "row.doc_id",
+        quality_model.is_held_out("row.doc_id").alias("held_out"),
+        "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"),
+    )
+
+
+def conversation_digests(events: DataFrame) -> DataFrame:
+    """Digests of each conversation's turns and loss text, read back from its formatted form."""
+
+    def read_back(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for conv_id, formatted in zip(batch["conv_id"], batch["formatted"], strict=True):
+                turns = chat_format.parse(formatted)
+                text = "".join(f"{role}\n{said}\n" for role, said in turns)
+                loss = chat_format.unmasked_text(formatted, chat_format.loss_mask(formatted))
+                digest = [hashlib.sha256(t.encode()).hexdigest() for t in (text, loss)]
+                rows.append((conv_id, len(turns), digest[0], len(loss), digest[1], len(formatted)))
+            yield pd.DataFrame(rows, columns=names)
+
+    schema = (
+        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,"
+        " formatted_chars long"
+    )
+    names = [field.split()[0] for field in schema.split(",")]
+    return chat_format.render(chat_format.final_turns(events)).mapInPandas(read_back, schema)
+
+
+def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document when passages that stand earlier are removed."""
+    return substring_dedup.remove_repeats(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
+    )
