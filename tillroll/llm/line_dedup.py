@@ -82,7 +82,8 @@ def _variants(docs: DataFrame, lines: DataFrame) -> DataFrame:
 def _near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """Distinct lines one edit away from an earlier line, with the earliest such line."""
     parts = F.concat(F.array(*LINE), F.coalesce("others", F.array().cast("array<bigint>")))
-    halves = distinct.select("place", F.explode(parts).alias("half"))
+    # Partitioned once, for both the counts and the join with them.
+    halves = distinct.select("place", F.explode(parts).alias("half")).repartition("half")
     shared = halves.groupBy("half").count().where("count > 1").select("half")
     variants = cut_lineage(_variants(docs, halves.join(shared, "half").select("place").distinct()))
     same_place = variants.groupBy("key", "gone").agg(F.min("place").alias("same"))
@@ -109,7 +110,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     one has the same words.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    lines = cut_lineage(hashed_lines(docs, min_words))
+    lines = hashed_lines(docs, min_words)
     distinct = cut_lineage(
         lines.groupBy(*LINE).agg(F.min("place").alias("place"), F.first("others").alias("others"))
     )
