@@ -147,10 +147,13 @@ def judge(
 
 def clean_documents(docs: DataFrame, text: str = "text", **rules) -> DataFrame:
     """The documents that pass, without their failing lines; columns as in ``docs``."""
-    kept = judge(docs, text, **rules).where("kept")
+    # Behind explode, the verdict is a finished column: a plain filter on it would be
+    # pushed to the scan, with all rules written out again for each column they use.
+    judged = judge(docs, text, **rules).select(F.struct("row", "cleaned", "kept").alias("judged"))
+    kept = judged.select(F.explode_outer(F.array("judged")).alias("judged")).where("judged.kept")
     return kept.select(
         *(
-            (F.col("cleaned") if name == text else F.col("row")[name]).alias(name)
+            (F.col("judged.cleaned") if name == text else F.col("judged.row")[name]).alias(name)
             for name in docs.columns
         )
     )
