@@ -137,7 +137,7 @@ def test_storefront_negative_quantity_and_conversions(spark):
     assert booked.products.collect()[0].stock == 4
     sale = booked.invoices.collect()[0]
     assert (sale.customer_email, sale.promo_code, sale.customer_name, sale.location) == (
-        "buyer@mail.test", "K", "Valued Customer", "Storefront")
+        "buyer@mail.test", "K", "Valued Customer", "s")
 
 
 def test_duplicate_invitee_click_updates_lowest_id(spark):

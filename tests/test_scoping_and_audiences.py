@@ -70,3 +70,16 @@ def test_segment_of_one_store_and_attribution_of_one_campaign(spark):
                 campaign_invitees=[dict(id=1, campaign_id=1, customer_email="q@t.test"),
                                    dict(id=2, campaign_id=2, customer_email="q@t.test")])
     assert [r.id for r in campaigns.campaign_attribution(t2, campaign_id=2).collect()] == [2]
+
+
+def test_the_last_product_comes_from_the_chosen_store(spark):
+    sale = dict(user_id=1, amount=5, customer_name="Ann", customer_email="ann@mail.test")
+    t = bundle(
+        spark,
+        merchants=[dict(id=1, email="m@x.test", status="approved")],
+        invoices=[dict(id=1, location_id=1, timestamp=day(-3), **sale), dict(id=2, location_id=2, timestamp=day(-1), **sale)],
+        invoice_lines=[dict(id=1, sale_id=1, product_id=1, quantity=1, amount=5, item_name="Lamp"),
+                       dict(id=2, sale_id=2, product_id=2, quantity=1, amount=5, item_name="Rug")],
+    )
+    last = lambda store: [r.last_product for r in customers.segment_customers(t, "all", location_id=store).collect()]
+    assert (last(None), last(1), last(2)) == (["Rug"], ["Lamp"], ["Rug"])

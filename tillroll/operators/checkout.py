@@ -233,7 +233,8 @@ def book_checkout(t: Tables, judged: DataFrame, lines: DataFrame, remaining: Dat
     new_invoices = numbered.join(store_names, "location_id", "left").select(
         F.col("sale_id").alias("id"), F.col("merchant").alias("user_id"), "location_id",
         F.col("amount").cast("decimal(18,2)").alias("amount"),
-        F.when(F.col("channel") == "storefront", F.lit(STOREFRONT_LABEL)).otherwise(F.col("store_name")).alias("location"),
+        F.when(F.col("channel") == "storefront", F.coalesce("store_name", F.lit(STOREFRONT_LABEL)))
+        .otherwise(F.col("store_name")).alias("location"),
         "customer_name", "customer_email", "customer_phone", "customer_address",
         F.col("code").alias("promo_code"), F.col("ts").alias("timestamp"),
     )

@@ -237,10 +237,13 @@ def top_customers(t: Tables, k: int = 10, location_id: int | None = None, per_st
     )
 
 
-def last_product(t: Tables) -> DataFrame:
+def last_product(t: Tables, location_id: int | None = None) -> DataFrame:
     """Per customer (guest key): the item on the first line of their latest invoice
-    by time (lowest invoice id on ties); 'N/A' for guests and when unknown."""
+    by time (lowest invoice id on ties); 'N/A' for guests and when unknown.
+    ``location_id`` keeps one store's invoices."""
     inv = scoped(t.invoices, t.merchants).withColumn("customer_key", guest_key())
+    if location_id is not None:
+        inv = inv.filter(F.col("location_id") == location_id)
     rows = _invoices_with_rollup(t, inv)
     latest = F.when(F.col("timestamp").isNotNull(), F.struct(F.col("timestamp"), -F.col("id")))
     agg = rows.groupBy("user_id", "customer_key").agg(F.max_by("first_item", latest).alias("item"))
@@ -311,7 +314,8 @@ def segment_customers(
     stats = segment_flags(customer_stats(t, guest_key(), location_id=location_id), as_of).select(
         "user_id", "customer_key", "segments"
     )
-    rows = prof.join(stats, ["user_id", "customer_key"]).join(last_product(t), ["user_id", "customer_key"])
+    last = last_product(t, location_id)
+    rows = prof.join(stats, ["user_id", "customer_key"]).join(last, ["user_id", "customer_key"])
     if segment in SEGMENTS:
         rows = rows.filter(F.array_contains("segments", segment))
     elif segment == "product_purchasers":
