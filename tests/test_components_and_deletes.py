@@ -1,50 +1,11 @@
-"""Connected components against union-find; cascade deletes, erasure, the
-support queue and the nightly refresh on small built rows. Names and
+"""Cascade deletes, erasure, the support queue and the nightly refresh on small built rows. Names and
 e-mails are made up for the test."""
 
-from hypothesis import given, settings
-from hypothesis import strategies as st
-
 from tests.builders import bundle, day
 from tillroll.operators import maintenance, reviews
-from tillroll.operators.allocation import cart_components, group_components
 from tillroll.plans import reports
 
 
-def union_find(edges):
-    parent = {}
-
-    def find(x):
-        parent.setdefault(x, x)
-        while parent[x] != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
-    for a, b in edges:
-        ra, rb = find(a), find(b)
-        if ra != rb:
-            parent[max(ra, rb)] = min(ra, rb)
-    return {x: find(x) for x in list(parent)}
-
-
-@settings(max_examples=4, deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 40), st.integers(0, 40)), min_size=1, max_size=60))
-def test_group_components_match_union_find(spark, edges):
-    chain = [(100 + i, 101 + i) for i in range(30)]
-    edges = [(a, b) for a, b in edges if a != b] + chain
-    got = {r.group: r.root for r in group_components(spark.createDataFrame(edges, "a long, b long")).collect()}
-    assert got == union_find(edges)
-
-
-def test_cart_components_join_carts_that_share_products(spark):
-    edges = spark.createDataFrame([(1, 10), (2, 10), (2, 20), (3, 20), (4, 30), (5, 40)], "request_id long, product_id long")
-    seed = spark.createDataFrame([(10, 1), (20, 2), (30, 3), (40, 3)], "product_id long, group long")
-    comp = {r.request_id: r.component for r in cart_components(edges, seed).collect()}
-    assert comp[1] == comp[2] == comp[3]
-    assert comp[4] == comp[5] != comp[1]
-
-
 def test_cascade_deletes(spark):
     t = bundle(
         spark,

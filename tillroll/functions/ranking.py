@@ -14,7 +14,7 @@ limit before the shuffle, so each task forwards at most ``k`` rows per group.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -63,6 +63,32 @@ def rank_within(
     )
 
 
+def sums_before(
+    df: DataFrame,
+    partition_by: Sequence[str],
+    order_by: Sequence[Column],
+    bucket: Column,
+    amounts: Mapping[str, Column],
+) -> DataFrame:
+    """Add, under each name of ``amounts``, the sum of that column over the earlier
+    rows of the group, built in slices like :func:`rank_within`."""
+    parts, b = list(partition_by), "__slice"
+    own = {name: f"__{name}" for name in amounts}
+    sliced = df.withColumns({b: bucket, **{own[name]: c for name, c in amounts.items()}})
+    slices = sliced.groupBy(*parts, b).agg(*(F.sum(own[name]).alias(name) for name in amounts))
+    total = lambda column, window: F.coalesce(
+        F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+    )
+    earlier = Window.partitionBy(*parts).orderBy(b)
+    offsets = slices.select(*parts, b, *(total(name, earlier).alias(name) for name in amounts))
+    inner = Window.partitionBy(*parts, b).orderBy(*order_by)
+    return (
+        sliced.join(offsets, [*parts, b])
+        .withColumns({name: F.col(name) + total(own[name], inner) for name in amounts})
+        .drop(b, *own.values())
+    )
+
+
 def top_k(
     df: DataFrame,
     partition_by: Sequence[str],

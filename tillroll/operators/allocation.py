@@ -5,212 +5,113 @@ product summed) fits the stock left by earlier accepted carts; a refused cart
 takes nothing. With stock 5 and carts of 3, 4 and 2 the verdicts are accept,
 refuse, accept, so this is not a running sum.
 
-The order matters only where stock is short. The allocation therefore:
-
-1. sums each product's demand over all carts; a product whose total demand
-   fits its stock is *uncontended* and can never refuse a cart;
-2. accepts every cart with no contended product straight away, in parallel;
-3. links the remaining carts through the contended products they share:
-   products start in a seed group (their store), carts spanning several
-   groups link them, and the connected components of that small group graph
-   (min-label propagation with pointer jumping) split the carts into
-   independent components;
-4. replays each component in arrival order in one task
-   (``applyInPandas``), touching only its contended products.
-
-Only step 4 is sequential, and only within a component of carts competing
-for the same short products. When more contended carts exist than one task
-should hold (``max_replay_carts``), the replay runs in epochs: contended carts
-are numbered in arrival order (in slices, see
-:func:`tillroll.functions.ranking.rank_within`), cut into consecutive
-epochs, and each epoch replays all its groups in parallel starting from the
-stock the previous epoch left. A task then never holds more than one epoch
-of one group, however large the group.
+The order matters only where stock is short. A product whose total demand fits
+its stock can never refuse a cart, so carts without a short product are accepted
+straight away. The others are decided in parallel rounds. Each round takes, for
+every line, two sums over the earlier carts for its product: what accepted carts
+took, and what undecided carts might still take. A cart is accepted when its
+demand fits even if all undecided carts before it are served, and refused when it
+does not fit even if none of them is. The first undecided cart always meets one of
+the two, so every round decides some; a few rounds usually decide all.
+
+The sums are built in slices of the arrival order, so a product that is in most
+carts is spread over many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.ranking import hour_slice, id_slice, rank_within
+from tillroll.functions.ranking import hour_slice, id_slice, sums_before
 from tillroll.session import cut_lineage
 
-# Contended carts one replay task may hold before the replay is cut into epochs.
-MAX_REPLAY_CARTS = 2_000_000
-
-
-def group_components(links: DataFrame) -> DataFrame:
-    """Connected components of a small undirected graph (a, b) of group ids.
-
-    Each round takes the lowest label among a node's neighbours and then
-    jumps to the label of that label, so chains shrink geometrically.
-    Returns (group, root) for every node of the graph."""
-    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    label = both.select(F.col("a").alias("group")).distinct().withColumn("root", F.col("group"))
-    while True:
-        spread = (
-            both.join(label.withColumnRenamed("group", "b"), "b")
-            .select(F.col("a").alias("group"), "root")
-            .unionByName(label)
-            .groupBy("group")
-            .agg(F.min("root").alias("root"))
-        )
-        jumped = spread.join(
-            spread.select(F.col("group").alias("root"), F.col("root").alias("next")), "root", "left"
-        ).select("group", F.least(F.col("root"), F.coalesce("next", F.col("root"))).alias("root"))
-        jumped = cut_lineage(jumped)
-        moved = (
-            jumped.join(label.withColumnRenamed("root", "before"), "group")
-            .filter(F.col("root") != F.col("before"))
-            .limit(1)
-            .count()
-        )
-        label = jumped
-        if moved == 0:
-            return label
 
+def _judge(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """One round: the lines of undecided carts with ``accepted`` set where it can be told.
 
-def cart_components(edges: DataFrame, seed: DataFrame | None = None) -> DataFrame:
-    """Groups of carts such that carts sharing a product are in the same group.
-
-    ``edges`` has (request_id, product_id). ``seed`` optionally gives each
-    product a starting group (product_id, group), such as its store; without
-    it each product is its own group. A cart whose products fall in several
-    groups links those groups; the links form a graph far smaller than the
-    carts, and its connected components (:func:`group_components`) give each
-    cart its component. Unlinked carts may share a component, which is
-    harmless; carts sharing a product always do. Returns (request_id, component).
-    """
-    if seed is None:
-        groups = edges.select("request_id", F.col("product_id").alias("group"))
-    else:
-        groups = edges.join(seed, "product_id", "left").select(
-            "request_id", F.coalesce("group", F.col("product_id")).alias("group")
-        )
-    groups = cut_lineage(groups.distinct())
-    home = groups.groupBy("request_id").agg(F.min("group").alias("home"))
-    links = (
-        groups.join(home, "request_id")
-        .filter(F.col("group") != F.col("home"))
-        .select(F.col("home").alias("a"), F.col("group").alias("b"))
-        .distinct()
+    ``lines`` also holds the carts that the round before accepted; what they
+    took is subtracted from ``room``, the stock left for a line."""
+    first = keys[0]
+    undecided = F.col("accepted").isNull()
+    summed = sums_before(
+        lines,
+        ["product_id"],
+        [F.col(k).asc_nulls_last() for k in keys],
+        hour_slice(first) if first == "ts" else id_slice(first),
+        {
+            "taken": F.when(undecided, 0).otherwise(F.col("quantity")),
+            "ahead": F.when(undecided, F.col("quantity")).otherwise(0),
+        },
     )
-    if links.limit(1).count() == 0:
-        # No cart links two groups, so every group already holds whole components.
-        return home.withColumnRenamed("home", "component")
-    roots = group_components(links)
-    return home.join(roots.withColumnRenamed("group", "home"), "home", "left").select(
-        "request_id", F.coalesce("root", "home").alias("component")
+    cart = Window.partitionBy("request_id")
+    room = F.col("room")
+    fits = F.min(F.col("ahead") + F.col("quantity") <= room).over(cart)
+    never_fits = F.max(F.col("quantity") > room).over(cart)
+    return (
+        summed.where(undecided)
+        .withColumn("room", room - F.col("taken"))
+        .withColumn("accepted", F.when(fits, True).when(never_fits, False))
+        .select(*lines.columns)
     )
 
 
-def _replay(order: Sequence[str]):
-    order = list(order)
-
-    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order + ["product_id"], kind="mergesort")
-        left = dict(zip(pdf["product_id"].to_numpy(), pdf["stock"].to_numpy()))
-        req = pdf["request_id"].to_numpy()
-        prod = pdf["product_id"].to_numpy()
-        qty = pdf["quantity"].to_numpy()
-        starts = np.flatnonzero(np.r_[True, req[1:] != req[:-1]])
-        ends = np.r_[starts[1:], len(req)]
-        accepted = np.zeros(len(starts), dtype=bool)
-        for n, (a, b) in enumerate(zip(starts, ends)):
-            if all(qty[k] <= left[prod[k]] for k in range(a, b)):
-                for k in range(a, b):
-                    left[prod[k]] -= qty[k]
-                accepted[n] = True
-        return pd.DataFrame({"request_id": req[starts], "accepted": accepted})
-
-    return replay
-
-
-def _order_slice(keys: list[str]):
-    first = keys[0]
-    return hour_slice(first) if first == "ts" else id_slice(first)
-
-
-def _replay_in_epochs(rows: DataFrame, start: DataFrame, keys: list[str], max_replay_carts: int) -> DataFrame:
-    """Replay contended carts per component, in epochs of at most
-    ``max_replay_carts`` carts; returns (request_id, accepted)."""
-    schema = "request_id long, accepted boolean"
-    carts = rows.select(*keys).distinct()
-    n_carts = carts.count()
-    if n_carts <= max_replay_carts:
-        with_stock = rows.join(start, "product_id", "left").withColumn("stock", F.coalesce("stock", F.lit(0)))
-        return with_stock.groupBy("component").applyInPandas(_replay(keys), schema=schema)
-    numbered = rank_within(carts, [], [F.col(k) for k in keys], _order_slice(keys), name="__pos")
-    epochs = numbered.select(*keys, ((F.col("__pos") - 1) / max_replay_carts).cast("int").alias("epoch"))
-    staged = cut_lineage(rows.join(epochs, keys))
-    left = start
-    done = []
-    for epoch in range(-(-n_carts // max_replay_carts)):
-        part = staged.filter(F.col("epoch") == epoch).drop("epoch")
-        with_stock = part.join(left, "product_id", "left").withColumn("stock", F.coalesce("stock", F.lit(0)))
-        verdicts = cut_lineage(with_stock.groupBy("component").applyInPandas(_replay(keys), schema=schema))
-        taken = (
-            part.join(verdicts.filter(F.col("accepted")), "request_id", "left_semi")
-            .groupBy("product_id")
-            .agg(F.sum("quantity").alias("taken"))
-        )
-        left = cut_lineage(
-            left.join(taken, "product_id", "left").select(
-                "product_id", (F.col("stock") - F.coalesce("taken", F.lit(0))).alias("stock")
-            )
-        )
-        done.append(verdicts)
-    out = done[0]
-    for v in done[1:]:
-        out = out.unionByName(v)
-    return out
+def _contended_verdicts(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """(request_id, accepted) for the carts of ``lines``, which compete for short products."""
+    decided = []
+    while True:
+        lines = cut_lineage(_judge(lines, keys))
+        decided.append(lines.where("accepted is not null").select("request_id", "accepted").distinct())
+        if lines.where("accepted is null").isEmpty():
+            return reduce(DataFrame.unionByName, decided)
+        lines = lines.where("accepted is null or accepted")
 
 
-def allocate(demand: DataFrame, stock: DataFrame, order: Sequence[str] = ("ts", "request_id"),
-             seed: DataFrame | None = None, max_replay_carts: int = MAX_REPLAY_CARTS) -> tuple[DataFrame, DataFrame]:
+def allocate(
+    demand: DataFrame, stock: DataFrame, order: Sequence[str] = ("ts", "request_id")
+) -> tuple[DataFrame, DataFrame]:
     """Accept or refuse carts in ``order`` against the stock.
 
     ``demand``: one row per cart line, with request_id, the ``order``
     columns, product_id and quantity. ``stock``: product_id and stock (NULL
-    reads as 0). ``seed``: optional (product_id, group) starting groups for
-    :func:`cart_components`; a product's store is a good seed, since carts
-    rarely span stores. Returns (request_id, accepted) for every cart and
+    reads as 0). Returns (request_id, accepted) for every cart and
     (product_id, stock_before, taken, stock_after) for every stocked product.
     """
-    order = list(order)
-    keys = list(dict.fromkeys(order + ["request_id"]))
-    per_product = demand.groupBy(*keys, "product_id").agg(F.sum("quantity").cast("bigint").alias("quantity"))
+    keys = list(dict.fromkeys([*order, "request_id"]))
+    per_product = cut_lineage(
+        demand.groupBy(*keys, "product_id").agg(F.sum("quantity").cast("bigint").alias("quantity"))
+    )
     start = stock.select("product_id", F.coalesce("stock", F.lit(0)).cast("bigint").alias("stock"))
     totals = per_product.groupBy("product_id").agg(F.sum("quantity").alias("total"))
-    contended = (
+    short = (
         totals.join(start, "product_id", "left")
-        .filter(F.col("total") > F.coalesce("stock", F.lit(0)))
-        .select("product_id")
+        .withColumn("room", F.coalesce("stock", F.lit(0)))
+        .where("total > room")
+        .select("product_id", "room")
     )
-    edges = per_product.join(contended, "product_id", "left_semi")
-    edges = cut_lineage(edges)
-    carts = per_product.select(*keys).distinct()
-    free = carts.join(edges.select("request_id"), "request_id", "left_anti").select(
-        "request_id", F.lit(True).alias("accepted")
+    contended = cut_lineage(
+        per_product.join(short, "product_id").withColumn("accepted", F.lit(None).cast("boolean"))
+    )
+    free = (
+        per_product.select("request_id")
+        .distinct()
+        .join(contended, "request_id", "left_anti")
+        .withColumn("accepted", F.lit(True))
     )
-    components = cart_components(edges.select("request_id", "product_id"), seed)
-    rows = edges.join(components, "request_id").select("component", *keys, "product_id", "quantity")
-    replayed = _replay_in_epochs(rows, start, keys, max_replay_carts)
-    verdicts = cut_lineage(free.unionByName(replayed))
+    verdicts = cut_lineage(free.unionByName(_contended_verdicts(contended, keys)))
     taken = (
-        per_product.join(verdicts.filter(F.col("accepted")), "request_id", "left_semi")
+        per_product.join(verdicts.where("accepted"), "request_id", "left_semi")
         .groupBy("product_id")
         .agg(F.sum("quantity").alias("taken"))
     )
-    remaining = start.join(taken, "product_id", "left").select(
+    left = start.join(taken, "product_id", "left").withColumn("taken", F.coalesce("taken", F.lit(0)))
+    remaining = left.select(
         "product_id",
         F.col("stock").alias("stock_before"),
-        F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"),
-        (F.col("stock") - F.coalesce("taken", F.lit(0))).cast("bigint").alias("stock_after"),
+        "taken",
+        (F.col("stock") - F.col("taken")).alias("stock_after"),
     )
     return verdicts, remaining
