@@ -12,8 +12,7 @@ from tests.builders import bundle
 from tests.compare import spark_rows
 from tillroll.operators import maintenance
 from tillroll.plans import jobs
-from tillroll.sources.schemas import BASE_TABLES
-from tillroll.session import run_dir
+from tillroll.sources.schemas import ALL_TABLES, BASE_TABLES
 from tillroll.sources.snapshot import new_attempt, published_path
 from tillroll.sources.tables import SchemaMismatch, frames, load_tables, read_table
 
@@ -81,7 +80,7 @@ def test_snapshot_rerun_is_stable_and_schema_is_enforced(spark, sf_small, tmp_pa
     first = spark_rows(jobs.load_snapshot_job(spark, sf_small))
     second = spark_rows(jobs.load_snapshot_job(spark, sf_small))
     assert first == second
-    folder = published_path(spark, run_dir(spark, "snapshots", jobs.snapshot_id(spark, sf_small)))
+    folder = published_path(spark, jobs.job_folder(spark, "snapshots", sf_small))
     assert spark.read.parquet(f"{folder}/checkout_requests.parquet").count() == \
         spark.read.parquet(f"{sf_small}/checkout_requests.parquet").select("request_id").distinct().count()
     bad = tmp_path / "bad"
@@ -92,7 +91,7 @@ def test_snapshot_rerun_is_stable_and_schema_is_enforced(spark, sf_small, tmp_pa
 
 
 def test_snapshot_resumes_after_a_stop_midway(spark, sf_small):
-    folder = run_dir(spark, "snapshots", jobs.snapshot_id(spark, sf_small))
+    folder = jobs.job_folder(spark, "snapshots", sf_small)
     if published_path(spark, folder) is None:
         stopped = new_attempt(folder)
         spark.read.parquet(f"{sf_small}/merchants.parquet").write.parquet(f"{stopped}/merchants.parquet")
@@ -219,3 +218,21 @@ def test_refused_delete_does_not_block_later_updates(spark):
     stores, refused = maintenance.apply_changes(t, "stores", feed)
     assert [r.name for r in stores.collect()] == ["Renamed"]
     assert [(r.change_id, r.reason) for r in refused.collect()] == [(1, "foreign_id")]
+
+
+def test_changed_part_file_is_computed_again(spark, sf_small, tmp_path):
+    for name in ALL_TABLES:
+        (tmp_path / f"{name}.parquet").mkdir()
+        pq.write_table(pq.read_table(f"{sf_small}/{name}.parquet"), tmp_path / f"{name}.parquet" / "part-0.parquet")
+    part = tmp_path / "merchants.parquet" / "part-0.parquet"
+    first = jobs.job_folder(spark, "snapshots", str(tmp_path))
+    assert jobs.job_folder(spark, "snapshots", str(tmp_path)) == first
+    part.write_bytes(part.read_bytes())  # as long as before, in the same folder
+    assert jobs.job_folder(spark, "snapshots", str(tmp_path)) != first
+
+
+def test_parameters_and_rules_are_part_of_a_published_result(spark, sf_small, monkeypatch):
+    first = jobs.job_folder(spark, "snapshots", sf_small)
+    assert jobs.job_folder(spark, "snapshots", sf_small, store=1) != first
+    monkeypatch.setattr(jobs, "RULES_VERSION", jobs.RULES_VERSION + 1)
+    assert jobs.job_folder(spark, "snapshots", sf_small) != first

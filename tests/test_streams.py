@@ -9,6 +9,8 @@ import pytest
 
 from tests.compare import spark_rows
 from tests.sequential_checkout import load, run as sequential_run
+from tillroll.plans import streams
+from tillroll.sources.schemas import ALL_TABLES
 from tillroll.sources.tables import load_tables
 from tillroll.streaming import campaign_tracking, checkout, daily_revenue, published_batches
 
@@ -85,3 +87,42 @@ def test_stream_checkout_serves_in_arrival_order(spark, request, where, tmp_path
     assert len(got) == len(want)
     diffs = {k: (got[k], want[k][1:]) for k in want if got[k] != want[k][1:]}
     assert not diffs, list(diffs.items())[:5]
+
+
+def test_stream_jobs_resume_where_they_stopped(spark, sf_small, tmp_path, monkeypatch):
+    """Each job, started again after new files came, reads only those and ends like one pass over all."""
+    monkeypatch.setattr(checkout, "COMPACT_EVERY", 2)
+    streamed = {"invoices": "id", "promo_visits": "request_id", "checkout_requests": "request_id"}
+    later = []
+    for name in ALL_TABLES:
+        folder = tmp_path / f"{name}.parquet"
+        folder.mkdir()
+        if name in streamed:
+            files = _split(Path(sf_small), tmp_path, name, 3, sort_asc=streamed[name])
+            shutil.copy(files[0], folder)
+            later.append([(f, folder) for f in files[1:]])
+        else:
+            shutil.copy(f"{sf_small}/{name}.parquet", folder)
+    root = str(tmp_path)
+    jobs = {
+        "stream_daily_revenue": (streams.stream_daily_revenue_job, "out"),
+        "stream_campaign_tracking": (streams.stream_campaign_tracking_job, "out"),
+        "stream_checkout": (streams.stream_checkout_job, "state"),
+    }
+    for part in range(3):
+        results = {name: spark_rows(job(spark, root)) for name, (job, _) in jobs.items()}
+        for name, (_, out) in jobs.items():
+            batches = published_batches(spark, f"{streams.stream_dir(spark, name, root)}/{out}")
+            assert len(batches) == part + 1, name
+        for files in later if part < 2 else []:
+            shutil.copy(*files[part])
+    t = load_tables(spark, root)
+    assert results["stream_daily_revenue"] == spark_rows(daily_revenue.daily_revenue(t.invoices))
+    events = campaign_tracking.tracking_events(t.promo_visits, t.invoices, t.campaigns, t.campaign_invitees)
+    assert results["stream_campaign_tracking"] == spark_rows(campaign_tracking.tracking_state(events))
+    data = load(sf_small)
+    data["checkout_requests"] = sorted(data["checkout_requests"], key=lambda r: r[0])
+    want = {k: v[1:] for k, v in sequential_run(data, order="arrival").items()}
+    verdicts = checkout.verdicts(spark, f"{streams.stream_dir(spark, 'stream_checkout', root)}/state").collect()
+    assert len(verdicts) == len(want)
+    assert {r.request_id: (r.verdict, r.amount) for r in verdicts} == want

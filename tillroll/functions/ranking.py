@@ -2,7 +2,7 @@
 
 A plain ``row_number().over(partitionBy(g))`` sorts every row of a group in a
 single task, so one merchant holding a third of the data would hold a third
-of the work. :func:`rank_within` instead cuts each group into ordered slices
+of the work. :func:`number_rows` instead cuts each group into ordered slices
 (``bucket``), counts the slices, turns the counts into running offsets over
 the small table of slices, and numbers rows within each slice. The slice
 column must be ascending-monotone in the ranking order: a row in an earlier
@@ -37,12 +37,12 @@ def hour_slice(c: Column | str, descending: bool = False) -> Column:
     return F.coalesce(-hours if descending else hours, F.lit(_FAR))
 
 
-def rank_within(
+def number_rows(
     df: DataFrame,
     partition_by: Sequence[str],
     order_by: Sequence[Column],
     bucket: Column,
-    name: str = "rank",
+    name: str,
 ) -> DataFrame:
     """Add ``name``: the 1-based row number within ``partition_by`` by ``order_by``.
 
@@ -58,11 +58,22 @@ def rank_within(
     inner = Window.partitionBy(*parts, b).orderBy(*order_by)
     return (
         sliced.join(offsets, on=[*parts, b], how="inner")
-        .withColumn(name, (F.row_number().over(inner) + F.col(off)).cast("int"))
+        .withColumn(name, F.row_number().over(inner) + F.col(off))
         .drop(b, off)
     )
 
 
+def rank_within(
+    df: DataFrame,
+    partition_by: Sequence[str],
+    order_by: Sequence[Column],
+    bucket: Column,
+    name: str = "rank",
+) -> DataFrame:
+    """Like :func:`number_rows`, as an int: the positions that listings show."""
+    return number_rows(df, partition_by, order_by, bucket, name).withColumn(name, F.col(name).cast("int"))
+
+
 def sums_before(
     df: DataFrame,
     partition_by: Sequence[str],
@@ -71,7 +82,7 @@ def sums_before(
     amounts: Mapping[str, Column],
 ) -> DataFrame:
     """Add, under each name of ``amounts``, the sum of that column over the earlier
-    rows of the group, built in slices like :func:`rank_within`."""
+    rows of the group, built in slices like :func:`number_rows`."""
     parts, b = list(partition_by), "__slice"
     own = {name: f"__{name}" for name in amounts}
     sliced = df.withColumns({b: bucket, **{own[name]: c for name, c in amounts.items()}})

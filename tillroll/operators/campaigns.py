@@ -28,7 +28,7 @@ from tillroll.functions.exprs import (
     ts_literal,
     zero_money,
 )
-from tillroll.functions.ranking import id_slice, rank_within
+from tillroll.functions.ranking import id_slice, number_rows
 from tillroll.operators.customers import SEGMENTS, customer_stats, segment_flags
 from tillroll.sources.tables import Tables
 
@@ -216,11 +216,11 @@ def append_with_ids(existing: DataFrame, new: DataFrame, order_by: list[str], bu
     """``new`` rows numbered after the highest existing id, in ``order_by`` order.
 
     ``bucket`` is a slice column ascending-monotone in ``order_by`` (see
-    :func:`tillroll.functions.ranking.rank_within`). The numbering is
+    :func:`tillroll.functions.ranking.number_rows`). The numbering is
     deterministic, so a rerun assigns the same ids.
     """
     base = existing.agg(F.max("id")).first()[0] or 0
-    ranked = rank_within(new, [], [F.col(c) for c in order_by], bucket, name="__n")
+    ranked = number_rows(new, [], [F.col(c) for c in order_by], bucket, name="__n")
     return ranked.withColumn("id", (F.lit(base) + F.col("__n")).cast("bigint")).drop("__n")
 
 
@@ -241,7 +241,7 @@ def build_audience(t: Tables, requests: DataFrame) -> tuple[DataFrame, DataFrame
     Returns (new campaigns, new invitees), ids following the highest existing.
     """
     camp_base = t.campaigns.agg(F.max("id")).first()[0] or 0
-    numbered = rank_within(requests, [], [F.col("request_id")], id_slice("request_id"), name="__n")
+    numbered = number_rows(requests, [], [F.col("request_id")], id_slice("request_id"), name="__n")
     numbered = numbered.withColumn("campaign_id", (F.lit(camp_base) + F.col("__n")).cast("bigint"))
     new_campaigns = numbered.select(
         *[F.col("campaign_id").alias("id") if c == "id" else
@@ -253,7 +253,7 @@ def build_audience(t: Tables, requests: DataFrame) -> tuple[DataFrame, DataFrame
     )
     inv_base = t.campaign_invitees.agg(F.max("id")).first()[0] or 0
     target_slice = F.struct(F.col("campaign_id"), F.floor(F.col("pos") / F.lit(1 << 16)).cast("bigint"))
-    ranked = rank_within(targets, [], [F.col("campaign_id"), F.col("pos")], target_slice, name="__n")
+    ranked = number_rows(targets, [], [F.col("campaign_id"), F.col("pos")], target_slice, name="__n")
     new_invitees = ranked.select(
         (F.lit(inv_base) + F.col("__n")).cast("bigint").alias("id"), "campaign_id", "customer_email",
         F.lit(False).alias("clicked"), F.lit(None).cast("timestamp_ntz").alias("clicked_at"),

@@ -36,7 +36,7 @@ from tillroll.functions.exprs import (
     norm,
     or_default,
 )
-from tillroll.functions.ranking import hour_slice, id_slice, rank_within
+from tillroll.functions.ranking import hour_slice, id_slice, number_rows
 from tillroll.operators.allocation import allocate
 from tillroll.operators.campaigns import distinct_requests, first_campaign_by_code
 from tillroll.session import cut_lineage
@@ -222,7 +222,7 @@ def book_checkout(t: Tables, judged: DataFrame, lines: DataFrame, remaining: Dat
         inv_base, line_base = first_ids
     order_cols = [F.col(c) for c in order]
     sale_slice = hour_slice("ts") if order[0] == "ts" else id_slice(order[0])
-    numbered = rank_within(accepted, [], order_cols, sale_slice, name="__n")
+    numbered = number_rows(accepted, [], order_cols, sale_slice, name="__n")
     numbered = numbered.withColumn("sale_id", (F.lit(inv_base) + F.col("__n")).cast("bigint")).drop("__n")
     store_names = t.stores.select(F.col("id").alias("location_id"), F.col("name").alias("store_name"))
     new_invoices = numbered.join(store_names, "location_id", "left").select(
@@ -234,7 +234,7 @@ def book_checkout(t: Tables, judged: DataFrame, lines: DataFrame, remaining: Dat
         F.col("code").alias("promo_code"), F.col("ts").alias("timestamp"),
     )
     booked_lines = lines.join(numbered.select("request_id", "sale_id"), "request_id")
-    booked_lines = rank_within(
+    booked_lines = number_rows(
         booked_lines, [], [F.col("sale_id"), F.col("position")], id_slice("sale_id"), name="__n"
     ).withColumn("id", (F.lit(line_base) + F.col("__n")).cast("bigint"))
     new_lines = booked_lines.select(

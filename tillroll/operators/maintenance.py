@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.exprs import is_blank, norm, strip_ws
-from tillroll.functions.ranking import id_slice, rank_within
+from tillroll.functions.ranking import id_slice, number_rows
 from tillroll.sources.schemas import BASE_TABLES, SCHEMAS
 from tillroll.sources.tables import Tables
 
@@ -345,7 +345,7 @@ def apply_changes(t: Tables, table: str, changes: DataFrame) -> tuple[DataFrame,
     updated = kept.select(*[value(c).cast(current.schema[c].dataType).alias(c) for c in current.columns])
     inserts = ok.filter(F.col("op") == "insert")
     base = current.agg(F.max("id")).first()[0] or 0
-    numbered = rank_within(inserts, [], [F.col("change_id")], id_slice("change_id"), name="__n")
+    numbered = number_rows(inserts, [], [F.col("change_id")], id_slice("change_id"), name="__n")
     defaults = INSERT_DEFAULTS.get(table, {})
     new_rows = numbered.select(
         *[

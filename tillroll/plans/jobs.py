@@ -3,8 +3,8 @@ snapshots and clean-ups.
 
 Each job reads the tables under ``root``, computes the new state and
 publishes the changed tables as a snapshot under the session's shared folder
-(``spark.checkpoint.dir``), in a folder derived from the job and its input
-files. Running a job again on the same input finds its published snapshot
+(``spark.checkpoint.dir``), in a folder derived from the job, its parameters,
+the version of its rules and every input file. Running a job again on the same input finds its published snapshot
 and returns it instead of publishing a second one; in particular the till
 and storefront views of a checkout come from one checkout run, so its
 bookings are published exactly once. Each job returns its report
@@ -14,6 +14,7 @@ bookings are published exactly once. Each job returns its report
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,6 @@ from tillroll.session import run_dir
 from tillroll.sources.schemas import ALL_TABLES, BASE_TABLES, FEEDS
 from tillroll.sources.snapshot import (
     commit,
-    filesystem,
     new_attempt,
     publish,
     published_path,
@@ -33,9 +33,20 @@ from tillroll.sources.snapshot import (
 from tillroll.sources.tables import load_tables, read_table, table_path
 
 
-def job_folder(spark: SparkSession, job: str, root: str) -> str:
-    """The snapshot folder of ``job`` for the input under ``root``."""
-    return run_dir(spark, job, snapshot_id(spark, root))
+#: Raise this with every change of what a job computes: results published
+#: under older rules are then computed again instead of being returned.
+RULES_VERSION = 2
+
+
+def job_folder(spark: SparkSession, job: str, root: str, **parameters) -> str:
+    """The snapshot folder of ``job`` with ``parameters`` for the input under ``root``."""
+    settings = f"{RULES_VERSION} {sorted(parameters.items())}"
+    return run_dir(spark, job, hashlib.sha1(f"{snapshot_id(spark, root)} {settings}".encode()).hexdigest()[:16])
+
+
+def publish_once(spark: SparkSession, folder: str, build: Callable[[], dict[str, DataFrame]]) -> str:
+    """The published attempt of ``folder``; its tables are built only if there is none yet."""
+    return published_path(spark, folder) or publish(spark, build(), folder)
 
 
 def _checkout(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
@@ -69,8 +80,12 @@ def storefront_checkout_job(spark: SparkSession, root: str) -> DataFrame:
 
 def allocate_stock_job(spark: SparkSession, root: str) -> DataFrame:
     """Allocate stock to the carts of both channels; writes the stock left."""
-    verdicts, remaining = checkout.allocate_stock(load_tables(spark, root))
-    folder = publish(spark, {"allocation": verdicts, "remaining_stock": remaining}, job_folder(spark, "allocate_stock", root))
+
+    def build() -> dict[str, DataFrame]:
+        verdicts, remaining = checkout.allocate_stock(load_tables(spark, root))
+        return {"allocation": verdicts, "remaining_stock": remaining}
+
+    folder = publish_once(spark, job_folder(spark, "allocate_stock", root), build)
     return spark.read.parquet(table_path(folder, "allocation"))
 
 
@@ -128,13 +143,17 @@ def read_tables_at(spark: SparkSession, folder: str, names) -> dict[str, DataFra
 
 
 def snapshot_id(spark: SparkSession, root: str) -> str:
-    """A stable id for the input under ``root``: same files, same id."""
-    digest = hashlib.sha1(root.encode())
-    for name in ALL_TABLES:
-        fs, p = filesystem(spark, table_path(root, name))
-        status = fs.getFileStatus(p)
-        digest.update(f"{name}:{fs.getContentSummary(p).getLength()}:{status.getModificationTime()}".encode())
-    return digest.hexdigest()[:16]
+    """An id of the input under ``root``, from the path, length and time of every part file.
+
+    The files are looked up by Spark's tasks, which do not read their content."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", True)
+        .load([table_path(root, name) for name in ALL_TABLES])
+    )
+    marks = [F.xxhash64(F.lit(seed), "path", "length", "modificationTime").cast("decimal(38,0)") for seed in (1, 2)]
+    found = files.agg(F.count(F.lit(1)), *(F.sum(mark) for mark in marks)).first()
+    return hashlib.sha1(f"{root} {[*map(str, found)]}".encode()).hexdigest()[:16]
 
 
 # Tables written in time order within each file, so Parquet row-group

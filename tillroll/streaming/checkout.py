@@ -24,39 +24,47 @@ from tillroll.sources.tables import Tables, table_path
 from tillroll.streaming import published_batches, read_stream, run_to_end
 
 ARRIVAL = ("request_id",)
+#: Tables whose changed rows later batches build on.
+CARRIED = ("products", "campaign_invitees")
+#: Every so many batches, one also writes all rows changed so far, so that the
+#: next batches need not read the changes of every batch since the start.
+COMPACT_EVERY = 20
 
 
-def _newest(rows: DataFrame, order: str) -> DataFrame:
-    """The row with the highest ``order`` per id."""
-    cols = [c for c in rows.columns if c not in ("id", order)]
-    latest = rows.groupBy("id").agg(F.max_by(F.struct(*cols), order).alias("r"))
-    return latest.select("id", *[F.col("r")[c].alias(c) for c in cols])
+def _changed(spark: SparkSession, batches: list[tuple[int, str]], table: str, current: str | None = None) -> DataFrame:
+    """The newest version of every row of ``table`` that ``batches`` changed, and
+    the batch being written to the folder ``current``."""
+    full = max((i for i, (batch, _) in enumerate(batches) if _is_compacted(batch)), default=None)
+    paths = [table_path(path, table) for _, path in batches[0 if full is None else full + 1 :]]
+    if full is not None:
+        paths.append(table_path(batches[full][1], f"{table}_state"))
+    if current is not None:
+        paths.append(table_path(current, table))
+    rows = spark.read.parquet(*paths)
+    batch = F.regexp_extract(F.col("_metadata.file_path"), r"batch_id=(\d+)", 1).cast("long")
+    latest = rows.groupBy("id").agg(F.max_by(F.struct(*rows.columns), batch).alias("row"))
+    return latest.select("row.*")
 
 
-def state_before(spark: SparkSession, base: Tables, state: str, batch_id: int) -> tuple[Tables, tuple[int, int] | None, str | None]:
+def _is_compacted(batch_id: int) -> bool:
+    return batch_id % COMPACT_EVERY == COMPACT_EVERY - 1
+
+
+def state_before(spark: SparkSession, base: Tables, state: str, batch_id: int) -> tuple[Tables, tuple[int, int] | None]:
     """Stock and invitees as left by every published batch below ``batch_id``,
-    the id counters to continue from, and that batch's folder. Each batch
-    keeps the accumulated changed rows, so only the latest batch is read."""
-    done = [path for b, path in published_batches(spark, state) if b < batch_id]
+    and the id counters to continue from."""
+    done = [(b, path) for b, path in published_batches(spark, state) if b < batch_id]
     if not done:
-        return base, None, None
-    last = done[-1]
-    products = spark.read.parquet(table_path(last, "products_state")).select(*base.products.columns)
-    invitees = spark.read.parquet(table_path(last, "invitees_state")).select(*base.campaign_invitees.columns)
-    counters = spark.read.parquet(table_path(last, "counters")).first()
+        return base, None
+    changed = {name: _changed(spark, done, name) for name in CARRIED}
+    counters = spark.read.parquet(table_path(done[-1][1], "counters")).first()
     tables = base.replace(
-        products=base.products.join(products.select("id"), "id", "left_anti").unionByName(products),
-        campaign_invitees=base.campaign_invitees.join(invitees.select("id"), "id", "left_anti").unionByName(invitees),
+        **{
+            name: getattr(base, name).join(rows.select("id"), "id", "left_anti").unionByName(rows)
+            for name, rows in changed.items()
+        }
     )
-    return tables, (counters["last_invoice_id"], counters["last_line_id"]), last
-
-
-def _accumulated(spark: SparkSession, previous: str | None, name: str, delta: DataFrame) -> DataFrame:
-    changed = delta.withColumn("__order", F.lit(1))
-    if previous is not None:
-        older = spark.read.parquet(table_path(previous, name)).withColumn("__order", F.lit(0))
-        changed = older.unionByName(changed)
-    return _newest(changed, "__order")
+    return tables, (counters["last_invoice_id"], counters["last_line_id"])
 
 
 def batch_handler(base: Tables, state: str):
@@ -65,7 +73,7 @@ def batch_handler(base: Tables, state: str):
         folder = f"{state}/batch_id={batch_id}"
         if published_path(spark, folder):
             return
-        tables, counters, previous = state_before(spark, base, state, batch_id)
+        tables, counters = state_before(spark, base, state, batch_id)
         if counters is None:
             counters = (base.invoices.agg(F.max("id")).first()[0] or 0, base.invoice_lines.agg(F.max("id")).first()[0] or 0)
         judged, lines, remaining = judge_checkout(tables, ARRIVAL, batch)
@@ -74,8 +82,10 @@ def batch_handler(base: Tables, state: str):
         settle = settled_in(spark, attempt)
         settle("verdicts", judged.select("request_id", "channel", "verdict", "amount"))
         written = settled_all_in(spark, attempt)(booked)
-        settle("products_state", _accumulated(spark, previous, "products_state", written["products"]))
-        settle("invitees_state", _accumulated(spark, previous, "invitees_state", written["campaign_invitees"]))
+        if _is_compacted(batch_id):
+            done = [(b, path) for b, path in published_batches(spark, state) if b < batch_id]
+            for name in CARRIED:
+                settle(f"{name}_state", _changed(spark, done, name, attempt))
         last = written["new_invoices"].agg(F.max("id")).first()[0]
         last_line = written["new_lines"].agg(F.max("id")).first()[0]
         settle("counters", spark.createDataFrame(
