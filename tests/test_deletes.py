@@ -1,5 +1,5 @@
-"""Cascade deletes, erasure, the support queue and the nightly refresh on small built rows. Names and
-e-mails are made up for the test."""
+"""Cascade deletes, erasure, the support queue and the nightly refresh on
+small built rows. Names and e-mails are made up for the test."""
 
 from tests.builders import bundle, day
 from tillroll.operators import maintenance, reviews
