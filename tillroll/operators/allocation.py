@@ -49,8 +49,9 @@ def _judge(lines: DataFrame, keys: list[str]) -> DataFrame:
     )
     cart = Window.partitionBy("request_id")
     room = F.col("room")
-    fits = F.min(F.col("ahead") + F.col("quantity") <= room).over(cart)
-    never_fits = F.max(F.col("quantity") > room).over(cart)
+    # A line without a quantity cannot be served from short stock.
+    fits = F.min(F.coalesce(F.col("ahead") + F.col("quantity") <= room, F.lit(False))).over(cart)
+    never_fits = F.max(F.coalesce(F.col("quantity") > room, F.lit(True))).over(cart)
     return (
         summed.where(undecided)
         .withColumn("room", room - F.col("taken"))
