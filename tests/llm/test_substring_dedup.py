@@ -33,6 +33,28 @@ def test_removed_words_equal_a_plain_search(spark):
         assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in found} == expected(texts, window)
 
 
+def test_a_passage_in_many_different_surroundings_never_fills_a_shard(spark, monkeypatch):
+    draw = random.Random(3)
+    prose = lambda n: " ".join(draw.choice("abcdefghij") for _ in range(n))
+    passage, run = sentence(24), sentence(6, seed=1)
+    texts = {i: f"{prose(20)} {passage if i % 3 else run} {prose(20)}" for i in range(60)}
+    texts[60] = f"{passage} {passage} {texts[7]}"
+    most = 10
+    search = substring_dedup.search_shard
+
+    def guarded(shard, window):
+        counts = shard.group_by("anchor").aggregate([("anchor", "count")])
+        assert max(counts.column("anchor_count").to_pylist()) <= most
+        return search(shard, window)
+
+    monkeypatch.setattr(substring_dedup, "search_shard", guarded)
+    docs = documents(spark, texts)
+    runs = substring_dedup.repeated_windows
+    monkeypatch.setattr(substring_dedup, "repeated_windows", lambda d, w: runs(d, w, anchor_segments=most))
+    found = substring_dedup.remove_repeats(docs).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in found} == expected(texts, 20)
+
+
 def test_index_finds_the_earliest_place():
     draw = np.random.default_rng(1)
     text = np.r_[draw.integers(1, 4, 400), 0]

@@ -15,6 +15,10 @@ FM-index: the Burrows-Wheeler transform of the words in a wavelet matrix of pack
 bits. Documents' windows are matched by backward search, one word at a time, and
 a window is reported when its whole length matches an earlier place.
 
+An anchor in a passage that many documents share can have segments without end, as
+the text around it differs. Such an anchor goes to no shard: its segments are cut
+into single windows, and Spark finds the earliest place of each by aggregation.
+
 Documents of NULL or empty texts, or shorter than a window, lose nothing. Rows
 without a doc_id are kept whole. Repeated rows lose the same words and do not
 count as earlier copies of each other.
@@ -204,8 +208,37 @@ def _segments(docs: DataFrame, window: int) -> DataFrame:
     return docs.mapInArrow(convert, "anchor long, doc_id long, start long, repeats boolean, words binary")
 
 
-def repeated_windows(docs: DataFrame, window: int = 20, shard_segments: int = 100_000) -> DataFrame:
-    """Runs of windows that also start earlier: doc_id, start and stop, in words."""
+def _crowded_anchors(keyed: DataFrame, most: int) -> DataFrame:
+    """The anchors of more than ``most`` different segments."""
+    different = keyed.select("anchor", "check", "size").distinct()
+    return different.groupBy("anchor").count().where(F.col("count") > most).select("anchor")
+
+
+def _repeated_single_windows(keyed: DataFrame, window: int) -> DataFrame:
+    """The windows of the segments that also start earlier in one of them, each as a run."""
+    each = keyed.select(
+        "anchor",
+        "words",
+        "doc_id",
+        "start",
+        F.explode(F.sequence(F.lit(0), (F.col("size") / 8).cast("int") - window)).alias("i"),
+    )
+    words = F.substring("words", F.col("i") * 8 + 1, F.lit(8 * window))
+    place = F.struct("doc_id", (F.col("start") + F.col("i")).alias("start"))
+    single = each.select("anchor", F.xxhash64(words).alias("check"), place.alias("place"))
+    places = single.groupBy("anchor", "check").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    later = single.join(places.where("last > first"), ["anchor", "check"]).where("place > first")
+    return later.select("place.doc_id", "place.start", (F.col("place.start") + 1).alias("stop"))
+
+
+def repeated_windows(
+    docs: DataFrame, window: int = 20, shard_segments: int = 100_000, anchor_segments: int = 1_000
+) -> DataFrame:
+    """Runs of windows that also start earlier: doc_id, start and stop, in words.
+
+    A shard holds about ``shard_segments`` segments, and no more than
+    ``anchor_segments`` different ones of any anchor.
+    """
     known = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
     anchors = _anchors(known, window).repartition("anchor")
     shared = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
@@ -213,7 +246,10 @@ def repeated_windows(docs: DataFrame, window: int = 20, shard_segments: int = 10
     placed = cut_lineage(_segments(known.join(wanted, "doc_id"), window))
     place = F.struct("doc_id", "start")
     same = ["anchor", "check", "size"]
-    keyed = placed.withColumns({"check": F.xxhash64("words"), "size": F.octet_length("words")})
+    every = placed.withColumns({"check": F.xxhash64("words"), "size": F.octet_length("words")})
+    # Short enough to send everywhere: each stands for more than anchor_segments segments.
+    crowded = F.broadcast(cut_lineage(_crowded_anchors(every, anchor_segments)))
+    keyed = every.join(crowded, "anchor", "left_anti")
     first = keyed.groupBy(*same).agg(F.min(place).alias("first"))
     # A copy of a whole segment repeats it at a later place, window by window.
     marked = keyed.join(first, same)
@@ -228,7 +264,8 @@ def repeated_windows(docs: DataFrame, window: int = 20, shard_segments: int = 10
         .groupBy("shard")
         .applyInArrow(lambda shard: search_shard(shard, window), "doc_id long, start long, stop long")
     )
-    return copies.union(found)
+    single = _repeated_single_windows(every.join(crowded, "anchor", "left_semi"), window)
+    return copies.union(found).union(single)
 
 
 def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
