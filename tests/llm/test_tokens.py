@@ -17,6 +17,7 @@ TEXTS = [
     "It's  12 o'clock, they'll say;\n\n   \tnon breaking  wide \x85 \x1c x",
     "a" * 700 + " " * 300 + "!?" * 90,
     "<|endoftext|> <|ENDOFTEXT|>x<|startoftext|>",
+    "<|endoftext|> Hello WORLD, Again.",
     "İstanbul ΟΔΟΣ ΟΔΟΣ. Å é x́ ½ ² 日本語 한국어",
     "word, word. don't stop!? U.S.A. e.g., 3.14",
 ]

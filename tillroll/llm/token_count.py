@@ -39,7 +39,7 @@ def run_lengths(tokenizer: str, memory: int) -> Memo:
 
     def tokens(run: bytes) -> int:
         if run.isalpha():  # ASCII letters are one word, which only the merges can cut
-            return len(library.model.tokenize(run.decode()))
+            return len(library.model.tokenize(run.lower().decode()))
         word = run.rstrip(b",.;:!?")
         if word.isalpha():  # marks behind letters are a word of their own
             return lengths[word] + lengths[run[len(word) :]]
