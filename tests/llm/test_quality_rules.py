@@ -42,6 +42,17 @@ def test_statistics_equal_a_plain_count(spark):
         ("News | Sport | Weather | Travel", True),
         ("About us", True),
         ("© 2020 Example. All rights reserved.", True),
+        (sentence(30) + " The island is reached by ships powered by steam. " + sentence(30, 1), False),
+        (
+            "This site uses cookies to make your visit better. By browsing on, you agree to our use of cookies,"
+            " as set out in the cookie policy, and to the terms of use of this site.",
+            True,
+        ),
+        (
+            "Lorem ipsum dolor sit amet, consectetur adipiscing elit, sed do eiusmod tempor incididunt ut labore"
+            " et dolore magna aliqua. Ut enim ad minim veniam, quis nostrud exercitation ullamco laboris nisi.",
+            True,
+        ),
     ],
 )
 def test_line_rules(spark, line, fails):
@@ -67,5 +78,11 @@ def test_documents_losing_too_much_go_and_others_lose_bad_lines(spark):
     ] * 2
 
 
+def test_a_document_of_one_line_may_mention_a_notice(spark):
+    text = f"{sentence(40)} The shop explains its privacy policy to every guest. {sentence(40, 1)}"
+    kept = quality_rules.clean_documents(documents(spark, [text])).collect()
+    assert [r.text for r in kept] == [text]
+
+
 def test_empty_table(spark):
     assert quality_rules.clean_documents(documents(spark, [])).count() == 0

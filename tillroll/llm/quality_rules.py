@@ -1,7 +1,8 @@
 """Line-first cleaning: drop bad lines, then documents that lose too much.
 
 Every rule looks at one line: how much of it is punctuation, whether it is
-site navigation, and whether it is a notice that sites repeat on every page.
+site navigation, and whether it is a notice that sites repeat on every page. Prose that
+only mentions such a notice passes: a line needs one in every few words to fail.
 Lines that fail are removed. A document is rejected when the removed lines
 held more than ``max_lost`` of its word characters, or when it is too short or
 too repetitive to be prose.
@@ -41,23 +42,38 @@ BOILERPLATE = (
     "terms of use",
     "terms of service",
     "this site uses cookies",
+    "our use of cookies",
     "enable javascript",
-    "lorem ipsum",
     "powered by",
+    # The usual filler text, a phrase for every few of its words.
+    "lorem ipsum",
+    "consectetur adipiscing",
+    "labore et dolore",
+    "quis nostrud exercitation",
+    "duis aute irure",
+    "excepteur sint occaecat",
+    "deserunt mollit anim",
 )
 
 
-def line_fails(line: Column, max_punctuation: float = 0.17, max_navigation_words: int = 12) -> Column:
-    """Whether a line with words breaks a rule; lines without words never do."""
+def line_fails(
+    line: Column, max_punctuation: float = 0.17, max_navigation_words: int = 12, max_notice_words: int = 20
+) -> Column:
+    """Whether a line with words breaks a rule; lines without words never do.
+
+    A line is a notice if it holds a phrase of one for every ``max_notice_words`` words.
+    """
     marks = F.length(line) - F.length(F.regexp_replace(line, PUNCTUATION, ""))
     n_words = F.size(F.split(F.trim(line), SPACES))
     bars = F.size(F.split(line, MENU_BAR)) - 1
-    any_of = lambda phrases: line.rlike(r"(?i)\b(" + "|".join(phrases) + r")\b")
+    pattern = lambda phrases: r"(?i)\b(" + "|".join(phrases) + r")\b"
+    any_of = lambda phrases: line.rlike(pattern(phrases))
+    notices = F.regexp_count(line, F.lit(pattern(BOILERPLATE)))
     return (
         (marks > F.greatest(F.length(line) * F.lit(max_punctuation), F.lit(1)))
         | line.rlike(MENU_BAR) & (bars >= 2) & (bars * 5 >= n_words)
         | any_of(NAVIGATION) & ~line.rlike(r"[.!?]\s*$") & (n_words <= max_navigation_words)
-        | any_of(BOILERPLATE)
+        | any_of(BOILERPLATE) & (notices * max_notice_words >= n_words)
     )
 
 
