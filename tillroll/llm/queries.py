@@ -11,19 +11,22 @@ import os
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
     byte_bpe,
     chat_format,
     decontaminate,
+    filter_audit,
     license_scan,
     line_dedup,
     quality_model,
     quality_rules,
+    secret_scan,
     simhash,
     substring_dedup,
+    target_sampling,
     token_count,
 )
 
@@ -151,3 +154,40 @@ def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
     return substring_dedup.remove_repeats(_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds passwords, tokens and keys, by kind."""
+    kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+    found = secret_scan.find_secrets(_table(spark, folder, "documents"), keep=["doc_id"])
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        named = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(named, ",")
+
+    base = F.filter("spans", lambda s: s["kind"].isin(kinds))
+    return found.select(
+        "row.doc_id",
+        *map(number, kinds),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes from every source, in every order of use."""
+    counts = filter_audit.failure_counts(
+        _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    )
+    return filter_audit.audit_filters(counts)
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """The tenth of all documents whose words are most like those of the benchmark, by rank."""
+    drawn = target_sampling.draw_like_target(
+        _table(spark, folder, "documents"), _table(spark, folder, "benchmark"), keep=["doc_id"]
+    )
+    return drawn.select("row.doc_id", "n_features", "weight", "score", "rank")
