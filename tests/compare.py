@@ -8,13 +8,13 @@ from decimal import Decimal
 
 import duckdb
 
-from tillroll.sources.schemas import ALL_TABLES
+from tillroll.sources.schemas import ALL_TABLES, OTHER_TABLES
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ALL_TABLES:
+    for name in ALL_TABLES + OTHER_TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     return con
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import bundle
 from tests.compare import spark_rows
-from tillroll.operators import maintenance
+from tillroll.operators import changes, maintenance
 from tillroll.plans import jobs
 from tillroll.sources.schemas import ALL_TABLES, BASE_TABLES
 from tillroll.sources.snapshot import new_attempt, published_path
@@ -120,14 +120,14 @@ def test_row_changes_follow_table_rules(spark):
          _change(6, "update", 1, 77, name="Ghost", address=None, phone=None, email=None, manager=None)],
         "change_id long, op string, user_id long, id long, name string, address string, phone string, email string, manager string",
     )
-    stores, refused = maintenance.apply_changes(t, "stores", store_feed)
+    stores, refused = changes.apply_changes(t, "stores", store_feed)
     assert {r.id: (r.name, r.phone) for r in stores.collect()} == {2: ("Other", None), 3: ("New", "")}
     assert {r.change_id: r.reason for r in refused.collect()} == {2: "foreign_id", 5: "deleted", 6: "unknown_id"}
     staff_feed = spark.createDataFrame(
         [_change(1, "update", 1, 5, name="Sue", role="r", salary=D("12.00"), email=None, phone=None, status=None)],
         "change_id long, op string, user_id long, id long, name string, role string, salary decimal(18,2), email string, phone string, status string",
     )
-    staff, _ = maintenance.apply_changes(t, "staff", staff_feed)
+    staff, _ = changes.apply_changes(t, "staff", staff_feed)
     r = staff.collect()[0]
     assert (r.name, r.salary, r.phone, r.status) == ("Sue", D("12.00"), None, "Active")
 
@@ -193,7 +193,7 @@ def test_store_and_product_deletes_cascade(spark):
     pcols = ("change_id long, op string, user_id long, id long, location_id long, name string, sku string, stock int, "
              "price decimal(18,2), buying_price decimal(18,2)")
     products = spark.createDataFrame([(1, "delete", 1, 20, None, None, None, None, None, None)], pcols)
-    tables, refused = maintenance.apply_all_changes(t, {"stores": stores, "products": products})
+    tables, refused = changes.apply_all_changes(t, {"stores": stores, "products": products})
     assert [r.id for r in tables["stores"].collect()] == [2]
     assert tables["products"].count() == 0
     assert [r.id for r in tables["invoices"].collect()] == [200]
@@ -215,7 +215,7 @@ def test_refused_delete_does_not_block_later_updates(spark):
     cols = "change_id long, op string, user_id long, id long, name string, address string, phone string, email string, manager string"
     feed = spark.createDataFrame([(1, "delete", 2, 1, None, None, None, None, None),
                                   (2, "update", 1, 1, "Renamed", None, None, None, None)], cols)
-    stores, refused = maintenance.apply_changes(t, "stores", feed)
+    stores, refused = changes.apply_changes(t, "stores", feed)
     assert [r.name for r in stores.collect()] == ["Renamed"]
     assert [(r.change_id, r.reason) for r in refused.collect()] == [(1, "foreign_id")]
 

@@ -4,14 +4,14 @@ import pytest
 
 from tests.compare import assert_same, duck
 from tillroll.operators import sql_statements
-from tillroll.plans import jobs, reports, streams
+from tillroll.plans import jobs, legacy, reports, streams
 from tillroll.streaming import sql_statements as stream_sql_statements
 
 STATEMENTS = {**sql_statements(), **stream_sql_statements()}
 
 
 def _runner(name):
-    for module, suffix in ((reports, "_report"), (jobs, "_job"), (streams, "_job")):
+    for module, suffix in ((reports, "_report"), (jobs, "_job"), (legacy, "_job"), (streams, "_job")):
         if hasattr(module, name + suffix):
             return getattr(module, name + suffix)
     raise KeyError(name)

@@ -19,6 +19,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import cut_lineage
+
 ID_SLICE = 1 << 16
 _FAR = 1 << 62
 
@@ -63,6 +65,30 @@ def number_rows(
     )
 
 
+def number_in_order(df: DataFrame, order_by: Sequence[Column], name: str) -> DataFrame:
+    """Add ``name``: each row's 1-based number by ``order_by`` over the whole table.
+
+    Rows are dealt out in ranges and written down in order. A row's number is its
+    place in its range plus the rows of the ranges before, so the only thing that
+    passes through the driver is one row count for each partition.
+    """
+    place = F.monotonically_increasing_id()  # the partition in the upper bits, the place in it below
+    ordered = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    placed = cut_lineage(ordered.withColumn("__place", place))
+    part = F.shiftright("__place", 33)
+    before, offsets = 0, []
+    for row in sorted(placed.groupBy(part.alias("part")).count().collect()):
+        offsets.append((row["part"], before))
+        before += row["count"]
+    starts = df.sparkSession.createDataFrame(offsets, "__part long, __before long")
+    return (
+        placed.withColumn("__part", part)
+        .join(F.broadcast(starts), "__part")
+        .withColumn(name, F.col("__before") + F.col("__place").bitwiseAND((1 << 33) - 1) + 1)
+        .drop("__part", "__place", "__before")
+    )
+
+
 def rank_within(
     df: DataFrame,
     partition_by: Sequence[str],

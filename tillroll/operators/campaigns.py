@@ -28,7 +28,7 @@ from tillroll.functions.exprs import (
     ts_literal,
     zero_money,
 )
-from tillroll.functions.ranking import id_slice, number_rows
+from tillroll.functions.ranking import number_in_order
 from tillroll.operators.customers import SEGMENTS, customer_stats, segment_flags
 from tillroll.sources.tables import Tables
 
@@ -212,21 +212,11 @@ def build_segment_audiences(t: Tables, as_of: str | datetime = DEFAULT_AS_OF) ->
     )
 
 
-def append_with_ids(existing: DataFrame, new: DataFrame, order_by: list[str], bucket) -> DataFrame:
-    """``new`` rows numbered after the highest existing id, in ``order_by`` order.
-
-    ``bucket`` is a slice column ascending-monotone in ``order_by`` (see
-    :func:`tillroll.functions.ranking.number_rows`). The numbering is
-    deterministic, so a rerun assigns the same ids.
-    """
+def append_with_ids(existing: DataFrame, new: DataFrame, order_by: list[str]) -> DataFrame:
+    """``new`` rows numbered after the highest existing id, in ``order_by`` order."""
     base = existing.agg(F.max("id")).first()[0] or 0
-    ranked = number_rows(new, [], [F.col(c) for c in order_by], bucket, name="__n")
-    return ranked.withColumn("id", (F.lit(base) + F.col("__n")).cast("bigint")).drop("__n")
-
-
-def audience_slice():
-    """Slices for numbering new invitees: campaign, then e-mail prefix."""
-    return F.struct(F.col("campaign_id"), F.substring("customer_email", 1, 2))
+    ranked = number_in_order(new, [F.col(c) for c in order_by], "__n")
+    return ranked.withColumn("id", F.lit(base) + F.col("__n")).drop("__n")
 
 
 def build_audience(t: Tables, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -240,9 +230,7 @@ def build_audience(t: Tables, requests: DataFrame) -> tuple[DataFrame, DataFrame
     blanks, 'n/a' and the walk-in address are dropped, repeats are kept.
     Returns (new campaigns, new invitees), ids following the highest existing.
     """
-    camp_base = t.campaigns.agg(F.max("id")).first()[0] or 0
-    numbered = number_rows(requests, [], [F.col("request_id")], id_slice("request_id"), name="__n")
-    numbered = numbered.withColumn("campaign_id", (F.lit(camp_base) + F.col("__n")).cast("bigint"))
+    numbered = append_with_ids(t.campaigns, requests, ["request_id"]).withColumnRenamed("id", "campaign_id")
     new_campaigns = numbered.select(
         *[F.col("campaign_id").alias("id") if c == "id" else
           (F.lit("active").alias("status") if c == "status" else F.col(c)) for c in t.campaigns.columns]
@@ -251,11 +239,9 @@ def build_audience(t: Tables, requests: DataFrame) -> tuple[DataFrame, DataFrame
     targets = targets.withColumn("customer_email", norm("raw")).filter(
         F.col("raw").isNotNull() & ~F.col("customer_email").isin(EXCLUDED_TARGETS)
     )
-    inv_base = t.campaign_invitees.agg(F.max("id")).first()[0] or 0
-    target_slice = F.struct(F.col("campaign_id"), F.floor(F.col("pos") / F.lit(1 << 16)).cast("bigint"))
-    ranked = number_rows(targets, [], [F.col("campaign_id"), F.col("pos")], target_slice, name="__n")
+    ranked = append_with_ids(t.campaign_invitees, targets, ["campaign_id", "pos"])
     new_invitees = ranked.select(
-        (F.lit(inv_base) + F.col("__n")).cast("bigint").alias("id"), "campaign_id", "customer_email",
+        "id", "campaign_id", "customer_email",
         F.lit(False).alias("clicked"), F.lit(None).cast("timestamp_ntz").alias("clicked_at"),
         F.lit(False).alias("converted"), F.lit(None).cast("bigint").alias("sale_id"),
     )

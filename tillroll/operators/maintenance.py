@@ -8,11 +8,11 @@ before children, with semi and anti joins on ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.exprs import is_blank, norm, strip_ws
-from tillroll.functions.ranking import id_slice, number_rows
+from tillroll.session import cut_lineage
 from tillroll.sources.schemas import BASE_TABLES, SCHEMAS
 from tillroll.sources.tables import Tables
 
@@ -179,9 +179,9 @@ def void_sales(t: Tables, sale_ids: DataFrame) -> dict[str, DataFrame]:
 
 def erase_customers(t: Tables, customers: DataFrame) -> dict[str, DataFrame]:
     """Void every invoice of the named customers (``customers``: user_id, email,
-    matched trimmed and case-insensitively) with restock. Their reviews and
-    invitee rows remain, so this is not a privacy erasure."""
-    keys = customers.select("user_id", norm("email").alias("__key")).distinct()
+    matched trimmed and case-insensitively) with restock. A blank e-mail names nobody.
+    Their reviews and invitee rows remain, so this is not a privacy erasure."""
+    keys = customers.where(~is_blank("email")).select("user_id", norm("email").alias("__key")).distinct()
     sales = t.invoices.withColumn("__key", norm("customer_email")).join(keys, ["user_id", "__key"], "left_semi")
     return void_sales(t, sales.select("id"))
 
@@ -246,116 +246,78 @@ def amend_sales(t: Tables, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
     return out, refused
 
 
-def rewrite_customers(t: Tables, edits: DataFrame) -> DataFrame:
-    """Apply customer edits (edit_id, user_id, old_email, name, email, phone,
-    address) to every invoice of the merchant whose e-mail matches old_email
-    trimmed and case-insensitively. Non-NULL fields replace the stored ones;
-    edits match the stored e-mails and do not chain."""
-    keyed = edits.withColumn("__key", norm("old_email"))
+PATCHED = {"name": "customer_name", "email": "customer_email", "phone": "customer_phone", "address": "customer_address"}
 
-    def latest(c: str):
-        return F.max_by(c, F.when(F.col(c).isNotNull(), F.col("edit_id"))).alias("new_" + c)
 
-    patch = keyed.groupBy("user_id", "__key").agg(latest("name"), latest("email"), latest("phone"), latest("address"))
-    inv = t.invoices.withColumn("__key", norm("customer_email")).join(patch, ["user_id", "__key"], "left")
-    fields = {"customer_name": "new_name", "customer_email": "new_email", "customer_phone": "new_phone",
-              "customer_address": "new_address"}
-    return inv.select(
-        *[F.coalesce(F.col(fields[c]), F.col(c)).alias(c) if c in fields else F.col(c) for c in t.invoices.columns]
+def chain_edits(edits: DataFrame) -> DataFrame:
+    """Each customer edit with its key (the old e-mail) and ``next``: the first later edit
+    of the same merchant that names the e-mail the customer has after this one."""
+    key = norm("old_email")
+    steps = edits.withColumns({"key": key, "becomes": F.coalesce(norm("email"), key)})
+    # Latest first, so that what lies behind a row is what comes after it in time. An
+    # edit's own departure stands behind its arrival and can't be found by it.
+    arrivals = steps.select("user_id", F.col("becomes").alias("key"), "edit_id", F.lit(False).alias("leaves"))
+    departures = steps.select("user_id", "key", "edit_id", F.lit(True).alias("leaves"))
+    later = Window.partitionBy("user_id", "key").orderBy(F.col("edit_id").desc(), "leaves")
+    following = F.last(F.when(F.col("leaves"), F.col("edit_id")), ignorenulls=True).over(
+        later.rowsBetween(Window.unboundedPreceding, -1)
     )
+    found = arrivals.unionByName(departures).withColumn("next", following).where(~F.col("leaves"))
+    return steps.drop("becomes").join(found.select("edit_id", "next"), "edit_id")
 
 
-# How an update treats a NULL in the change row, per table, and which columns it may set.
-UPDATE_RULES = {
-    "stores": ("keep_nulls", ["name", "address", "phone", "email", "manager"]),
-    "products": ("replace", ["location_id", "name", "sku", "stock", "price", "buying_price"]),
-    "staff": ("replace_keep_status", ["name", "role", "salary", "email", "phone", "status"]),
-    "expenses": ("replace", ["category", "amount", "description"]),
-    "store_reviews": ("keep_nulls", ["customer_name", "rating", "comment", "status", "location_id"]),
-    "campaigns": ("keep_nulls", ["status"]),
-}
-INSERT_DEFAULTS = {
-    "stores": {"address": "", "phone": "", "email": "", "manager": ""},
-    "staff": {"status": "Active"},
-}
-
-
-def _insert_value(c: str, given: list[str], defaults: dict):
-    value = F.col(c) if c in given else F.lit(None)
-    return F.coalesce(value, F.lit(defaults[c])) if c in defaults else value
+def follow_edits(edits: DataFrame, present: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What becomes of each customer that ``edits`` name, following e-mail changes.
 
-
-def apply_changes(t: Tables, table: str, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply an ordered change feed (change_id, op, user_id, id and the table's
-    columns) to ``table``.
-
-    ``insert`` rows get new ids after the highest existing id, in change_id
-    order. ``update`` and ``delete`` must name an existing row of the same
-    merchant, and nothing may follow a delete of that row. Updates follow the
-    table's rule: stores, reviews and campaign status keep the stored value
-    where the change has NULL; products, staff and expenses replace the
-    updatable columns as a whole (staff keep a NULL status, an expense keeps
-    its date, a product's store must be the merchant's). Campaign status may
-    only become 'active' or 'stopped'. Returns (table, refused changes).
+    ``present`` has the customers with invoices: user_id and key. Returns one patch per
+    user_id and key, with the last value given for each column, and the edits that
+    found no customer. Every round doubles the number of edits a customer is followed
+    through, so a chain of a million edits takes twenty rounds.
     """
-    rule, cols = UPDATE_RULES[table]
-    current = getattr(t, table)
-    owners = current.select("id", F.col("user_id").alias("owner"), F.lit(True).alias("__exists"))
-    ch = changes.join(owners, "id", "left")
-    valid_delete = (F.col("op") == "delete") & F.col("__exists").isNotNull() & (F.col("owner") == F.col("user_id"))
-    first_delete = ch.filter(valid_delete).groupBy("id").agg(F.min("change_id").alias("__deleted_at"))
-    ch = ch.join(first_delete, "id", "left")
-    bad = (
-        F.when(~F.col("op").isin("insert", "update", "delete"), F.lit("unknown_op"))
-        .when((F.col("op") != "insert") & F.col("__exists").isNull(), F.lit("unknown_id"))
-        .when((F.col("op") != "insert") & (F.col("owner") != F.col("user_id")), F.lit("foreign_id"))
-        .when((F.col("op") != "insert") & (F.col("change_id") > F.col("__deleted_at")), F.lit("deleted"))
-    )
-    if table == "campaigns":
-        bad = bad.when(
-            (F.col("op") == "update") & ~F.coalesce(F.col("status").isin("active", "stopped"), F.lit(False)),
-            F.lit("bad_status"),
+    columns = list(PATCHED)
+    chained = chain_edits(edits.where(~is_blank("old_email")))
+    first = chained.groupBy("user_id", "key").agg(F.min("edit_id").alias("edit_id"))
+    entered = first.join(present, ["user_id", "key"], "left_semi").select("edit_id", F.lit(True).alias("reached"))
+    nodes = chained.join(entered, "edit_id", "left").select("edit_id", "next", "reached", *columns)
+    while True:
+        nodes = cut_lineage(nodes)
+        going = nodes.where(F.col("next").isNotNull())
+        if going.isEmpty():
+            break
+        ahead = nodes.select(
+            F.col("edit_id").alias("next"), F.col("next").alias("__next"), *(F.col(c).alias(f"__{c}") for c in columns)
         )
-    if table == "products":
-        stores = t.stores.select(F.col("id").alias("location_id"), F.col("user_id").alias("__store_user"))
-        ch = ch.join(stores, "location_id", "left")
-        bad = bad.when(
-            (F.col("op") != "delete") & ~F.coalesce(F.col("__store_user") == F.col("user_id"), F.lit(False)),
-            F.lit("bad_store"),
+        visited = going.where("reached").select(F.col("next").alias("edit_id"), F.lit(True).alias("__reached")).distinct()
+        nodes = (
+            nodes.join(ahead, "next", "left").join(visited, "edit_id", "left")
+            .select("edit_id", F.col("__next").alias("next"), F.coalesce("reached", "__reached").alias("reached"),
+                    *(F.coalesce(f"__{c}", c).alias(c) for c in columns))
         )
-    ch = ch.withColumn("reason", bad)
-    ok = ch.filter(F.col("reason").isNull())
-    updates = ok.filter(F.col("op") == "update")
-    if rule == "keep_nulls":
-        aggs = [F.max_by(c, F.when(F.col(c).isNotNull(), F.col("change_id"))).alias("new_" + c) for c in cols]
-    else:
-        aggs = [F.max_by(F.struct(*cols), "change_id").alias("__last")]
-    patch = updates.groupBy("id").agg(*aggs, F.lit(True).alias("__updated"))
-    if rule != "keep_nulls":
-        patch = patch.select("id", "__updated", *[F.col("__last")[c].alias("new_" + c) for c in cols])
-    kept = current.join(ok.filter(F.col("op") == "delete").select("id"), "id", "left_anti").join(patch, "id", "left")
-
-    def value(c: str):
-        if c not in cols:
-            return F.col(c)
-        if rule == "keep_nulls" or (rule == "replace_keep_status" and c == "status"):
-            return F.coalesce(F.col("new_" + c), F.col(c))
-        return F.when(F.col("__updated").isNotNull(), F.col("new_" + c)).otherwise(F.col(c))
-
-    updated = kept.select(*[value(c).cast(current.schema[c].dataType).alias(c) for c in current.columns])
-    inserts = ok.filter(F.col("op") == "insert")
-    base = current.agg(F.max("id")).first()[0] or 0
-    numbered = number_rows(inserts, [], [F.col("change_id")], id_slice("change_id"), name="__n")
-    defaults = INSERT_DEFAULTS.get(table, {})
-    new_rows = numbered.select(
-        *[
-            (F.lit(base) + F.col("__n")).cast("bigint").alias("id") if c == "id"
-            else _insert_value(c, changes.columns, defaults).cast(current.schema[c].dataType).alias(c)
-            for c in current.columns
-        ]
+    patches = first.join(nodes.where("reached"), "edit_id").select("user_id", "key", *columns)
+    lost = edits.join(nodes.where("reached"), "edit_id", "left_anti")
+    reason = F.when(is_blank("old_email"), "blank_email").otherwise("unknown_customer")
+    return patches, lost.withColumn("reason", reason)
+
+
+def edit_customers(t: Tables, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Apply customer edits (edit_id, user_id, old_email, name, email, phone, address) in
+    edit_id order to every invoice of the merchant whose e-mail is old_email at that
+    moment, trimmed and case-insensitively. Given fields replace the stored ones.
+
+    An edit that gives a customer another one's e-mail merges the two, and later edits
+    find both there. Returns (invoices, refused edits with reason)."""
+    invoices = t.invoices.withColumn("key", norm("customer_email"))
+    patches, refused = follow_edits(edits, invoices.select("user_id", "key").distinct())
+    given = patches.select("user_id", "key", *(F.col(c).alias(f"__{c}") for c in PATCHED))
+    edited = invoices.join(given, ["user_id", "key"], "left").withColumns(
+        {column: F.coalesce(f"__{c}", column) for c, column in PATCHED.items()}
     )
-    refused = ch.filter(F.col("reason").isNotNull()).select("change_id", "op", "id", "user_id", "reason")
-    return updated.unionByName(new_rows), refused
+    return edited.select(t.invoices.columns), refused
+
+
+def rewrite_customers(t: Tables, edits: DataFrame) -> DataFrame:
+    """The invoices after :func:`edit_customers`."""
+    return edit_customers(t, edits)[0]
 
 
 # The ten feature modules, in display order.
@@ -368,46 +330,51 @@ DEFAULT_ON = ["Inbox", "Operations"]
 ANSWERED_MODULES = [m for m in ALL_MODULES if m not in ALWAYS_ON + DEFAULT_ON]
 
 
+def answered_flags(merchants: DataFrame, answers: DataFrame) -> DataFrame:
+    """Each merchant's flags before any toggle: user_id, module_name, is_active, since.
+
+    The last answers of a merchant count; ``since`` is their place in the feed, if they have one."""
+    ordered = answers if "toggle_id" in answers.columns else answers.withColumn("toggle_id", F.lit(None).cast("long"))
+    given = F.struct("toggle_id", "answers_json")
+    last = ordered.groupBy("user_id").agg(F.max(given).alias("last")).select(
+        "user_id", F.from_json("last.answers_json", "map<string,string>").alias("given"), F.lit(True).alias("answered"),
+        F.col("last.toggle_id").alias("since"),
+    )
+    said_yes = F.coalesce(F.col("given")[F.col("module_name")] == "yes", F.lit(False))
+    on = F.col("answered").isNull() | ~F.col("module_name").isin(ANSWERED_MODULES) | said_yes
+    modules = F.explode(F.array(*map(F.lit, ALL_MODULES))).alias("module_name")
+    every = merchants.select(F.col("id").alias("user_id"), modules).join(last, "user_id", "left")
+    return every.select("user_id", "module_name", on.alias("is_active"), "since")
+
+
 def module_flags(merchants: DataFrame, answers: DataFrame, toggles: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each merchant's ten feature flags from onboarding answers and toggles.
 
-    ``answers``: user_id, answers_json (an object of module name to answer).
-    A module answered exactly 'yes' is on, any other answer off; Overview and
-    Settings are always on and refuse toggles; Inbox and Operations start on.
-    A merchant without answers gets all ten on. ``toggles``: toggle_id,
-    user_id, module_name, is_active (NULL reads as false); the latest toggle
-    per module wins. Returns (user_id, module_name, is_active) and refused toggles.
+    ``answers``: user_id, answers_json (an object of module name to answer) and, if
+    merchants answer more than once, toggle_id. A module answered exactly 'yes' is on,
+    any other answer off; Overview and Settings are always on and refuse toggles; Inbox
+    and Operations start on. A merchant without answers gets all ten on. ``toggles``:
+    toggle_id, user_id, module_name, is_active (NULL reads as false); the latest toggle
+    per module wins. New answers reset all flags, so toggles before them no longer count.
+    Returns (user_id, module_name, is_active) and refused toggles.
     """
-    users = merchants.select(F.col("id").alias("user_id"))
-    parsed = answers.select("user_id", F.from_json("answers_json", "map<string,string>").alias("a"))
-    answered = parsed.select(
-        "user_id",
-        F.explode(
-            F.array(
-                *[F.struct(F.lit(m).alias("module_name"), F.coalesce(F.col("a")[m] == "yes", F.lit(False)).alias("is_active"))
-                  for m in ANSWERED_MODULES],
-                *[F.struct(F.lit(m).alias("module_name"), F.lit(True).alias("is_active")) for m in ALWAYS_ON + DEFAULT_ON],
-            )
-        ).alias("f"),
-    ).select("user_id", "f.*")
-    everything = users.join(answers.select("user_id"), "user_id", "left_anti").select(
-        "user_id", F.explode(F.array(*[F.lit(m) for m in ALL_MODULES])).alias("module_name"), F.lit(True).alias("is_active")
-    )
-    base = answered.unionByName(everything)
-    known = users.withColumn("__known", F.lit(True))
+    known = merchants.select(F.col("id").alias("user_id"), F.lit(True).alias("__known"))
     refused_rule = (
         F.when(F.col("__known").isNull(), F.lit("unknown_merchant"))
         .when(F.col("module_name").isin(ALWAYS_ON), F.lit("always_on"))
-        .when(~F.col("module_name").isin(ALL_MODULES), F.lit("unknown_module"))
+        .when(~F.coalesce(F.col("module_name").isin(ALL_MODULES), F.lit(False)), F.lit("unknown_module"))
     )
     judged = toggles.join(known, "user_id", "left").withColumn("reason", refused_rule).drop("__known")
     latest = (
         judged.filter(F.col("reason").isNull())
         .groupBy("user_id", "module_name")
-        .agg(F.max_by(F.coalesce("is_active", F.lit(False)), "toggle_id").alias("toggled"))
+        .agg(F.max(F.struct("toggle_id", F.coalesce("is_active", F.lit(False)).alias("is_active"))).alias("toggled"))
     )
-    flags = base.join(latest, ["user_id", "module_name"], "full_outer").select(
-        "user_id", "module_name", F.coalesce("toggled", "is_active").alias("is_active")
+    base = answered_flags(merchants, answers)
+    counts = F.col("since").isNull() | (F.col("toggled.toggle_id") > F.col("since"))
+    flags = base.join(latest, ["user_id", "module_name"], "left").select(
+        "user_id", "module_name",
+        F.when(counts & F.col("toggled").isNotNull(), F.col("toggled.is_active")).otherwise(F.col("is_active")).alias("is_active"),
     )
     return flags, judged.filter(F.col("reason").isNotNull())
 
@@ -447,28 +414,3 @@ def conform_legacy_extract(spark, extract: dict[str, DataFrame]) -> tuple[dict[s
         )
         report.append((name, added, False))
     return out, report
-
-
-def apply_all_changes(t: Tables, feeds: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Apply change feeds for several tables, then cascade accepted store and
-    product deletes: a deleted store takes its products, its invoices and
-    their lines; a deleted product takes its lines (invoice totals stay).
-
-    Returns the changed tables (including those the cascades touch) and all
-    refused changes with table_name."""
-    tables, refused = {}, None
-    for name, feed in feeds.items():
-        table, bad = apply_changes(t, name, feed)
-        tables[name] = table
-        bad = bad.withColumn("table_name", F.lit(name))
-        refused = bad if refused is None else refused.unionByName(bad)
-    after = t.replace(**tables)
-    for name, cascade in (("products", delete_products), ("stores", delete_stores)):
-        if name not in feeds:
-            continue
-        rejected = refused.filter(F.col("table_name") == name).select("change_id")
-        deletes = feeds[name].filter(F.col("op") == "delete").join(rejected, "change_id", "left_anti").select("id")
-        cascaded = cascade(after, deletes)
-        after = after.replace(**cascaded)
-        tables.update(cascaded)
-    return tables, refused

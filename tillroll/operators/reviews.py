@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.exprs import norm, scoped
+from tillroll.functions.exprs import is_blank, norm, scoped, strip_ws
 from tillroll.functions.ranking import hour_slice, rank_within
+from tillroll.operators.campaigns import append_with_ids
+from tillroll.session import cut_lineage
 from tillroll.sources.tables import Tables
 
 
@@ -85,6 +87,78 @@ def upsert_reviews(verified: DataFrame) -> DataFrame:
     )
 
 
+def judge_reviews(t: Tables, requests: DataFrame) -> DataFrame:
+    """Submitted reviews with their trimmed name, its key, their store and, if refused, why.
+
+    ``requests`` has change_id (the order), ts, user_id, location_id, customer_name,
+    rating and comment. A store that isn't given is that of the customer's first invoice.
+    """
+    buyers = (
+        t.invoices.select("user_id", norm("customer_name").alias("name_key"), "id", "location_id")
+        .where(F.col("name_key") != "")
+        .groupBy("user_id", "name_key")
+        # min_by would pass over a first invoice without a store.
+        .agg(F.min(F.struct("id", "location_id")).alias("first_sale"))
+    )
+    known = t.merchants.select(F.col("id").alias("user_id"), F.lit(True).alias("known"))
+    named = requests.withColumns({"customer_name": strip_ws("customer_name"), "name_key": norm("customer_name")})
+    reason = (
+        F.when(F.col("known").isNull(), "unknown_merchant")
+        .when(is_blank("customer_name"), "blank_name")
+        .when(~F.coalesce(F.col("rating").between(1, 5), F.lit(False)), "bad_rating")
+        .when(F.col("first_sale").isNull(), "no_purchase")
+    )
+    store = F.coalesce(_usable_store("location_id"), "first_sale.location_id")
+    return (
+        named.join(known, "user_id", "left")
+        .join(buyers, ["user_id", "name_key"], "left")
+        .withColumns({"reason": reason, "location_id": store})
+        .drop("known", "first_sale")
+    )
+
+
+def merge_reviews(t: Tables, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merge submitted reviews into the stored ones, in ``change_id`` order.
+
+    A merchant keeps one review per customer name: the lowest-id review under the
+    name takes the rating, comment and time of the last submission, the status 'New'
+    and the last store that one named; its id and spelling stay. A name without a
+    review gets a new one, with ids in the order in which names first appear.
+    Returns (reviews, refused submissions with reason).
+    """
+    judged = cut_lineage(judge_reviews(t, requests))
+    last = F.struct("rating", "comment", F.col("ts").alias("created_at"))
+    merged = (
+        judged.where(F.col("reason").isNull())
+        .groupBy("user_id", "name_key")
+        .agg(
+            F.min(F.struct("change_id", "customer_name")).alias("first"),
+            F.max_by(last, "change_id").alias("last"),
+            F.max_by("location_id", F.when(F.col("location_id").isNotNull(), F.col("change_id"))).alias("store"),
+        )
+    )
+    stored = (
+        t.store_reviews.select("user_id", norm("customer_name").alias("name_key"), "id")
+        .groupBy("user_id", "name_key")
+        .agg(F.min("id").alias("id"))
+    )
+    found = cut_lineage(merged.join(stored, ["user_id", "name_key"], "left"))
+    updates = found.where(F.col("id").isNotNull()).select("id", "last", "store")
+    new = append_with_ids(
+        t.store_reviews, found.where(F.col("id").isNull()).drop("id").withColumn("at", F.col("first.change_id")), ["at"]
+    ).select(
+        "id", "user_id", F.col("store").alias("location_id"), F.col("first.customer_name").alias("customer_name"),
+        "last.rating", "last.comment", F.lit("New").alias("status"), "last.created_at",
+    )
+    changed = F.col("last").isNotNull()
+    updated = t.store_reviews.join(updates, "id", "left").withColumns(
+        {c: F.when(changed, F.col("last")[c]).otherwise(F.col(c)) for c in ("rating", "comment", "created_at")}
+        | {"status": F.when(changed, "New").otherwise(F.col("status")), "location_id": F.coalesce("store", "location_id")}
+    )
+    refused = judged.where(F.col("reason").isNotNull())
+    return updated.select(t.store_reviews.columns).unionByName(new), refused
+
+
 def support_queue(messages: DataFrame, merchants: DataFrame) -> DataFrame:
     """Support requests from all merchants with the business name ('Unknown Shop'
     when missing) and an ISO time, newest first across the platform."""

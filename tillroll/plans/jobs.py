@@ -14,12 +14,15 @@ bookings are published exactly once. Each job returns its report
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+import inspect
+from collections.abc import Callable, Sequence
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import campaigns, checkout, maintenance
+from tillroll.functions import exprs, ranking
+from tillroll.operators import allocation, campaigns, changes, checkout, maintenance, reviews
 from tillroll.session import run_dir
 from tillroll.sources.schemas import ALL_TABLES, BASE_TABLES, FEEDS
 from tillroll.sources.snapshot import (
@@ -33,15 +36,23 @@ from tillroll.sources.snapshot import (
 from tillroll.sources.tables import load_tables, read_table, table_path
 
 
-#: Raise this with every change of what a job computes: results published
-#: under older rules are then computed again instead of being returned.
-RULES_VERSION = 2
+#: Stands for the code that decides what jobs compute: results published under other
+#: rules are computed again instead of being returned.
+RULES_VERSION = crc32(
+    "".join(
+        inspect.getsource(module)
+        for module in (exprs, ranking, allocation, campaigns, changes, checkout, maintenance, reviews)
+    ).encode()
+)
 
 
-def job_folder(spark: SparkSession, job: str, root: str, **parameters) -> str:
-    """The snapshot folder of ``job`` with ``parameters`` for the input under ``root``."""
+def job_folder(
+    spark: SparkSession, job: str, root: str, tables: Sequence[str] = ALL_TABLES, **parameters
+) -> str:
+    """The snapshot folder of ``job`` with ``parameters`` for the ``tables`` under ``root``."""
     settings = f"{RULES_VERSION} {sorted(parameters.items())}"
-    return run_dir(spark, job, hashlib.sha1(f"{snapshot_id(spark, root)} {settings}".encode()).hexdigest()[:16])
+    source = snapshot_id(spark, root, tables)
+    return run_dir(spark, job, hashlib.sha1(f"{source} {settings}".encode()).hexdigest()[:16])
 
 
 def publish_once(spark: SparkSession, folder: str, build: Callable[[], dict[str, DataFrame]]) -> str:
@@ -117,7 +128,7 @@ def build_segment_audiences_job(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
     new = campaigns.build_segment_audiences(t)
     numbered = campaigns.append_with_ids(
-        t.campaign_invitees, new, ["campaign_id", "customer_email"], campaigns.audience_slice()
+        t.campaign_invitees, new, ["campaign_id", "customer_email"]
     ).select("id", "campaign_id", "customer_email", "clicked", F.lit(None).cast("timestamp_ntz").alias("clicked_at"),
              "converted", F.lit(None).cast("bigint").alias("sale_id"))
     attempt = new_attempt(folder)
@@ -142,14 +153,14 @@ def read_tables_at(spark: SparkSession, folder: str, names) -> dict[str, DataFra
     return {n: spark.read.parquet(table_path(folder, n)) for n in names}
 
 
-def snapshot_id(spark: SparkSession, root: str) -> str:
-    """An id of the input under ``root``, from the path, length and time of every part file.
+def snapshot_id(spark: SparkSession, root: str, tables: Sequence[str] = ALL_TABLES) -> str:
+    """An id of the ``tables`` under ``root``, from the path, length and time of every part file.
 
     The files are looked up by Spark's tasks, which do not read their content."""
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", True)
-        .load([table_path(root, name) for name in ALL_TABLES])
+        .load([table_path(root, name) for name in tables])
     )
     marks = [F.xxhash64(F.lit(seed), "path", "length", "modificationTime").cast("decimal(38,0)") for seed in (1, 2)]
     found = files.agg(F.count(F.lit(1)), *(F.sum(mark) for mark in marks)).first()

@@ -77,7 +77,26 @@ SCHEMAS: dict[str, T.StructType] = {
     "promo_visits": _schema(
         ("request_id", LONG), ("ts", TS), ("campaign_id", LONG), ("email", STR),
     ),
+    "contact_messages": _schema(
+        ("id", LONG), ("user_id", LONG), ("category", STR), ("subject", STR), ("message", STR),
+        ("status", STR), ("created_at", TS),
+    ),
+    "back_office_requests": _schema(
+        ("request_id", LONG), ("ts", TS), ("user_id", LONG), ("kind", STR), ("answers_json", STR),
+        ("module_name", STR), ("is_active", BOOL), ("location_id", LONG), ("customer_name", STR),
+        ("rating", INT), ("comment", STR), ("sale_id", LONG), ("customer_email", STR),
+        ("customer_phone", STR), ("old_email", STR), ("name", STR), ("email", STR), ("phone", STR),
+        ("address", STR), ("table_name", STR), ("action", STR), ("store_id", LONG),
+        ("product_id", LONG), ("staff_id", LONG), ("expense_id", LONG), ("review_id", LONG),
+        ("campaign_id", LONG), ("manager", STR), ("sku", STR), ("stock", INT), ("price", MONEY),
+        ("buying_price", MONEY), ("role", STR), ("salary", MONEY), ("status", STR), ("category", STR),
+        ("amount", MONEY), ("description", STR),
+    ),
 }
+# Tables of an older extract lack the columns that were added since.
+_SINCE_ADDED = {"invoices": ["customer_address"], "campaigns": ["start_date", "end_date", "status"]}
+for _name, _columns in _SINCE_ADDED.items():
+    SCHEMAS[f"legacy_{_name}"] = T.StructType([f for f in SCHEMAS[_name].fields if f.name not in _columns])
 
 # The ten tables that hold the platform's state, parents before children.
 BASE_TABLES = [
@@ -89,3 +108,6 @@ BASE_TABLES = [
 FEEDS = ["checkout_requests", "promo_visits"]
 
 ALL_TABLES = BASE_TABLES + FEEDS
+
+# Tables that only some jobs read; a folder may lack them.
+OTHER_TABLES = ["contact_messages", "back_office_requests", "legacy_invoices", "legacy_campaigns"]
