@@ -1,12 +1,14 @@
 """Each stream equals its batch twin, also when files arrive late and the
 stream is stopped and restarted between files."""
 
+import os
 import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from tests.builders import bundle, day
 from tests.compare import spark_rows
 from tests.sequential_checkout import load, run as sequential_run
 from tillroll.plans import streams
@@ -89,6 +91,32 @@ def test_stream_checkout_serves_in_arrival_order(spark, request, where, tmp_path
     assert not diffs, list(diffs.items())[:5]
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 2, None])
+def test_stream_checkout_serves_file_by_file(spark, tmp_path, files_per_batch):
+    """Later files hold lower ids; however files are grouped, earlier ones are served first."""
+    base = bundle(
+        spark, merchants=[dict(id=1)], stores=[dict(id=1, user_id=1, name="s")],
+        products=[dict(id=1, user_id=1, location_id=1, name="p", stock=3, price=2)],
+    )
+    live = tmp_path / "live"
+    live.mkdir()
+    # The last file repeats two earlier requests, one of them refused.
+    for number, ids in enumerate([[10, 12], [5, 11], [1, 5, 12], [3]]):
+        rows = [dict(request_id=i, ts=day(-i), channel="till", user_id=1, location_id=1, items=[(1, 1)]) for i in ids]
+        part = bundle(spark, checkout_requests=rows).checkout_requests.coalesce(1)
+        part.write.parquet(str(tmp_path / f"{number}"))
+        file = next((tmp_path / f"{number}").glob("part-*"))
+        target = live / f"checkout_requests-{9 - number}.parquet"
+        shutil.copy(file, target)
+        os.utime(target, (1_700_000_000 + number, 1_700_000_000 + number))
+    out = checkout.run(
+        spark, str(live), base, str(tmp_path / "state"), str(tmp_path / "ck"), files_per_batch=files_per_batch
+    )
+    assert {r.request_id: r.verdict for r in out.collect()} == {
+        10: "accepted", 12: "accepted", 5: "accepted", 11: "no_stock", 1: "no_stock", 3: "no_stock"}
+    assert out.count() == 6
+
+
 def test_stream_jobs_resume_where_they_stopped(spark, sf_small, tmp_path, monkeypatch):
     """Each job, started again after new files came, reads only those and ends like one pass over all."""
     monkeypatch.setattr(checkout, "COMPACT_EVERY", 2)

@@ -1,15 +1,17 @@
 """Checkout served continuously: each micro-batch of requests is judged and
 booked against the stock left by earlier batches.
 
-Within the stream, stock goes to requests in arrival order: micro-batches
-in the order their files arrive, and ascending request_id inside a
-micro-batch (the feed records requests in request_id order). A late request
-is therefore served with the stock left when it arrives. A request_id seen before is dropped by the stream's own
-de-duplication state. Every micro-batch publishes one folder
-``batch_id=N`` with its verdicts and its deltas (new invoices and lines,
-changed stock and invitee rows, refused requests) plus the id counters the
-next batch continues from; a batch whose folder is already published is
-skipped, so a replay after a restart changes nothing, and a batch that
+Stock goes to requests in arrival order: file by file as they came, and ascending
+request_id within a file. So it makes no difference how Spark groups files into
+micro-batches, and a late request is served with the stock left when it arrives.
+Of a request delivered more than once the earliest copy counts; copies of requests
+in earlier batches are found in the published verdicts, of which Spark only reads
+the parts that hold ids like those of the batch.
+
+Every micro-batch publishes one folder ``batch_id=N`` with its verdicts and its
+deltas (new invoices and lines, changed stock and invitee rows, refused requests)
+plus the id counters the next batch continues from; a batch whose folder is already
+published is skipped, so a replay after a restart changes nothing, and a batch that
 never committed is written afresh as a new attempt.
 """
 
@@ -18,12 +20,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.ranking import number_in_order
 from tillroll.operators.checkout import book_checkout, judge_checkout
+from tillroll.session import cut_lineage
 from tillroll.sources.snapshot import commit, new_attempt, published_path, settled_all_in, settled_in
 from tillroll.sources.tables import Tables, table_path
 from tillroll.streaming import published_batches, read_stream, run_to_end
 
+#: Checkout orders a batch by request_id, which stands for the place in the batch here.
 ARRIVAL = ("request_id",)
+#: When and as which file a request arrived.
+FILE = "__file"
 #: Tables whose changed rows later batches build on.
 CARRIED = ("products", "campaign_invitees")
 #: Every so many batches, one also writes all rows changed so far, so that the
@@ -67,6 +74,18 @@ def state_before(spark: SparkSession, base: Tables, state: str, batch_id: int) -
     return tables, (counters["last_invoice_id"], counters["last_line_id"])
 
 
+def new_requests(spark: SparkSession, batch: DataFrame, state: str, batch_id: int) -> DataFrame:
+    """The batch's requests that no earlier batch held, each once, with their ``place`` in arrival order."""
+    copies = batch.groupBy("request_id").agg(F.min_by(F.struct(*batch.columns), FILE).alias("row"))
+    requests = cut_lineage(copies.select("row.*"))
+    lowest, highest = requests.agg(F.min("request_id"), F.max("request_id")).first()
+    done = [table_path(path, "verdicts") for b, path in published_batches(spark, state) if b < batch_id]
+    if done and lowest is not None:
+        seen = spark.read.parquet(*done).where(F.col("request_id").between(lowest, highest))
+        requests = requests.join(seen, "request_id", "left_anti")
+    return number_in_order(requests, [F.col(FILE), F.col("request_id")], "place").drop(FILE)
+
+
 def batch_handler(base: Tables, state: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -76,11 +95,21 @@ def batch_handler(base: Tables, state: str):
         tables, counters = state_before(spark, base, state, batch_id)
         if counters is None:
             counters = (base.invoices.agg(F.max("id")).first()[0] or 0, base.invoice_lines.agg(F.max("id")).first()[0] or 0)
-        judged, lines, remaining = judge_checkout(tables, ARRIVAL, batch)
+        requests = new_requests(spark, batch, state, batch_id)
+        ids = requests.select("place", F.col("request_id").alias("__id"))
+
+        def with_ids(rows: DataFrame) -> DataFrame:
+            named = rows.join(ids, rows["request_id"] == ids["place"])
+            return named.withColumn("request_id", F.col("__id")).select(rows.columns)
+
+        by_place = requests.withColumn("request_id", F.col("place")).drop("place")
+        judged, lines, remaining = judge_checkout(tables, ARRIVAL, by_place)
         booked = book_checkout(tables, judged, lines, remaining, ARRIVAL, first_ids=counters)
+        booked["refused"] = with_ids(booked["refused"])
         attempt = new_attempt(folder)
         settle = settled_in(spark, attempt)
-        settle("verdicts", judged.select("request_id", "channel", "verdict", "amount"))
+        verdicts = with_ids(judged.select("request_id", "channel", "verdict", "amount"))
+        settle("verdicts", verdicts.sortWithinPartitions("request_id"))
         written = settled_all_in(spark, attempt)(booked)
         if _is_compacted(batch_id):
             done = [(b, path) for b, path in published_batches(spark, state) if b < batch_id]
@@ -98,7 +127,8 @@ def batch_handler(base: Tables, state: str):
 
 def start(spark: SparkSession, source: str, base: Tables, state: str, checkpoint: str,
           pattern: str | None = None, files_per_batch: int | None = None):
-    stream = read_stream(spark, source, "checkout_requests", pattern, files_per_batch).dropDuplicates(["request_id"])
+    arrived = F.struct("_metadata.file_modification_time", "_metadata.file_path").alias(FILE)
+    stream = read_stream(spark, source, "checkout_requests", pattern, files_per_batch).select("*", arrived)
     return (
         stream.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(batch_handler(base, state))
