@@ -90,6 +90,21 @@ def test_snapshot_rerun_is_stable_and_schema_is_enforced(spark, sf_small, tmp_pa
         read_table(spark, str(bad), "merchants", strict=True)
 
 
+def test_one_deviating_part_file_fails_the_load(spark, sf_small, tmp_path):
+    rows = pq.read_table(f"{sf_small}/stores.parquet")
+    parts = {"fine": rows, "narrow": rows.set_column(0, "id", rows["id"].cast(pa.int32())), "lacking": rows.drop(["manager"])}
+    for deviating in ("narrow", "lacking", None):
+        folder = tmp_path / f"{deviating}" / "stores.parquet"
+        folder.mkdir(parents=True)
+        for number, part in enumerate(["fine", "fine", deviating or "fine", "fine"]):
+            pq.write_table(parts[part], folder / f"part {number}.parquet")
+        if deviating:
+            with pytest.raises(SchemaMismatch, match="part 2"):
+                read_table(spark, str(folder.parent), "stores", strict=True)
+        else:
+            assert read_table(spark, str(folder.parent), "stores", strict=True).count() == 4 * rows.num_rows
+
+
 def test_snapshot_resumes_after_a_stop_midway(spark, sf_small):
     folder = jobs.job_folder(spark, "snapshots", sf_small)
     if published_path(spark, folder) is None:

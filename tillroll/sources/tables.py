@@ -6,6 +6,9 @@ files), which is both how extracts arrive and how snapshots are published.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.sources.schemas import ALL_TABLES, SCHEMAS
@@ -34,20 +37,31 @@ def _same_types(found, declared) -> list[str]:
     return problems
 
 
+def check_schema(spark: SparkSession, path: str, name: str, at_once: int = 16) -> None:
+    """Raise :class:`SchemaMismatch` if any file of a stored table deviates from its declared schema.
+
+    Merging the files' schemas would hide a column that only some of them lack, so each is
+    read by itself, by Spark's tasks, ``at_once`` of them at the same time."""
+    declared = SCHEMAS[name]
+    files = [unquote(f) for f in spark.read.schema(declared).parquet(path).inputFiles()]
+    with ThreadPoolExecutor(at_once) as pool:
+        schemas = pool.map(lambda file: spark.read.parquet(file).schema, files)
+        for file, found in zip(files, schemas, strict=True):
+            if problems := _same_types(found, declared):
+                raise SchemaMismatch(f"{name}: {file}: " + "; ".join(problems))
+
+
 def read_table(spark: SparkSession, root: str, name: str, strict: bool = False) -> DataFrame:
     """Read one table under its declared schema.
 
-    With ``strict`` the stored file schema is compared with the declared one
-    first and any difference raises :class:`SchemaMismatch` instead of being
+    With ``strict`` the schema of every stored file is compared with the declared
+    one first and any difference raises :class:`SchemaMismatch` instead of being
     coerced. Otherwise the declared schema is imposed without inference.
     """
     declared = SCHEMAS[name]
     path = table_path(root, name)
     if strict:
-        found = spark.read.parquet(path).schema
-        problems = _same_types(found, declared)
-        if problems:
-            raise SchemaMismatch(f"{name}: " + "; ".join(problems))
+        check_schema(spark, path, name)
     return spark.read.schema(declared).parquet(path)
 
 
