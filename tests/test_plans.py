@@ -63,3 +63,17 @@ def test_date_bounds_reach_the_scan(plans):
 def test_scans_read_only_needed_columns(plans):
     schema = re.findall(r"expenses\.parquet\][^\n]*ReadSchema: (struct<[^\n]*)", plans["expense_breakdown"])
     assert schema and "description" not in schema[0]
+
+
+# How often each report reads the lines and the products: once for what it shows of them.
+READS = {
+    "top_products": (1, 1), "product_performance": (2, 1), "customer_profiles": (1, 1), "top_customers": (1, 1),
+    "customer_directory": (1, 0), "last_product": (1, 0), "customer_segments": (1, 0), "marketing_kpis": (1, 1),
+}
+
+
+@pytest.mark.parametrize("name", READS)
+def test_lines_and_products_are_read_no_more_than_needed(plans, name):
+    tree = plans[name].split("+- == Initial Plan ==")[0]
+    reads = tuple(len(re.findall(rf"FileScan parquet [^\n]*{table}\.parquet", tree)) for table in ("invoice_lines", "products"))
+    assert reads == READS[name]

@@ -46,21 +46,16 @@ from tillroll.sources.tables import Tables
 CAMPAIGN_ENTRY = "struct<campaign_name:string,coupon_code:string,clicked:boolean,converted:boolean>"
 
 
-def invoice_rollup(lines: DataFrame) -> DataFrame:
-    """One row per invoice with lines: units, gross profit, line count, and the
-    item names on its lowest- and highest-id lines."""
-    return lines.groupBy("sale_id").agg(
+def _invoices_with_rollup(t: Tables, invoices: DataFrame) -> DataFrame:
+    """The invoices with their units, line count, and the item names on their lowest-
+    and highest-id lines. Cost and profit would need the products as well."""
+    roll = t.invoice_lines.groupBy(F.col("sale_id").alias("id")).agg(
         F.sum(F.coalesce("quantity", F.lit(0))).cast("bigint").alias("qty"),
-        F.sum("profit").alias("profit"),
         F.count(F.lit(1)).alias("n_lines"),
-        F.min_by("item_name", "line_id").alias("first_item"),
-        F.max_by("item_name", "line_id").alias("last_item"),
+        F.min_by("item_name", "id").alias("first_item"),
+        F.max_by("item_name", "id").alias("last_item"),
     )
-
-
-def _invoices_with_rollup(t: Tables, invoices: DataFrame) -> DataFrame:
-    roll = invoice_rollup(priced_lines(t, invoices))
-    return invoices.join(roll, invoices["id"] == roll["sale_id"], "left").drop("sale_id")
+    return invoices.join(roll, "id", "left")
 
 
 def customer_profiles(t: Tables, location_id: int | None = None, per_store: bool = False) -> DataFrame:
@@ -76,26 +71,26 @@ def customer_profiles(t: Tables, location_id: int | None = None, per_store: bool
     group = ["user_id", "location_id"] if per_store else ["user_id"]
     if per_store:
         inv = inv.filter(F.col("location_id").isNotNull())
-    inv = inv.withColumn("customer_key", guest_key())
-    rows = _invoices_with_rollup(t, inv)
     first = F.min_by(F.struct("customer_name", "customer_email", "customer_phone"), "id")
-    agg = rows.groupBy(*group, "customer_key").agg(
+    agg = inv.groupBy(*group, guest_key().alias("customer_key")).agg(
         first.alias("first"),
         F.min("id").alias("first_id"),
         F.sum("amount").alias("total_spend"),
-        F.sum(F.coalesce("qty", F.lit(0))).alias("total_qty"),
-        F.sum(F.coalesce("profit", zero_money())).alias("total_profit"),
         F.count(F.lit(1)).alias("purchases_count"),
         F.max("timestamp").alias("last_purchased"),
     )
-    sale_keys = inv.select(F.col("id").alias("sale_id"), *group, "customer_key")
+    # Per product first: a customer with very many purchases is then a short list.
+    buyer = guest_key("customer_email", "sale_id").alias("customer_key")
     bought = (
-        t.invoice_lines.select("sale_id", "product_id")
-        .join(sale_keys, "sale_id")
-        .select(*group, "customer_key", "product_id")
-        .distinct()
+        priced_lines(t, inv)
+        .groupBy(*group, buyer, "product_id")
+        .agg(F.sum(F.coalesce("quantity", F.lit(0))).alias("qty"), F.sum("profit").alias("profit"))
         .groupBy(*group, "customer_key")
-        .agg(F.array_sort(F.collect_list("product_id")).alias("products"))
+        .agg(
+            F.sum("qty").alias("total_qty"),
+            F.sum("profit").alias("total_profit"),
+            F.array_sort(F.collect_list("product_id")).alias("products"),
+        )
     )
     out = agg.join(bought, [*group, "customer_key"], "left")
     return out.select(
@@ -104,8 +99,8 @@ def customer_profiles(t: Tables, location_id: int | None = None, per_store: bool
         or_default("first.customer_email", NOT_AVAILABLE).alias("email"),
         or_default("first.customer_phone", NOT_AVAILABLE).alias("phone"),
         money("total_spend").alias("total_spend"),
-        F.col("total_qty").cast("bigint").alias("total_qty"),
-        money("total_profit").alias("total_profit"),
+        F.coalesce("total_qty", F.lit(0)).cast("bigint").alias("total_qty"),
+        money(F.coalesce("total_profit", zero_money())).alias("total_profit"),
         F.col("purchases_count").cast("bigint").alias("purchases_count"),
         "last_purchased",
         F.coalesce("products", F.array().cast("array<bigint>")).alias("products"),
@@ -114,12 +109,9 @@ def customer_profiles(t: Tables, location_id: int | None = None, per_store: bool
 
 
 def _marketing_header(t: Tables, inv: DataFrame, group: list[str]) -> DataFrame:
-    rows = _invoices_with_rollup(t, inv)
-    base = rows.groupBy(*group).agg(
-        F.sum("amount").alias("spend"),
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.coalesce("profit", zero_money())).alias("profit"),
-    )
+    sales = inv.groupBy(*group).agg(F.sum("amount").alias("spend"), F.count(F.lit(1)).alias("n"))
+    profits = priced_lines(t, inv).groupBy(*group).agg(F.sum("profit").alias("profit"))
+    base = sales.join(profits, group, "left")
     with_email = (
         inv.select(*group, email_key().alias("k"))
         .filter(F.col("k").isNotNull())

@@ -25,12 +25,11 @@ def cost_lookup(products: DataFrame) -> DataFrame:
     )
 
 
-def priced_lines(t: Tables, invoices: DataFrame | None = None) -> DataFrame:
-    """Invoice lines with their invoice's merchant, store and customer, and the
-    line's gross profit at current cost.
+def sold_lines(t: Tables, invoices: DataFrame | None = None) -> DataFrame:
+    """Invoice lines with their invoice's merchant, store and customer.
 
     Columns: line_id, sale_id, user_id, location_id, customer_email,
-    product_id, quantity, amount, item_name, unit_cost, profit.
+    product_id, quantity, amount, item_name.
     """
     inv = (t.invoices if invoices is None else invoices).select(
         F.col("id").alias("sale_id"), "user_id", "location_id", "customer_email"
@@ -38,7 +37,12 @@ def priced_lines(t: Tables, invoices: DataFrame | None = None) -> DataFrame:
     lines = t.invoice_lines.select(
         F.col("id").alias("line_id"), "sale_id", "product_id", "quantity", "amount", "item_name"
     )
-    joined = lines.join(inv, "sale_id").join(cost_lookup(t.products), ["user_id", "product_id"], "left")
+    return lines.join(inv, "sale_id")
+
+
+def priced_lines(t: Tables, invoices: DataFrame | None = None) -> DataFrame:
+    """:func:`sold_lines` with unit_cost and the gross profit at current cost."""
+    joined = sold_lines(t, invoices).join(cost_lookup(t.products), ["user_id", "product_id"], "left")
     unit_cost = F.coalesce("unit_cost", zero_money())
     profit = money(F.col("amount") - unit_cost * F.coalesce("quantity", F.lit(0)))
     return joined.withColumn("unit_cost", unit_cost).withColumn("profit", profit)
@@ -56,22 +60,23 @@ def _first_line():
 
 
 def sold_by_product(lines: DataFrame, group: tuple[str, ...] = ("user_id",)) -> DataFrame:
-    """Units, gross revenue, profit and first line per (merchant, product id),
-    or per ``group`` and product id."""
+    """Units, gross revenue and first line per (merchant, product id), or per ``group``
+    and product id; of priced lines also their profit."""
+    profit = [F.sum("profit").alias("profit")] if "profit" in lines.columns else []
     return lines.groupBy(*group, "product_id").agg(
         F.sum(F.coalesce("quantity", F.lit(0))).cast("bigint").alias("units"),
         F.sum("amount").alias("revenue"),
-        F.sum("profit").alias("profit"),
+        *profit,
         F.min(_first_line()).alias("first_line"),
         F.min_by("item_name", _first_line()).alias("first_item"),
     )
 
 
-def product_performance(t: Tables) -> DataFrame:
+def _performance(t: Tables) -> DataFrame:
     """Every catalogue product (sold or not) and every sold product missing from
-    the merchant's catalogue, with units, gross revenue and merchant total units."""
+    the merchant's catalogue, with units and gross revenue."""
     inv = scoped(t.invoices, t.merchants)
-    sold = sold_by_product(priced_lines(t, inv))
+    sold = sold_by_product(sold_lines(t, inv))
     catalogue = scoped(t.products, t.merchants).select(
         "user_id", F.col("id").alias("product_id"), F.lit(True).alias("in_catalogue"),
         F.col("name").alias("cat_name"), F.col("sku").alias("cat_sku"),
@@ -79,7 +84,7 @@ def product_performance(t: Tables) -> DataFrame:
     )
     rows = catalogue.join(sold, ["user_id", "product_id"], "full_outer")
     in_cat = F.coalesce("in_catalogue", F.lit(False))
-    out = rows.select(
+    return rows.select(
         "user_id", "product_id", in_cat.alias("in_catalogue"),
         F.when(in_cat, F.col("cat_name")).otherwise(F.col("first_item")).alias("name"),
         F.when(in_cat, or_default("cat_sku", NOT_AVAILABLE)).otherwise(F.lit(NOT_AVAILABLE)).alias("sku"),
@@ -89,14 +94,21 @@ def product_performance(t: Tables) -> DataFrame:
         money(F.coalesce("revenue", zero_money())).alias("revenue"),
         F.col("first_line"),
     )
-    totals = out.groupBy("user_id").agg(F.sum("units").cast("bigint").alias("merchant_units"))
-    return out.join(totals, "user_id")
+
+
+def product_performance(t: Tables) -> DataFrame:
+    """Every product of a merchant's catalogue or sales with units, gross revenue and
+    the merchant's total units."""
+    lines = sold_lines(t, scoped(t.invoices, t.merchants))
+    totals = lines.groupBy("user_id").agg(F.sum("quantity").alias("merchant_units"))
+    units = F.coalesce("merchant_units", F.lit(0)).cast("bigint")
+    return _performance(t).join(totals, "user_id", "left").withColumn("merchant_units", units)
 
 
 def top_products(t: Tables, k: int = 5) -> DataFrame:
     """Each merchant's ``k`` products with most units; unsold catalogue products
     fill the list. Ties: catalogue products by id, then missing ones by first sale."""
-    perf = product_performance(t)
+    perf = _performance(t)
     order = [
         F.col("units").desc(),
         F.when(F.col("in_catalogue"), 0).otherwise(1),
