@@ -46,16 +46,19 @@ from tillroll.sources.tables import Tables
 CAMPAIGN_ENTRY = "struct<campaign_name:string,coupon_code:string,clicked:boolean,converted:boolean>"
 
 
-def _invoices_with_rollup(t: Tables, invoices: DataFrame) -> DataFrame:
-    """The invoices with their units, line count, and the item names on their lowest-
+def invoice_rollup(t: Tables) -> DataFrame:
+    """One row per invoice with lines: units, line count, and the item names on its lowest-
     and highest-id lines. Cost and profit would need the products as well."""
-    roll = t.invoice_lines.groupBy(F.col("sale_id").alias("id")).agg(
+    return t.invoice_lines.groupBy(F.col("sale_id").alias("id")).agg(
         F.sum(F.coalesce("quantity", F.lit(0))).cast("bigint").alias("qty"),
         F.count(F.lit(1)).alias("n_lines"),
         F.min_by("item_name", "id").alias("first_item"),
         F.max_by("item_name", "id").alias("last_item"),
     )
-    return invoices.join(roll, "id", "left")
+
+
+def _invoices_with_rollup(t: Tables, invoices: DataFrame) -> DataFrame:
+    return invoices.join(invoice_rollup(t), "id", "left")
 
 
 def customer_profiles(t: Tables, location_id: int | None = None, per_store: bool = False) -> DataFrame:

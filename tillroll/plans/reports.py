@@ -219,7 +219,7 @@ def nightly_report_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     """
     t = load_tables(spark, root)
     lines = products.priced_lines(t, scoped(t.invoices, t.merchants))
-    shared = [lines, customers.invoice_rollup(lines)]
+    shared = [lines, customers.invoice_rollup(t)]
     for df in shared:
         df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
