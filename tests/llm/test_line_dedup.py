@@ -19,14 +19,17 @@ def expected(texts, min_words):
         ((doc, i), spaced_words(line))
         for doc, text in texts.items()
         for i, line in enumerate((text or "").split("\n"))
-        if len(spaced_words(line)) >= min_words
+        if spaced_words(line)
     ]
     first = {}
     for place, words in sorted(lines):
         first.setdefault(tuple(words), place)
     gone = set()
     for place, words in lines:
-        earlier = [p for other, p in first.items() if p < place and within_one_edit(list(other), words)]
+        earlier = [
+            p for other, p in first.items()
+            if p < place and min(len(other), len(words)) >= min_words and within_one_edit(list(other), words)
+        ]
         if first[tuple(words)] != place or earlier:
             gone.add(place)
     return gone

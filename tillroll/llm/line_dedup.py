@@ -12,8 +12,8 @@ have a partner do it: one edit leaves the first or the last half of a line as it
 was, and most lines share neither half with another line.
 
 Lines are compared by their words, whatever the white space between them. Lines
-of fewer than ``min_words`` words are never removed, nor are lines of rows
-without a doc_id or a text. Repeated rows lose the same lines, and do not count
+of fewer than ``min_words`` words only repeat exact copies and are never removed;
+lines without a word, and those of rows without a doc_id or a text, repeat nothing. Repeated rows lose the same lines, and do not count
 as earlier copies of each other.
 """
 
@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.columns import beside, spaced_words
+from tillroll.llm.id_filter import mark_listed
 from tillroll.session import cut_lineage
 
 #: Hashes of the two parts of a line; together they stand for the whole line.
@@ -43,11 +44,12 @@ def _parts(words: Column) -> Column:
         first(low).alias("head"),
         last(high).alias("tail"),
         F.when(low < high, F.array(first(high), last(low))).alias("others"),
+        n.alias("n_words"),
     )
 
 
 def hashed_lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """Place and hashed parts of every line that is long enough."""
+    """Place and hashed parts of every line that has enough words."""
     words = F.transform(F.split("text", "\n"), spaced_words)
     hashed = F.transform(words, lambda w: F.when(F.size(w) >= min_words, _parts(w)))
     placed = docs.select("doc_id", F.posexplode_outer(hashed).alias("line", "found"))
@@ -58,10 +60,12 @@ def hashed_lines(docs: DataFrame, min_words: int) -> DataFrame:
 
 def _variants(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """Keys of the lines at ``place``, each without the word ``gone`` (-1: with all words)."""
-    wanted = lines.groupBy(F.col("place.doc_id").alias("doc_id")).agg(
-        F.collect_set("place.line").alias("wanted")
+    wanted = cut_lineage(
+        lines.groupBy(F.col("place.doc_id").alias("doc_id")).agg(F.collect_set("place.line").alias("wanted"))
     )
-    picked = docs.join(wanted, "doc_id").select(
+    # Most documents have no such line: their texts needn't leave the place where they are read.
+    some = mark_listed(docs, F.col("doc_id"), wanted).where("listed").drop("listed")
+    picked = some.join(wanted, "doc_id").select(
         "doc_id", F.split("text", "\n").alias("lines"), F.explode("wanted").alias("line")
     )
     words = picked.select(
@@ -103,24 +107,25 @@ def _near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     )
 
 
-def repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
-    """The lines to remove: doc_id, line (from 0), kept_doc_id, kept_line and exact.
+def repeated_lines(docs: DataFrame, min_words: int = 5, shortest_copy: int = 1) -> DataFrame:
+    """The lines that repeat an earlier one: doc_id, line (from 0), kept_doc_id, kept_line and exact.
 
     The last three name the earlier line that stands for it, and whether that
-    one has the same words.
+    one has the same words. Exact copies have ``shortest_copy`` words or more,
+    near ones ``min_words``.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    lines = hashed_lines(docs, min_words)
-    distinct = cut_lineage(
-        lines.groupBy(*LINE).agg(F.min("place").alias("place"), F.first("others").alias("others"))
-    )
+    lines = hashed_lines(docs, min(shortest_copy, min_words))
+    others = F.first(F.struct("others", "n_words")).alias("rest")
+    distinct = cut_lineage(lines.groupBy(*LINE).agg(F.min("place").alias("place"), others))
     copies = (
         lines.select("place", *LINE)
         .join(distinct.select(*LINE, F.col("place").alias("kept")), LINE)
         .where("kept < place")
         .select("place", "kept", F.lit(True).alias("exact"))
     )
-    near = _near_lines(docs, distinct).select("place", "kept", F.lit(False).alias("exact"))
+    long_enough = distinct.where(F.col("rest.n_words") >= min_words).select(*LINE, "place", "rest.others")
+    near = _near_lines(docs, long_enough).select("place", "kept", F.lit(False).alias("exact"))
     return copies.union(near).select(
         "place.doc_id",
         "place.line",
@@ -135,7 +140,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
 
     Documents that had no words to begin with stay as they are.
     """
-    gone = repeated_lines(docs, min_words).groupBy(F.col("doc_id").alias("id")).agg(
+    gone = repeated_lines(docs, min_words, shortest_copy=min_words).groupBy(F.col("doc_id").alias("id")).agg(
         F.collect_set("line").alias("gone")
     )
     joined = beside(docs, doc_id=F.col("doc_id")).join(gone, F.col("doc_id") == F.col("id"), "left")
