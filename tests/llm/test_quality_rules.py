@@ -41,6 +41,9 @@ def test_statistics_equal_a_plain_count(spark):
         ("BUY!!! NOW!!! $$$ ###", True),
         ("News | Sport | Weather | Travel", True),
         ("About us", True),
+        ("Home About us Contact us Jobs", True),
+        ("Home cooking for beginners", False),
+        ("She walked home", False),
         ("© 2020 Example. All rights reserved.", True),
         (sentence(30) + " The island is reached by ships powered by steam. " + sentence(30, 1), False),
         (

@@ -135,27 +135,31 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, shortest_copy: int = 1)
     )
 
 
-def drop_repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
-    """The documents without repeated lines; those left without any word are dropped.
+def drop_repeated_lines(docs: DataFrame, min_words: int = 5, least_left: float = 0.5) -> DataFrame:
+    """The documents without repeated lines.
 
-    Documents that had no words to begin with stay as they are.
+    A document that keeps less than ``least_left`` of its words is mostly a copy of
+    others; what is left of it would be a stump, so it is dropped whole. Documents
+    that had no words to begin with stay as they are.
     """
-    gone = repeated_lines(docs, min_words, shortest_copy=min_words).groupBy(F.col("doc_id").alias("id")).agg(
-        F.collect_set("line").alias("gone")
+    repeated = repeated_lines(docs, min_words, shortest_copy=min_words)
+    gone = cut_lineage(
+        repeated.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("line").alias("gone"))
     )
-    joined = beside(docs, doc_id=F.col("doc_id")).join(gone, F.col("doc_id") == F.col("id"), "left")
+    marked = mark_listed(
+        beside(docs, doc_id=F.col("doc_id")), F.col("doc_id"), gone.select(F.col("id").alias("doc_id"))
+    )
+    joined = marked.where("listed").join(gone, F.col("doc_id") == F.col("id"), "left")
     lines = F.split("row.text", "\n")
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))
     shorter = joined.withColumn("lines", lines).select(
         "row", "gone", F.array_join(F.transform(left, lambda i: F.get("lines", i)), "\n").alias("left")
     )
-    kept = shorter.where("gone is null or left rlike '[^\\\\x20\\\\x09-\\\\x0D]'")
-    return kept.select(
-        *(
-            (F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.col("left")))
-            .alias(name)
-            if name == "text"
-            else F.col("row")[name].alias(name)
-            for name in docs.columns
-        )
+    n_left, n_words = F.size(spaced_words(F.col("left"))), F.size(spaced_words(F.col("row.text")))
+    kept = shorter.where(F.col("gone").isNull() | ((n_left > 0) & (n_left >= least_left * n_words)))
+    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.col("left"))
+    changed = kept.select(
+        *(text.alias(name) if name == "text" else F.col("row")[name].alias(name) for name in docs.columns)
     )
+    untouched = marked.where("not listed").select(*(F.col("row")[name].alias(name) for name in docs.columns))
+    return untouched.union(changed)

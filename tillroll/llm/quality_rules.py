@@ -57,22 +57,24 @@ BOILERPLATE = (
 
 
 def line_fails(
-    line: Column, max_punctuation: float = 0.17, max_navigation_words: int = 12, max_notice_words: int = 20
+    line: Column, max_punctuation: float = 0.17, min_navigation: float = 0.5, max_notice_words: int = 20
 ) -> Column:
     """Whether a line with words breaks a rule; lines without words never do.
 
-    A line is a notice if it holds a phrase of one for every ``max_notice_words`` words.
+    A line is navigation if at least ``min_navigation`` of its words belong to such phrases,
+    and a notice if it holds a phrase of one for every ``max_notice_words`` words.
     """
     marks = F.length(line) - F.length(F.regexp_replace(line, PUNCTUATION, ""))
     n_words = F.size(F.split(F.trim(line), SPACES))
     bars = F.size(F.split(line, MENU_BAR)) - 1
     pattern = lambda phrases: r"(?i)\b(" + "|".join(phrases) + r")\b"
     any_of = lambda phrases: line.rlike(pattern(phrases))
+    other_words = F.size(spaced_words(F.regexp_replace(line, pattern(NAVIGATION), " ")))
     notices = F.regexp_count(line, F.lit(pattern(BOILERPLATE)))
     return (
         (marks > F.greatest(F.length(line) * F.lit(max_punctuation), F.lit(1)))
         | line.rlike(MENU_BAR) & (bars >= 2) & (bars * 5 >= n_words)
-        | any_of(NAVIGATION) & ~line.rlike(r"[.!?]\s*$") & (n_words <= max_navigation_words)
+        | any_of(NAVIGATION) & ~line.rlike(r"[.!?]\s*$") & (other_words <= (1 - min_navigation) * n_words)
         | any_of(BOILERPLATE) & (notices * max_notice_words >= n_words)
     )
 
