@@ -17,14 +17,19 @@ from tillroll.llm import byte_bpe, decontaminate, line_dedup, quality_rules, sim
 from tillroll.session import run_dir
 
 
+def measured(docs: DataFrame) -> DataFrame:
+    """The documents with n_chars as their texts are now."""
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop bad lines, and documents that break the quality rules."""
-    return quality_rules.clean_documents(docs)
+    return measured(quality_rules.clean_documents(docs))
 
 
 def lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that repeat an earlier line."""
-    return line_dedup.drop_repeated_lines(docs)
+    """Drop lines that repeat an earlier line, and documents that mostly consist of such lines."""
+    return measured(line_dedup.drop_repeated_lines(docs))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
