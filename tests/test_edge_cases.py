@@ -182,3 +182,14 @@ def test_voided_converted_sale_stays_converted_and_upper_case_sales_count_as_new
     rows = {r.id: r for r in campaigns.campaign_attribution(after).collect()}
     assert (rows[1].converted, rows[1].customer_name, rows[1].items, rows[1].sale_amount) == (True, "N/A", "N/A", D("0.00"))
     assert rows[2].is_new_customer is True
+
+
+def test_a_till_sale_without_an_email_converts_nobody(spark):
+    sales = spark.createDataFrame(
+        [(1, 1, "walkin@example.com", "till", 11), (2, 1, "buyer@mail.test", "till", 12)],
+        "request_id long, campaign_id long, customer_email string, channel string, sale_id long",
+    ).selectExpr("*", "timestamp_ntz'2025-12-01 10:00:00' AS ts")
+    t = bundle(spark, campaign_invitees=[dict(id=7, campaign_id=1, customer_email="walkin@example.com"),
+                                         dict(id=8, campaign_id=1, customer_email="buyer@mail.test")])
+    got = {r.id: (r.converted, r.sale_id) for r in checkout.record_conversions(t.campaign_invitees, sales).collect()}
+    assert got == {7: (None, None), 8: (True, 12)}

@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tests.builders import AS_OF, bundle, day
-from tillroll.operators import campaigns, checkout, customers, finance, listings, maintenance
+from tillroll.operators import changes, campaigns, checkout, customers, finance, listings, maintenance
 from tillroll.sources.snapshot import overlay
 
 D = Decimal
@@ -35,11 +35,11 @@ def test_operations_day(spark):
     )
     for feed in ([(1, "insert", 1, None, "Sam", "clerk", D("4500"), None, None, None)],
                  [(2, "update", 1, 1, "Sam", "clerk", D("4800"), None, None, None)]):
-        staff, _ = maintenance.apply_changes(t, "staff", spark.createDataFrame(feed, STAFF))
+        staff, _ = changes.apply_changes(t, "staff", spark.createDataFrame(feed, STAFF))
         t = t.replace(staff=staff)
     for feed in ([(1, "insert", 1, None, "Rent", D("1200"), "rent", day(-1))],
                  [(2, "update", 1, 1, "Rent", D("1250"), "rent", None)]):
-        expenses, _ = maintenance.apply_changes(t, "expenses", spark.createDataFrame(feed, EXPENSE))
+        expenses, _ = changes.apply_changes(t, "expenses", spark.createDataFrame(feed, EXPENSE))
         t = t.replace(expenses=expenses)
     assert [r.status for r in t.staff.collect()] == ["Active"]
     assert _budget(t) == (D("0.00"), D("4800.00"), D("1250.00"), D("6050.00"), D("-6050.00"))
@@ -72,7 +72,7 @@ def test_operations_day(spark):
     assert customers.customer_directory(t).collect()[0].name == "Bea Rose"
     assert _budget(t) == (D("81.00"), D("4800.00"), D("1250.00"), D("6050.00"), D("-5969.00"))
 
-    staff, _ = maintenance.apply_changes(t, "staff", spark.createDataFrame(
+    staff, _ = changes.apply_changes(t, "staff", spark.createDataFrame(
         [(3, "delete", 1, 1, None, None, None, None, None, None)], STAFF))
     t = t.replace(staff=staff)
     assert _budget(t) == (D("81.00"), D("0.00"), D("1250.00"), D("1250.00"), D("-1169.00"))

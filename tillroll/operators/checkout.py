@@ -261,11 +261,13 @@ def record_conversions(invitees: DataFrame, sales: DataFrame, changed_only: bool
     ``sales`` has campaign_id, customer_email, channel, ts, request_id and
     sale_id. The target is the lowest-id invitee of the campaign with the
     buyer's trimmed, lower-cased e-mail. The latest sale wins; till sales also
-    set clicked and a missing click time. Buyers who were not invited add no row.
+    set clicked and a missing click time. Buyers who were not invited add no row,
+    and walk-in customers of the till convert nobody.
     With ``changed_only`` only the converted rows are returned.
     """
     targets = invitees.groupBy("campaign_id", "customer_email").agg(F.min("id").alias("target_id"))
     coupon_sales = sales.filter(F.col("campaign_id").isNotNull()).withColumn("email_key", norm("customer_email"))
+    coupon_sales = coupon_sales.filter((F.col("channel") != "till") | (F.col("email_key") != WALKIN_EMAIL))
     hits = coupon_sales.join(
         targets, (coupon_sales["campaign_id"] == targets["campaign_id"]) & (coupon_sales["email_key"] == targets["customer_email"])
     )
