@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tests.builders import AS_OF, bundle, day
-from tillroll.operators import changes, campaigns, checkout, customers, finance, listings, maintenance
+from tillroll.operators import campaigns, changes, checkout, customers, finance, listings, maintenance
 from tillroll.sources.snapshot import overlay
 
 D = Decimal
