@@ -6,11 +6,13 @@ such a window is removed. All windows are judged on the input.
 
 Equal windows must meet in one shard. The lowest hash among a window's short word
 runs, its anchor, depends on its words only; neighbouring windows mostly share it.
-So each document is cut into segments of windows with one anchor, and a segment
-goes to its anchor's shard. A segment whose anchor occurs once in the corpus holds
-no repeat and stays where it is.
+So each document is cut into segments of windows with one anchor. First only the
+segments' places and hashes move: a segment whose anchor occurs once in the corpus
+holds no repeat, and one that equals an earlier segment repeats it window by window.
+Words are fetched only for different segments with the same anchor, which go to the
+anchor's shard.
 
-A shard indexes its distinct segments, each at its earliest place, in a compressed
+A shard indexes its segments, each at its earliest place, in a compressed
 FM-index: the Burrows-Wheeler transform of the words in a wavelet matrix of packed
 bits. Documents' windows are matched by backward search, one word at a time, and
 a window is reported when its whole length matches an earlier place.
@@ -34,7 +36,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.session import cut_lineage
+from tillroll.llm.id_filter import mark_listed
+from tillroll.session import run_dir
 
 ANCHOR_WORDS = 6
 
@@ -134,10 +137,9 @@ class FMIndex:
 def search_shard(shard: pa.Table, window: int, step: int = 1 << 18) -> pa.Table:
     """Runs of windows (doc_id, start, stop) that also start earlier in the shard."""
     shard = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-    anchors = shard.column("anchor").to_numpy()
-    _, index, counts = np.unique(anchors, return_inverse=True, return_counts=True)
-    # A segment alone with its anchor can only repeat itself.
-    shard = shard.filter(pa.array((counts[index] > 1) | shard.column("repeats").to_numpy()))
+    # Repeated rows of a document bring its segments more than once.
+    pairs = np.stack([shard.column(name).to_numpy() for name in ("anchor", "check")], axis=1)
+    shard = shard.take(np.sort(np.unique(pairs, axis=0, return_index=True)[1]))
     result = {name: np.zeros(0, np.int64) for name in ("doc_id", "start", "stop")}
     if not len(shard):
         return pa.table(result)
@@ -161,30 +163,48 @@ def search_shard(shard: pa.Table, window: int, step: int = 1 << 18) -> pa.Table:
     return pa.table({"doc_id": doc_ids[new], "start": first[new].astype(np.int64), "stop": first[last] + 1})
 
 
-def _anchors(docs: DataFrame, window: int) -> DataFrame:
-    """doc_id and anchor of every segment, twice if the segment may repeat itself."""
+def _segments(docs: DataFrame, window: int) -> DataFrame:
+    """Anchor, hashed words and place of every segment, and whether it may repeat itself."""
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for text in batch.column("text").to_pylist():
-                anchors, _, _, repeats = segments(word_hashes(text.encode().split()), window)
-                found.append(np.repeat(anchors, 1 + repeats))
-            doc_ids = np.repeat(batch.column("doc_id").to_numpy(), [len(f) for f in found])
-            anchors = np.concatenate([*found, np.zeros(0, np.int64)])
-            yield pa.RecordBatch.from_arrays([pa.array(doc_ids), pa.array(anchors)], ["doc_id", "anchor"])
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
+                hashes = word_hashes(text.encode().split())
+                anchors, starts, lengths, repeats = segments(hashes, window)
+                words = hashes.tobytes()
+                stops = starts + lengths + window - 1
+                checks = [_check(words[8 * i : 8 * j]) for i, j in zip(starts.tolist(), stops.tolist(), strict=True)]
+                doc_ids = np.full(len(starts), doc_id)
+                found.append((anchors, np.array(checks, np.int64), doc_ids, starts, lengths, repeats))
+            if found:
+                columns = [np.concatenate(c) for c in zip(*found, strict=True)]
+                types = [pa.int64()] * 3 + [pa.int32()] * 2 + [pa.bool_()]
+                made = [pa.array(c).cast(t) for c, t in zip(columns, types, strict=True)]
+                yield pa.RecordBatch.from_arrays(made, ["anchor", "check", "doc_id", "start", "windows", "repeats"])
+
+    return docs.mapInArrow(
+        convert, "anchor long, check long, doc_id long, start int, windows int, repeats boolean"
+    )
 
-    return docs.mapInArrow(convert, "doc_id long, anchor long")
 
+def _check(words: bytes) -> int:
+    """A signed 64-bit hash of a segment's hashed words."""
+    return xxhash.xxh64_intdigest(words) - (1 << 63)
 
-def _segments(docs: DataFrame, window: int) -> DataFrame:
-    """The segments of each document whose anchor is in its list ``shared``, with their words."""
+
+def _with_words(docs: DataFrame, placed: DataFrame, window: int) -> DataFrame:
+    """The segments ``placed`` with their hashed words, taken from the texts."""
+    segment = F.struct("anchor", "check", "start", "windows", "crowded")
+    wanted = _written(placed.groupBy("doc_id").agg(F.collect_list(segment).alias("wanted")))
+    some = mark_listed(docs, F.col("doc_id"), wanted).where("listed").drop("listed")
     schema = pa.schema(
         [
             ("anchor", pa.int64()),
+            ("check", pa.int64()),
             ("doc_id", pa.int64()),
-            ("start", pa.int64()),
-            ("repeats", pa.bool_()),
+            ("start", pa.int32()),
+            ("crowded", pa.bool_()),
             ("words", pa.binary()),
         ]
     )
@@ -194,35 +214,34 @@ def _segments(docs: DataFrame, window: int) -> DataFrame:
             for part in range(0, len(batch), 500):
                 rows = []
                 some = batch.slice(part, 500)
-                for doc_id, text, shared in zip(*(some.column(c) for c in ("doc_id", "text", "shared")), strict=True):
-                    hashes = word_hashes(text.as_py().encode().split())
-                    anchors, starts, lengths, repeats = segments(hashes, window)
-                    for i in np.flatnonzero(np.isin(anchors, shared.values.to_numpy())):
-                        words = hashes[starts[i] : starts[i] + lengths[i] + window - 1]
-                        rows.append((anchors[i], doc_id.as_py(), starts[i], repeats[i], words.tobytes()))
-                columns = list(zip(*rows, strict=True)) or [[]] * 5
+                for doc_id, text, wanted in zip(*(some.column(c) for c in ("doc_id", "text", "wanted")), strict=True):
+                    hashes = word_hashes(text.as_py().encode().split()).tobytes()
+                    for s in wanted.as_py():
+                        words = hashes[8 * s["start"] : 8 * (s["start"] + s["windows"] + window - 1)]
+                        # Another text under the same doc_id has other words there.
+                        if _check(words) == s["check"]:
+                            rows.append((s["anchor"], s["check"], doc_id.as_py(), s["start"], s["crowded"], words))
+                columns = list(zip(*rows, strict=True)) or [[]] * len(schema)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema
                 )
 
-    return docs.mapInArrow(convert, "anchor long, doc_id long, start long, repeats boolean, words binary")
+    return some.join(wanted, "doc_id").mapInArrow(
+        convert, "anchor long, check long, doc_id long, start int, crowded boolean, words binary"
+    )
 
 
-def _crowded_anchors(keyed: DataFrame, most: int) -> DataFrame:
-    """The anchors of more than ``most`` different segments."""
-    different = keyed.select("anchor", "check", "size").distinct()
-    return different.groupBy("anchor").count().where(F.col("count") > most).select("anchor")
+def _written(rows: DataFrame) -> DataFrame:
+    """``rows`` as a table in the shared folder: smaller than a checkpoint, and as safe from lost executors."""
+    folder = run_dir(rows.sparkSession, "repeated-passages")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def _repeated_single_windows(keyed: DataFrame, window: int) -> DataFrame:
+def _repeated_single_windows(worded: DataFrame, window: int) -> DataFrame:
     """The windows of the segments that also start earlier in one of them, each as a run."""
-    each = keyed.select(
-        "anchor",
-        "words",
-        "doc_id",
-        "start",
-        F.explode(F.sequence(F.lit(0), (F.col("size") / 8).cast("int") - window)).alias("i"),
-    )
+    last = (F.octet_length("words") / 8).cast("int") - window
+    each = worded.select("anchor", "words", "doc_id", "start", F.explode(F.sequence(F.lit(0), last)).alias("i"))
     words = F.substring("words", F.col("i") * 8 + 1, F.lit(8 * window))
     place = F.struct("doc_id", (F.col("start") + F.col("i")).alias("start"))
     single = each.select("anchor", F.xxhash64(words).alias("check"), place.alias("place"))
@@ -240,38 +259,43 @@ def repeated_windows(
     ``anchor_segments`` different ones of any anchor.
     """
     known = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
-    anchors = _anchors(known, window).repartition("anchor")
-    shared = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
-    wanted = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("shared"))
-    placed = cut_lineage(_segments(known.join(wanted, "doc_id"), window))
-    place = F.struct("doc_id", "start")
-    same = ["anchor", "check", "size"]
-    every = placed.withColumns({"check": F.xxhash64("words"), "size": F.octet_length("words")})
-    # Short enough to send everywhere: each stands for more than anchor_segments segments.
-    crowded = F.broadcast(cut_lineage(_crowded_anchors(every, anchor_segments)))
-    keyed = every.join(crowded, "anchor", "left_anti")
-    first = keyed.groupBy(*same).agg(F.min(place).alias("first"))
+    every = _written(_segments(known, window))
+    counts = every.groupBy("anchor").agg(F.count("*").alias("n"), F.max("repeats").alias("repeats"))
+    shared = _written(counts.where("n > 1 or repeats").select(F.col("anchor").alias("doc_id")))
+    keyed = mark_listed(every, F.col("anchor"), shared).where("listed")
+    place, same = F.struct("doc_id", "start"), ["anchor", "check"]
+    distinct = _written(
+        keyed.groupBy(*same).agg(
+            F.min(place).alias("first"), F.max("windows").alias("windows"), F.max("repeats").alias("repeats")
+        )
+    )
     # A copy of a whole segment repeats it at a later place, window by window.
-    marked = keyed.join(first, same)
-    last = (F.col("size") / 8 - window + 1).cast("long")
-    copies = marked.where(place > F.col("first")).select("doc_id", "start", (F.col("start") + last).alias("stop"))
-    distinct = marked.where(place == F.col("first")).dropDuplicates(same)
-    shards = max(1, -(-placed.count() // shard_segments))
+    copies = (
+        keyed.join(distinct.select(*same, "first"), same)
+        .where(place > F.col("first"))
+        .select("doc_id", "start", (F.col("start") + F.col("windows")).alias("stop"))
+    )
+    # A segment alone with its anchor can only repeat itself.
+    searched = distinct.groupBy("anchor").agg(F.count("*").alias("n"), F.max("repeats").alias("any"))
+    placed = distinct.join(searched.where("n > 1 or any"), "anchor").select(
+        *same, "first.*", "windows", (F.col("n") > anchor_segments).alias("crowded")
+    )
+    worded = _written(_with_words(known, placed, window))
+    shards = max(1, -(-worded.count() // shard_segments))
     found = (
-        distinct.select(
-            "anchor", "doc_id", "start", "repeats", "words", F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")
-        )
+        worded.where("not crowded")
+        .withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
         .groupBy("shard")
         .applyInArrow(lambda shard: search_shard(shard, window), "doc_id long, start long, stop long")
     )
-    single = _repeated_single_windows(every.join(crowded, "anchor", "left_semi"), window)
-    return copies.union(found).union(single)
+    return copies.union(found).union(_repeated_single_windows(worded.where("crowded"), window))
 
 
 def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     """doc_id, n_words, n_removed and kept, the other words joined by spaces, of each row."""
-    runs = repeated_windows(docs, window).groupBy(F.col("doc_id").alias("id")).agg(
-        F.collect_set(F.struct("start", "stop")).alias("runs")
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    runs = _written(
+        repeated_windows(docs, window).groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("runs"))
     )
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -293,7 +317,9 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
                 [batch.column("doc_id"), *made], ["doc_id", "n_words", "n_removed", "kept"]
             )
 
-    joined = docs.select(F.col("doc_id").cast("long"), "text").join(runs, F.col("doc_id") == F.col("id"), "left")
-    return joined.select("doc_id", "text", "runs").mapInArrow(
-        convert, "doc_id long, n_words long, n_removed long, kept string"
-    )
+    # Texts without a repeat needn't leave the place where they are read.
+    marked = mark_listed(docs, F.col("doc_id"), runs)
+    none = F.lit(None).cast(runs.schema["runs"].dataType).alias("runs")
+    whole = marked.where("not listed").select("doc_id", "text", none)
+    joined = marked.where("listed").join(runs, "doc_id", "left").select("doc_id", "text", "runs")
+    return joined.union(whole).mapInArrow(convert, "doc_id long, n_words long, n_removed long, kept string")
