@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.exprs import scoped
-from tillroll.operators import approx, baskets, campaigns, customers, finance, listings, products, reviews, scope
+from tillroll.operators import (
+    approx, baskets, campaigns, customers, finance, identities, listings, products, reviews, scope,
+)
 from tillroll.session import run_dir
 from tillroll.sources.snapshot import publish
 from tillroll.sources.tables import load_tables, table_path
@@ -29,6 +31,10 @@ def products_bought_together_report(spark: SparkSession, root: str) -> DataFrame
     return baskets.products_bought_together(load_tables(spark, root))
 
 
+def unify_customers_report(spark: SparkSession, root: str) -> DataFrame:
+    return identities.unify_customers(load_tables(spark, root))
+
+
 def reconcile_invoices_report(spark: SparkSession, root: str) -> DataFrame:
     return baskets.reconcile_invoices(load_tables(spark, root))
 
