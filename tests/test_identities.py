@@ -9,7 +9,8 @@ def sale(i, email, phone, user=1):
 
 
 def edit(spark, rows):
-    return spark.createDataFrame(rows, "request_id long, kind string, user_id long, old_email string, email string, phone string")
+    columns = "request_id long, kind string, user_id long, old_email string, email string, phone string"
+    return spark.createDataFrame(rows, columns)
 
 
 def customers(t):

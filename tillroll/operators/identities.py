@@ -39,9 +39,8 @@ def unify_customers(t: Tables) -> DataFrame:
     email, phone = _contact("email", F.col("customer_email")), _contact("phone", F.col("customer_phone"))
     invoices = scoped(t.invoices, t.merchants).select("id", "user_id", "customer_email", "customer_phone")
     edits = t.back_office_requests.where("kind = 'customer_edit'")
-    changed = _ties(
-        edits, *(_contact(kind, F.col(c)) for kind, c in (("email", "old_email"), ("email", "email"), ("phone", "phone")))
-    )
+    named = (("email", "old_email"), ("email", "email"), ("phone", "phone"))
+    changed = _ties(edits, *(_contact(kind, F.col(c)) for kind, c in named))
     roots = components(_ties(invoices, email, phone).union(changed))
     placed = invoices.select("id", "user_id", F.coalesce(email, phone).alias("node"))
     lowest = placed.where("node is not null").groupBy("node").agg(F.min("id").alias("id"))

@@ -117,6 +117,25 @@ def carry_out(spark: SparkSession, root: str, kind: str) -> str:
     return publish_once(spark, job_folder(spark, f"requests-{kind}", root, [*BASE_TABLES, FEED]), build)
 
 
+def carry_out_all(spark: SparkSession, t: Tables, requests: DataFrame) -> tuple[Tables, DataFrame]:
+    """Carry out all kinds, each on the tables the one before left.
+
+    Returns the tables, and every request dealt with: request_id, kind and, if refused, reason."""
+    steps = run_dir(spark, "waiting-requests-steps")
+    handled = None
+    for kind, step in KINDS.items():
+        asked = of_kind(requests, kind)
+        tables, refused = step(t, asked)
+        reasons = refused_requests(refused, kind).drop("kind")
+        dealt_with = asked.select("request_id", "kind").join(reasons, "request_id", "left")
+        # Written down, so that no step is worked out again for the next ones.
+        written = settled_all_in(spark, f"{steps}/{kind}")({**tables, "handled": dealt_with})
+        dealt_with = written.pop("handled")
+        handled = dealt_with if handled is None else handled.unionByName(dealt_with)
+        t = t.replace(**written)
+    return t, handled
+
+
 def row_counts(spark: SparkSession, root: str, folder: str, names: Sequence[str]) -> DataFrame:
     """table_name, rows_before (under ``root``) and rows_after (in ``folder``)."""
     t = load_tables(spark, root)
@@ -198,17 +217,8 @@ def apply_waiting_requests_job(spark: SparkSession, root: str, feed: str | None
         if exists(spark, table_path(root, "handled_requests")):
             handled = spark.read.parquet(table_path(root, "handled_requests"))
             requests = requests.join(handled, "request_id", "left_anti")
-        steps = run_dir(spark, "waiting-requests-steps")
-        for kind, step in KINDS.items():
-            asked = of_kind(requests, kind)
-            tables, refused = step(t, asked)
-            reasons = refused_requests(refused, kind).drop("kind")
-            dealt_with = asked.select("request_id", "kind").join(reasons, "request_id", "left")
-            # Written down, so that no step is worked out again for the next ones.
-            written = settled_all_in(spark, f"{steps}/{kind}")({**tables, "handled": dealt_with})
-            dealt_with = written.pop("handled")
-            handled = dealt_with if handled is None else handled.unionByName(dealt_with)
-            t = t.replace(**written)
+        t, dealt_with = carry_out_all(spark, t, requests)
+        handled = dealt_with if handled is None else handled.unionByName(dealt_with)
         return {**{name: getattr(t, name) for name in BASE_TABLES}, "handled_requests": handled}
 
     return row_counts(spark, root, publish_once(spark, folder, build), BASE_TABLES)
