@@ -2,6 +2,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -37,6 +38,23 @@ def test_byte_tokens_equal_the_library_and_decode_to_the_text(spark):
     assert byte_bpe.encode(documents(spark, []), ranks).count() == 0
 
 
+def test_workers_take_large_batches_in_small_parts():
+    n = 2 * byte_bpe.TEXTS_AT_ONCE + 1
+    row = pa.array([{"doc_id": i, "tokens": bytes([i % 256])} for i in range(n)])
+    sizes = []
+
+    def work(values):
+        sizes.append(len(values))
+        return values
+
+    for columns in ({"row": row}, {"row": row, "tokens": row.field("tokens")}):
+        sizes.clear()
+        parts = list(byte_bpe.in_parts(iter([pa.RecordBatch.from_pydict(columns)]), "tokens", "same", work))
+        assert sizes == [byte_bpe.TEXTS_AT_ONCE, byte_bpe.TEXTS_AT_ONCE, 1]
+        made = pa.Table.from_batches(parts).to_pylist()
+        assert [(r["row"]["doc_id"], r["same"]) for r in made] == [(i, bytes([i % 256])) for i in range(n)]
+
+
 def test_long_words_merge_as_short_ones():
     draw = random.Random(1)
     ranks = byte_bpe.read_ranks(f"{FOLDER}/byte_bpe_50k.tiktoken")

@@ -16,7 +16,7 @@ from __future__ import annotations
 import base64
 import heapq
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -31,6 +31,8 @@ WORD = (
     r"|\p{IsWhite_Space}+(?!\P{IsWhite_Space})|\p{IsWhite_Space}+"
 )
 NO_MERGE = 1 << 32
+#: Texts worked on at a time, so that a worker never holds the tokens of a whole Arrow batch.
+TEXTS_AT_ONCE = 500
 #: Longer words, in bytes, are merged one by one.
 LONG_WORD = 64
 
@@ -184,25 +186,38 @@ def encode_words(words: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
 
 def decode_ids(packed: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     """The bytes that each list of packed ids stands for."""
+    packed = packed.fill_null(b"")
     ids = np.frombuffer(b"".join(packed.to_pylist()), "<u4")
     ends = np.concatenate([[0], np.cumsum([len(x.as_buffer()) // 4 for x in packed])]).astype(np.int64)
     return _joined(vocabulary.pieces.take(pa.array(ids)), ends)
 
 
+def in_parts(
+    batches: Iterator[pa.RecordBatch], source: str, name: str, work: Callable[[pa.Array], pa.Array]
+) -> Iterator[pa.RecordBatch]:
+    """``row`` and ``name``, made from ``source`` for at most ``TEXTS_AT_ONCE`` rows at a time.
+
+    A ``source`` that is no column of its own is taken from ``row``."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            part = batch.slice(start, TEXTS_AT_ONCE)
+            row = part.column("row")
+            given = part.column(source) if source in part.schema.names else row.field(source)
+            yield pa.RecordBatch.from_arrays([row, work(given)], ["row", name])
+
+
 def _with_column(
-    table: DataFrame, ranks: dict[bytes, int], source: str, name: str, work, memory: int
+    given: DataFrame, ranks: dict[bytes, int], source: str, name: str, work, memory: int
 ) -> DataFrame:
-    """``table`` without ``source`` and with ``name``, made from it batch by batch."""
-    shared = table.sparkSession.sparkContext.broadcast(tuple(ranks.items()))
+    """``row`` of ``given`` with ``name``, made from ``source`` batch by batch."""
+    shared = given.sparkSession.sparkContext.broadcast(tuple(ranks.items()))
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(shared.value, memory)
-        for batch in batches:
-            made = work(batch.column(source), vocabulary)
-            yield pa.RecordBatch.from_arrays([batch.column("row"), made], ["row", name])
+        return in_parts(batches, source, name, lambda values: work(values, vocabulary))
 
-    row = table.schema["row"].dataType.simpleString()
-    return table.select("row", source).mapInArrow(convert, f"row {row}, {name} binary")
+    row = given.schema["row"].dataType.simpleString()
+    return given.mapInArrow(convert, f"row {row}, {name} binary")
 
 
 def encode(
@@ -224,8 +239,9 @@ def decode(
     encoded: DataFrame, ranks: dict[bytes, int], keep: Sequence[str] | None = None
 ) -> DataFrame:
     """``row``, a struct of the columns ``keep`` (all), with ``decoded``, the text's bytes."""
-    tokens = F.coalesce("tokens", F.lit(b"")).alias("tokens")
-    given = encoded.select(F.struct(*(keep or ["*"])).alias("row"), tokens)
+    # Tokens that are part of the row anyway aren't sent to the workers twice.
+    beside = ["tokens"] if keep and "tokens" not in keep else []
+    given = encoded.select(F.struct(*(keep or ["*"])).alias("row"), *beside)
     return _with_column(given, ranks, "tokens", "decoded", decode_ids, 0)
 
 
