@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from tillroll.operators import maintenance
 from tillroll.plans import reports
+from tillroll.sources.tables import load_tables
 
 REPORTS = sorted(n[: -len("_report")] for n in dir(reports) if n.endswith("_report"))
 TOP_K = ["top_products", "top_stock_value", "leading_products", "top_spenders", "top_customers"]
@@ -77,3 +79,14 @@ def test_lines_and_products_are_read_no_more_than_needed(plans, name):
     tree = plans[name].split("+- == Initial Plan ==")[0]
     reads = tuple(len(re.findall(rf"FileScan parquet [^\n]*{table}\.parquet", tree)) for table in ("invoice_lines", "products"))
     assert reads == READS[name]
+
+
+def test_few_deleted_stores_leave_invoices_where_they_are(spark, sf_small):
+    t = load_tables(spark, sf_small)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = maintenance.delete_stores(t, t.stores.where("id % 10 = 0"))["invoices"]
+        assert "Exchange hashpartitioning" not in plan_of(left)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

@@ -32,7 +32,7 @@ def col(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove white space (spaces, tabs, line breaks) at both ends."""
-    return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+    return F.btrim(col(c), F.lit(" \t\n\x0b\f\r"))
 
 
 def norm(c: Column | str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.exprs import is_blank, norm, strip_ws
-from tillroll.session import cut_lineage
+from tillroll.session import cut_lineage, worked_out
 from tillroll.sources.schemas import BASE_TABLES, SCHEMAS
 from tillroll.sources.tables import Tables
 
@@ -151,7 +151,7 @@ def void_sales(t: Tables, sale_ids: DataFrame) -> dict[str, DataFrame]:
 
     Returns invoices, invoice_lines and products after the void, and
     ``restock``: product_id, stock_before, returned, stock_after."""
-    voided = t.invoices.join(sale_ids.select("id").distinct(), "id", "left_semi")
+    voided = worked_out(t.invoices.join(sale_ids.select("id").distinct(), "id", "left_semi").select("id", "user_id"))
     owners = voided.select(F.col("id").alias("sale_id"), F.col("user_id"))
     lines = t.invoice_lines.join(owners, "sale_id")
     catalogue = t.products.select(F.col("id").alias("product_id"), "user_id", F.col("stock").alias("stored"))
@@ -188,7 +188,7 @@ def erase_customers(t: Tables, customers: DataFrame) -> dict[str, DataFrame]:
 
 def delete_products(t: Tables, product_ids: DataFrame) -> dict[str, DataFrame]:
     """Drop products and their lines; invoice totals stay as they are."""
-    ids = product_ids.select("id").distinct()
+    ids = worked_out(product_ids.select("id").distinct())
     return {
         "products": t.products.join(ids, "id", "left_anti"),
         "invoice_lines": t.invoice_lines.join(ids.withColumnRenamed("id", "product_id"), "product_id", "left_anti"),
@@ -199,7 +199,7 @@ def delete_stores(t: Tables, store_ids: DataFrame) -> dict[str, DataFrame]:
     """Drop stores with their products, their invoices and those invoices'
     lines, without restock. Lines of surviving invoices that name a dropped
     product stay, as do reviews and invitee rows that point at dropped rows."""
-    ids = store_ids.select(F.col("id").alias("location_id")).distinct()
+    ids = worked_out(store_ids.select(F.col("id").alias("location_id")).distinct())
     gone_sales = t.invoices.join(ids, "location_id", "left_semi").select(F.col("id").alias("sale_id"))
     return {
         "stores": t.stores.join(ids.withColumnRenamed("location_id", "id"), "id", "left_anti"),
@@ -223,7 +223,7 @@ def amend_sales(t: Tables, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(F.col("owner").isNull() | (F.col("owner") != F.col("user_id")), F.lit("unknown_sale"))
         .when(F.col("location_id").isNotNull() & ~F.coalesce(F.col("store_user") == F.col("user_id"), F.lit(False)), F.lit("bad_store"))
     )
-    e = e.withColumn("reason", reason)
+    e = cut_lineage(e.withColumn("reason", reason))
     ok = e.filter(F.col("reason").isNull())
 
     def latest(c: str):

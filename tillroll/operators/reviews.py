@@ -97,8 +97,7 @@ def judge_reviews(t: Tables, requests: DataFrame) -> DataFrame:
         t.invoices.select("user_id", norm("customer_name").alias("name_key"), "id", "location_id")
         .where(F.col("name_key") != "")
         .groupBy("user_id", "name_key")
-        # min_by would pass over a first invoice without a store.
-        .agg(F.min(F.struct("id", "location_id")).alias("first_sale"))
+        .agg(F.min("id").alias("first_sale"), F.min_by("location_id", "id").alias("sale_store"))
     )
     known = t.merchants.select(F.col("id").alias("user_id"), F.lit(True).alias("known"))
     named = requests.withColumns({"customer_name": strip_ws("customer_name"), "name_key": norm("customer_name")})
@@ -108,12 +107,12 @@ def judge_reviews(t: Tables, requests: DataFrame) -> DataFrame:
         .when(~F.coalesce(F.col("rating").between(1, 5), F.lit(False)), "bad_rating")
         .when(F.col("first_sale").isNull(), "no_purchase")
     )
-    store = F.coalesce(_usable_store("location_id"), "first_sale.location_id")
+    store = F.coalesce(_usable_store("location_id"), "sale_store")
     return (
         named.join(known, "user_id", "left")
         .join(buyers, ["user_id", "name_key"], "left")
         .withColumns({"reason": reason, "location_id": store})
-        .drop("known", "first_sale")
+        .drop("known", "first_sale", "sale_store")
     )
 
 

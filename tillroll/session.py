@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -49,6 +50,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def worked_out(ids: DataFrame, few: int = 1_000_000) -> DataFrame:
+    """``ids``, worked out once. Where they are few, joins send them to every executor,
+    so that a large table which they are looked up in is not shuffled."""
+    ids = cut_lineage(ids)
+    return F.broadcast(ids) if ids.count() <= few else ids
+
+
 def scale_settings(input_bytes: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
     """Session settings sized for reading ``input_bytes`` of tables.
 
