@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from tillroll.operators import maintenance
+from tillroll.functions.exprs import scoped
+from tillroll.operators import customers, maintenance, products
 from tillroll.plans import reports
 from tillroll.sources.tables import load_tables
 
@@ -90,3 +91,12 @@ def test_few_deleted_stores_leave_invoices_where_they_are(spark, sf_small):
         assert "Exchange hashpartitioning" not in plan_of(left)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_store_figures_use_persisted_lines(spark, sf_small):
+    t = load_tables(spark, sf_small)
+    lines = products.priced_lines(t, scoped(t.invoices, t.merchants)).persist()
+    try:
+        assert "InMemoryTableScan" in plan_of(customers.marketing_kpis_by_store(t))
+    finally:
+        lines.unpersist()

@@ -111,25 +111,21 @@ def customer_profiles(t: Tables, location_id: int | None = None, per_store: bool
     )
 
 
-def _marketing_header(t: Tables, inv: DataFrame, group: list[str]) -> DataFrame:
-    sales = inv.groupBy(*group).agg(F.sum("amount").alias("spend"), F.count(F.lit(1)).alias("n"))
-    profits = priced_lines(t, inv).groupBy(*group).agg(F.sum("profit").alias("profit"))
-    base = sales.join(profits, group, "left")
-    with_email = (
-        inv.select(*group, email_key().alias("k"))
-        .filter(F.col("k").isNotNull())
-        .groupBy(*group, "k")
-        .agg(F.count(F.lit(1)).alias("c"))
-        .groupBy(*group)
-        .agg(F.count(F.lit(1)).alias("total_customers"))
+def _marketing_header(t: Tables, group: list[str]) -> DataFrame:
+    """Figures of every group; rows that miss a part of the group's key are left out."""
+    inv = scoped(t.invoices, t.merchants)
+    # Filtered after pricing, so that lines persisted for several reports serve here too.
+    profits = priced_lines(t, inv).dropna(subset=group).groupBy(*group).agg(F.sum("profit").alias("profit"))
+    customers = inv.dropna(subset=group).groupBy(*group, guest_key().alias("k")).agg(
+        F.count(F.lit(1)).alias("c"), F.sum("amount").alias("s"), F.bool_or(email_key().isNotNull()).alias("known")
     )
-    vips = (
-        inv.groupBy(*group, guest_key().alias("k"))
-        .agg(F.count(F.lit(1)).alias("c"), F.sum("amount").alias("s"))
-        .groupBy(*group)
-        .agg(F.count_if((F.col("c") > 1) | (F.col("s") > 150)).alias("vip_count"))
+    header = customers.groupBy(*group).agg(
+        F.sum("s").cast("decimal(28,2)").alias("spend"),
+        F.sum("c").alias("n"),
+        F.count_if("known").alias("total_customers"),
+        F.count_if((F.col("c") > 1) | (F.col("s") > 150)).alias("vip_count"),
     )
-    return base.join(with_email, group, "left").join(vips, group, "left")
+    return header.join(profits, group, "left")
 
 
 def _header_columns(group: list[str]):
@@ -147,8 +143,7 @@ def marketing_kpis(t: Tables) -> DataFrame:
     """Per merchant: customers with e-mail, average order value (half-even to
     cents), total gross profit and VIP count (more than one invoice or spend
     above 150)."""
-    inv = scoped(t.invoices, t.merchants)
-    header = _marketing_header(t, inv, ["user_id"])
+    header = _marketing_header(t, ["user_id"])
     scope = in_scope(t.merchants).select("user_id")
     return scope.join(header, "user_id", "left").select(*_header_columns(["user_id"]))
 
@@ -156,8 +151,7 @@ def marketing_kpis(t: Tables) -> DataFrame:
 def marketing_kpis_by_store(t: Tables) -> DataFrame:
     """The marketing header for every store that has invoices, counting only that
     store's invoices (the cost catalogue stays the merchant's)."""
-    inv = scoped(t.invoices, t.merchants).filter(F.col("location_id").isNotNull())
-    header = _marketing_header(t, inv, ["user_id", "location_id"])
+    header = _marketing_header(t, ["user_id", "location_id"])
     return header.select(*_header_columns(["user_id", "location_id"]))
 
 

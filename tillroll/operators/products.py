@@ -72,7 +72,7 @@ def sold_by_product(lines: DataFrame, group: tuple[str, ...] = ("user_id",)) ->
     )
 
 
-def _performance(t: Tables) -> DataFrame:
+def sales_by_product(t: Tables) -> DataFrame:
     """Every catalogue product (sold or not) and every sold product missing from
     the merchant's catalogue, with units and gross revenue."""
     inv = scoped(t.invoices, t.merchants)
@@ -102,13 +102,13 @@ def product_performance(t: Tables) -> DataFrame:
     lines = sold_lines(t, scoped(t.invoices, t.merchants))
     totals = lines.groupBy("user_id").agg(F.sum("quantity").alias("merchant_units"))
     units = F.coalesce("merchant_units", F.lit(0)).cast("bigint")
-    return _performance(t).join(totals, "user_id", "left").withColumn("merchant_units", units)
+    return sales_by_product(t).join(totals, "user_id", "left").withColumn("merchant_units", units)
 
 
 def top_products(t: Tables, k: int = 5) -> DataFrame:
     """Each merchant's ``k`` products with most units; unsold catalogue products
     fill the list. Ties: catalogue products by id, then missing ones by first sale."""
-    perf = _performance(t)
+    perf = sales_by_product(t)
     order = [
         F.col("units").desc(),
         F.when(F.col("in_catalogue"), 0).otherwise(1),

@@ -218,15 +218,18 @@ def nightly_report_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     and publish them together as one folder; returns table_name and rows.
 
     The priced invoice lines and their per-invoice roll-up feed a dozen of
-    the reports; they are persisted for the run, so the largest table is
-    joined and aggregated once instead of once per report. Spark substitutes
+    the reports, product sales and customer profiles two each; they are
+    persisted for the run, so the largest table is joined and aggregated
+    once instead of once per report. Spark substitutes
     the persisted data wherever a report's plan contains the same subplan,
     and recomputes lost blocks from lineage if an executor goes away.
     """
     t = load_tables(spark, root)
     lines = products.priced_lines(t, scoped(t.invoices, t.merchants))
-    shared = [lines, customers.invoice_rollup(t)]
-    for df in shared:
+    lines.persist(StorageLevel.MEMORY_AND_DISK)
+    # Profiles are built from the lines, which therefore have to be persisted first.
+    shared = [lines, customers.invoice_rollup(t), products.sales_by_product(t), customers.customer_profiles(t)]
+    for df in shared[1:]:
         df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         folder = publish(spark, {name: build(t) for name, build in NIGHTLY.items()}, run_dir(spark, "nightly_reports"))
