@@ -7,9 +7,10 @@ from tests.compare import spark_rows
 from tests.sequential_requests import Shop
 from tillroll.plans import back_office
 from tillroll.plans.jobs import job_folder
+from tillroll.session import shared_dir
 from tillroll.sources.schemas import BASE_TABLES
-from tillroll.sources.snapshot import exists, published_path
-from tillroll.sources.tables import table_path
+from tillroll.sources.snapshot import exists, list_names, published_path
+from tillroll.sources.tables import load_tables, table_path
 
 FEED = "back_office_requests"
 
@@ -81,3 +82,13 @@ def test_empty_feed_changes_nothing(spark, sf_small, tmp_path):
     pq.write_table(pq.read_table(f"{sf_small}/{FEED}.parquet").slice(0, 0), tmp_path / f"{FEED}.parquet")
     counts = back_office.apply_waiting_requests_job(spark, sf_small, feed=str(tmp_path))
     assert all(before == after for _, before, after in spark_rows(counts))
+
+
+def test_invoice_lines_are_not_written_between_the_kinds(spark, sf_small):
+    t = load_tables(spark, sf_small)
+    steps = f"{shared_dir(spark)}/waiting-requests-steps"
+    before = set(list_names(spark, steps))
+    back_office.carry_out_all(spark, t, getattr(t, FEED))
+    (run,) = set(list_names(spark, steps)) - before
+    written = {kind: list_names(spark, f"{steps}/{run}/{kind}") for kind in back_office.KINDS}
+    assert all("handled.parquet" in names and "invoice_lines.parquet" not in names for names in written.values())

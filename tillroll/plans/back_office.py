@@ -35,9 +35,14 @@ ROW_IDS = {
 Step = tuple[dict[str, DataFrame], DataFrame]
 
 
+def in_place(feed: DataFrame) -> DataFrame:
+    """The requests, each once, with their place in the feed as ``change_id``."""
+    return distinct_requests(feed).withColumn("change_id", F.struct("ts", "request_id"))
+
+
 def of_kind(feed: DataFrame, kind: str) -> DataFrame:
-    """The requests of one kind, each once, with their place in the feed as ``change_id``."""
-    return distinct_requests(feed.where(F.col("kind") == kind)).withColumn("change_id", F.struct("ts", "request_id"))
+    """The requests of one kind, each once, with their place in the feed."""
+    return in_place(feed.where(F.col("kind") == kind))
 
 
 def row_feed(requests: DataFrame, table: str, t: Tables) -> DataFrame:
@@ -100,6 +105,14 @@ KINDS: dict[str, Callable[[Tables, DataFrame], Step]] = {
     "erase": erase,
     "delete": delete,
 }
+#: The tables that later kinds read again and again. They are written down after a kind
+#: changed them; the others are worked out once, when the snapshot is published.
+READ_AGAIN = {
+    "row_change": ("stores", "products", "store_reviews", "invoices"),
+    "sale_edit": ("invoices",),
+    "customer_edit": ("invoices",),
+    "erase": ("products",),
+}
 
 
 def refused_requests(refused: DataFrame, kind: str) -> DataFrame:
@@ -122,17 +135,18 @@ def carry_out_all(spark: SparkSession, t: Tables, requests: DataFrame) -> tuple[
 
     Returns the tables, and every request dealt with: request_id, kind and, if refused, reason."""
     steps = run_dir(spark, "waiting-requests-steps")
+    waiting = settled_all_in(spark, steps)({"requests": in_place(requests)})["requests"]
     handled = None
     for kind, step in KINDS.items():
-        asked = of_kind(requests, kind)
+        asked = waiting.where(F.col("kind") == kind)
         tables, refused = step(t, asked)
         reasons = refused_requests(refused, kind).drop("kind")
         dealt_with = asked.select("request_id", "kind").join(reasons, "request_id", "left")
-        # Written down, so that no step is worked out again for the next ones.
-        written = settled_all_in(spark, f"{steps}/{kind}")({**tables, "handled": dealt_with})
+        again = {name: tables[name] for name in READ_AGAIN.get(kind, ())}
+        written = settled_all_in(spark, f"{steps}/{kind}")({**again, "handled": dealt_with})
         dealt_with = written.pop("handled")
         handled = dealt_with if handled is None else handled.unionByName(dealt_with)
-        t = t.replace(**written)
+        t = t.replace(**{**tables, **written})
     return t, handled
 
 
