@@ -1,9 +1,12 @@
 """The corpus pipeline on small made-up documents."""
 
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
 from tests.llm.rows import sentence
+from tillroll.session import shared_dir
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -44,3 +47,29 @@ def test_all_but_the_last_stage_keep_the_columns(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, folder).columns == docs.columns
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Settings for tables far larger than those of the test."""
+    wanted = {"spark.sql.shuffle.partitions": "60", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.lines, corpus_pipeline.near_duplicates])
+def test_few_documents_make_few_files(spark, folder, many_partitions, stage):
+    def written():
+        return {p for p in Path(shared_dir(spark).removeprefix("file:")).rglob("rdd-*/part-*")}
+
+    before = written()
+    stage(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder).count()
+    tables = {}
+    for file in written() - before:
+        tables[file.parent] = tables.get(file.parent, 0) + 1
+    assert tables
+    assert max(tables.values()) <= spark.sparkContext.defaultParallelism

@@ -12,16 +12,17 @@ def _state(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "other"))).first())
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, parts: int | None = None) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for all but the roots.
 
     ``links`` has two columns of one type that can be ordered, node and other. Links are redirected to the
     smallest neighbour in turns, from larger nodes and to smaller ones, until
     every component is a star. Smallest neighbours are aggregated before they
     are joined back, so a node with very many links is never held by one task.
+    The links of each turn are written in at most ``parts`` files.
     """
     apart = F.col("node") != F.col("other")
-    links = cut_lineage(links.select("node", "other").where(apart).distinct())
+    links = cut_lineage(links.select("node", "other").where(apart).distinct(), parts)
     before = None
     while (now := _state(links)) != before:
         before = now
@@ -45,5 +46,5 @@ def components(links: DataFrame) -> DataFrame:
             .select(F.col("other").alias("node"), F.col("low").alias("other"))
             .union(lowest.select("node", "low"))
         )
-        links = cut_lineage(small.distinct())
+        links = cut_lineage(small.distinct(), parts)
     return links.select("node", F.col("other").alias("root"))

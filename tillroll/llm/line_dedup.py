@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.columns import beside, spaced_words
 from tillroll.llm.id_filter import mark_listed
-from tillroll.session import cut_lineage
+from tillroll.session import cut_lineage, parts_for
 
 #: Hashes of the two parts of a line; together they stand for the whole line.
 LINE = ["head", "tail"]
@@ -58,10 +58,11 @@ def hashed_lines(docs: DataFrame, min_words: int) -> DataFrame:
     )
 
 
-def _variants(docs: DataFrame, lines: DataFrame) -> DataFrame:
+def _variants(docs: DataFrame, lines: DataFrame, parts: int) -> DataFrame:
     """Keys of the lines at ``place``, each without the word ``gone`` (-1: with all words)."""
     wanted = cut_lineage(
-        lines.groupBy(F.col("place.doc_id").alias("doc_id")).agg(F.collect_set("place.line").alias("wanted"))
+        lines.groupBy(F.col("place.doc_id").alias("doc_id")).agg(F.collect_set("place.line").alias("wanted")),
+        parts,
     )
     # Most documents have no such line: their texts needn't leave the place where they are read.
     some = mark_listed(docs, F.col("doc_id"), wanted).where("listed").drop("listed")
@@ -83,13 +84,14 @@ def _variants(docs: DataFrame, lines: DataFrame) -> DataFrame:
     return cut.select("place", "gone", F.xxhash64(F.size(left), left).alias("key"))
 
 
-def _near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
+def _near_lines(docs: DataFrame, distinct: DataFrame, parts: int) -> DataFrame:
     """Distinct lines one edit away from an earlier line, with the earliest such line."""
-    parts = F.concat(F.array(*LINE), F.coalesce("others", F.array().cast("array<bigint>")))
+    hashes = F.concat(F.array(*LINE), F.coalesce("others", F.array().cast("array<bigint>")))
     # Partitioned once, for both the counts and the join with them.
-    halves = distinct.select("place", F.explode(parts).alias("half")).repartition("half")
+    halves = distinct.select("place", F.explode(hashes).alias("half")).repartition("half")
     shared = halves.groupBy("half").count().where("count > 1").select("half")
-    variants = cut_lineage(_variants(docs, halves.join(shared, "half").select("place").distinct()))
+    paired = halves.join(shared, "half").select("place").distinct()
+    variants = cut_lineage(_variants(docs, paired, parts), parts)
     same_place = variants.groupBy("key", "gone").agg(F.min("place").alias("same"))
     by_key = same_place.groupBy("key").agg(
         F.min(F.when(F.col("gone") < 0, F.col("same"))).alias("whole"),
@@ -107,17 +109,21 @@ def _near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     )
 
 
-def repeated_lines(docs: DataFrame, min_words: int = 5, shortest_copy: int = 1) -> DataFrame:
+def repeated_lines(
+    docs: DataFrame, min_words: int = 5, shortest_copy: int = 1, parts: int | None = None
+) -> DataFrame:
     """The lines that repeat an earlier one: doc_id, line (from 0), kept_doc_id, kept_line and exact.
 
     The last three name the earlier line that stands for it, and whether that
     one has the same words. Exact copies have ``shortest_copy`` words or more,
-    near ones ``min_words``.
+    near ones ``min_words``. What is written on the way has at most ``parts`` files
+    a table (as many as the texts are worth).
     """
+    parts = parts or parts_for(docs)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     lines = hashed_lines(docs, min(shortest_copy, min_words))
     others = F.first(F.struct("others", "n_words")).alias("rest")
-    distinct = cut_lineage(lines.groupBy(*LINE).agg(F.min("place").alias("place"), others))
+    distinct = cut_lineage(lines.groupBy(*LINE).agg(F.min("place").alias("place"), others), parts)
     copies = (
         lines.select("place", *LINE)
         .join(distinct.select(*LINE, F.col("place").alias("kept")), LINE)
@@ -125,7 +131,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, shortest_copy: int = 1)
         .select("place", "kept", F.lit(True).alias("exact"))
     )
     long_enough = distinct.where(F.col("rest.n_words") >= min_words).select(*LINE, "place", "rest.others")
-    near = _near_lines(docs, long_enough).select("place", "kept", F.lit(False).alias("exact"))
+    near = _near_lines(docs, long_enough, parts).select("place", "kept", F.lit(False).alias("exact"))
     return copies.union(near).select(
         "place.doc_id",
         "place.line",
@@ -142,9 +148,11 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5, least_left: float =
     others; what is left of it would be a stump, so it is dropped whole. Documents
     that had no words to begin with stay as they are.
     """
-    repeated = repeated_lines(docs, min_words, shortest_copy=min_words)
+    parts = parts_for(docs)
+    repeated = repeated_lines(docs, min_words, shortest_copy=min_words, parts=parts)
     gone = cut_lineage(
-        repeated.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("line").alias("gone"))
+        repeated.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("line").alias("gone")),
+        parts,
     )
     marked = mark_listed(
         beside(docs, doc_id=F.col("doc_id")), F.col("doc_id"), gone.select(F.col("id").alias("doc_id"))
@@ -162,4 +170,4 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5, least_left: float =
         *(text.alias(name) if name == "text" else F.col("row")[name].alias(name) for name in docs.columns)
     )
     untouched = marked.where("not listed").select(*(F.col("row")[name].alias(name) for name in docs.columns))
-    return untouched.union(changed)
+    return untouched.union(changed.coalesce(parts))

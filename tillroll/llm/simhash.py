@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.graph import components
-from tillroll.session import cut_lineage
+from tillroll.session import cut_lineage, parts_for
 
 BITS = 64
 
@@ -169,11 +169,17 @@ def near_links(prints: DataFrame, radius: int, tree_size: int = 8_192, task_rows
     )
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
-    """doc_id, print and component_id, the smallest doc_id of its group, of each row."""
+def near_duplicates(
+    docs: DataFrame, shingle: int = 3, radius: int = 3, parts: int | None = None
+) -> DataFrame:
+    """doc_id, print and component_id, the smallest doc_id of its group, of each row.
+
+    What is written on the way has at most ``parts`` files a table (as many as the texts are worth).
+    """
+    parts = parts or parts_for(docs)
     prints = cut_lineage(fingerprints(docs, shingle))
-    first = cut_lineage(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")))
-    roots = components(near_links(first, radius)).withColumnRenamed("node", "print")
+    first = cut_lineage(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")), parts)
+    roots = components(near_links(first, radius), parts).withColumnRenamed("node", "print")
     grouped = first.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
     lowest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
     return prints.join(grouped.join(lowest, "root").select("print", "component_id"), "print").select(
@@ -186,8 +192,9 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) ->
 
     Rows without a doc_id cannot be told apart and are all kept.
     """
-    groups = near_duplicates(docs, shingle, radius)
+    parts = parts_for(docs)
+    groups = near_duplicates(docs, shingle, radius, parts)
     others = groups.where("doc_id <> component_id").select("doc_id").distinct()
     rest = docs.join(others, "doc_id", "left_anti").select(*docs.columns)
     known = rest.where("doc_id is not null").dropDuplicates(["doc_id"])
-    return known.unionByName(rest.where("doc_id is null"))
+    return known.coalesce(parts).unionByName(rest.where("doc_id is null").coalesce(parts))

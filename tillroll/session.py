@@ -44,10 +44,21 @@ def run_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return f"{shared_dir(spark)}/{job}/{run_id or uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the shared checkpoint folder and drop its lineage."""
+def cut_lineage(df: DataFrame, parts: int | None = None) -> DataFrame:
+    """Materialise ``df`` into the shared checkpoint folder, in at most ``parts`` files, and drop its lineage."""
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return (df.coalesce(parts) if parts else df).checkpoint(eager=True)
+
+
+def parts_for(docs: DataFrame, part_bytes: int = 8 << 20) -> int:
+    """How many partitions are worth having for what is made from the texts of ``docs``.
+
+    One for every ``part_bytes`` of text, and one for every core at least. A session set up
+    for large tables would otherwise write hundreds of tiny files for a small one, and
+    on local disks Spark starts a process or two for each file it writes.
+    """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(docs.sparkSession.sparkContext.defaultParallelism, -(-size // part_bytes))
 
 
 def worked_out(ids: DataFrame, few: int = 1_000_000) -> DataFrame:
